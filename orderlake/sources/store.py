@@ -86,7 +86,7 @@ class TableStore:
         return reader.parquet(*parts)
 
     def write(self, name: str, df: DataFrame, mode: str = "errorifexists",
-              load_id: str | None = None) -> bool:
+              load_id: str | None = None, partition_by: list[str] | None = None) -> bool:
         """Write ``df`` as one committed folder; returns False if skipped.
 
         ``errorifexists`` refuses to write over a table that has data, so the
@@ -102,5 +102,8 @@ class TableStore:
         if load_id and load in self.load_ids(name):
             return False
         folder = f"{time.time_ns():020d}-{mode}-{load}"
-        df.write.mode("errorifexists").parquet(f"{self.table_path(name)}/{folder}")
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(f"{self.table_path(name)}/{folder}")
         return True
