@@ -22,14 +22,15 @@ import re
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _MODES = ("overwrite", "append")
 _NAME = re.compile(r"^(\d{20})-(overwrite|append)-(.+)$")
 
 
-def _safe(load_id: str) -> str:
+def safe_load_id(load_id: str) -> str:
     return re.sub(r"[^A-Za-z0-9_.]", "_", load_id)
 
 
@@ -47,8 +48,9 @@ class TableStore:
     def table_path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _committed(self, name: str) -> list[tuple[str, str, str]]:
-        """Committed folders of the current version, oldest first."""
+    def _committed(self, name: str, all_versions: bool = False) -> list[tuple[str, str, str]]:
+        """Committed folders of the current version (or of every version),
+        oldest first, as (mode, load id, path)."""
         path = self._Path(self.table_path(name))
         if not self._fs.exists(path):
             return []
@@ -64,15 +66,25 @@ class TableStore:
                 continue
             found.append((m.group(1), m.group(2), m.group(3), status.getPath().toString()))
         found.sort()
-        last_base = max((i for i, f in enumerate(found) if f[1] == "overwrite"), default=0)
+        last_base = 0 if all_versions else max((i for i, f in enumerate(found) if f[1] == "overwrite"), default=0)
         return [(mode, load, p) for _, mode, load, p in found[last_base:]]
 
     def exists(self, name: str) -> bool:
         return bool(self._committed(name))
 
     def load_ids(self, name: str) -> list[str]:
+        """Load ids of the current version."""
         return [load for _, load, _ in self._committed(name)]
 
+    def history_ids(self, name: str) -> list[str]:
+        """Load ids of every committed write, older versions included.
+
+        A job that builds each version from the previous one (a merge) uses
+        this as the record of the batches it has already merged: publishing
+        the version and recording the batch are then one atomic commit.
+        """
+        return [load for _, load, _ in self._committed(name, all_versions=True)]
+
     # -- reading and writing ----------------------------------------------
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         parts = [p for _, _, p in self._committed(name)]
@@ -86,8 +98,11 @@ class TableStore:
         return reader.parquet(*parts)
 
     def write(self, name: str, df: DataFrame, mode: str = "errorifexists",
-              load_id: str | None = None, partition_by: list[str] | None = None) -> bool:
-        """Write ``df`` as one committed folder; returns False if skipped.
+              load_id: str | None = None, partition_by: list[str] | None = None) -> int | None:
+        """Write ``df`` as one committed folder.
+
+        Returns the number of rows written, counted by an observation on the
+        write itself (no second pass), or None when the load was skipped.
 
         ``errorifexists`` refuses to write over a table that has data, so the
         caller chooses what a rerun does.
@@ -98,12 +113,13 @@ class TableStore:
             mode = "overwrite"
         if mode not in _MODES:
             raise ValueError(f"unknown write mode {mode!r}")
-        load = _safe(load_id) if load_id else uuid.uuid4().hex
+        load = safe_load_id(load_id) if load_id else uuid.uuid4().hex
         if load_id and load in self.load_ids(name):
-            return False
+            return None
         folder = f"{time.time_ns():020d}-{mode}-{load}"
-        writer = df.write.mode("errorifexists")
+        observed = Observation(f"rows_{uuid.uuid4().hex}")
+        writer = df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{self.table_path(name)}/{folder}")
-        return True
+        return int(observed.get["rows"])
