@@ -36,12 +36,13 @@ class ItemLoad:
 
 
 def run_item_validation(lines: DataFrame, orders: DataFrame, store: TableStore, strict: bool = True,
-                        load_id: str | None = None) -> ItemLoad:
+                        load_id: str | None = None, mode: str = "append") -> ItemLoad:
     """Validate ``lines`` against ``orders`` and write the results to ``store``.
 
     * rejects, partitioned by reason, replace those of any earlier run;
-    * the loaded lines are appended to the validated table under ``load_id``,
-      so a rerun after a stop skips a load that already committed;
+    * the loaded lines are appended (``mode="append"``) to the validated
+      table under ``load_id``, so a rerun after a stop skips a load that
+      already committed; ``mode="overwrite"`` replaces the table instead;
     * the stage counts go to the audit table with the run's start time.
 
     The distinct classified lines feed all three outputs, so they are
@@ -52,7 +53,7 @@ def run_item_validation(lines: DataFrame, orders: DataFrame, store: TableStore,
     run.classified.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         store.write(REJECTS_TABLE, run.rejects(), mode="overwrite", partition_by=["reject_reason"])
-        store.write(VALIDATED_TABLE, run.loaded(), mode="append", load_id=load_id)
+        store.write(VALIDATED_TABLE, run.loaded(), mode=mode, load_id=load_id)
         counts = {r.stage: r.row_count for r in run.stage_counts().collect()}
         log.info("order items: %d duplicate lines removed", counts["duplicate"])
         audit = run.stage_counts().select(

@@ -26,15 +26,15 @@ LATEST_TABLE = "payments_latest"
 
 
 def run_payments_masking(payments: DataFrame, store: TableStore, policy: str = "exact16",
-                         load_id: str | None = None) -> int:
+                         load_id: str | None = None, mode: str = "append") -> int:
     """Mask, parse and append the six columns to the masked payments table.
 
     Messages with an unparseable payment time go to the quarantine table
     (with the masked card only).  Both writes carry ``load_id``, so a rerun
     after a stop does not load twice.  Returns the rows written.
     """
-    store.write(QUARANTINE_TABLE, ops.quarantined_payments(payments, policy), mode="append", load_id=load_id)
-    written = store.write(MASKED_TABLE, ops.masked_payments(payments, policy), mode="append", load_id=load_id)
+    store.write(QUARANTINE_TABLE, ops.quarantined_payments(payments, policy), mode=mode, load_id=load_id)
+    written = store.write(MASKED_TABLE, ops.masked_payments(payments, policy), mode=mode, load_id=load_id)
     if written is None:
         log.info("payments: load %s already committed; nothing written", load_id)
         return 0
