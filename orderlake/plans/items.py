@@ -11,9 +11,7 @@ import datetime as dt
 import logging
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderlake.operators.validation import LINE, validate_items
 from orderlake.schemas import ORDER_LINES
@@ -46,22 +44,24 @@ def run_item_validation(lines: DataFrame, orders: DataFrame, store: TableStore,
     * the stage counts go to the audit table with the run's start time.
 
     The distinct classified lines feed all three outputs, so they are
-    persisted once.
+    persisted once; the raw lines are read again only for the rows with
+    nulls and for the input count.
     """
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    run = validate_items(lines, orders, strict=strict)
-    run.classified.persist(StorageLevel.MEMORY_AND_DISK)
+    run = validate_items(lines, orders, strict=strict, persist=True)
     try:
         store.write(REJECTS_TABLE, run.rejects(), mode="overwrite", partition_by=["reject_reason"])
         store.write(VALIDATED_TABLE, run.loaded(), mode=mode, load_id=load_id)
-        counts = {r.stage: r.row_count for r in run.stage_counts().collect()}
-        log.info("order items: %d duplicate lines removed", counts["duplicate"])
-        audit = run.stage_counts().select(
-            F.lit(load_id or "").alias("load_id"), F.lit(started).cast("timestamp_ntz").alias("started_at"),
-            F.lit("strict" if strict else "gated").alias("mode"), "stage", "row_count")
-        store.write(AUDIT_TABLE, audit, mode="append")
+        rows = run.stage_count_rows()
     finally:
-        run.classified.unpersist()
+        run.unpersist()
+    counts = dict(rows)
+    log.info("order items: %d duplicate lines removed", counts["duplicate"])
+    spark = lines.sparkSession
+    audit = spark.createDataFrame(
+        [(load_id or "", started, "strict" if strict else "gated", stage, n) for stage, n in rows],
+        "load_id string, started_at timestamp_ntz, mode string, stage string, row_count bigint")
+    store.write(AUDIT_TABLE, audit, mode="append")
     return ItemLoad(counts["loaded"], counts["duplicate"], counts)
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.operators import loads as ops
@@ -29,8 +30,13 @@ REVIEWS = "customer_reviews"
 
 def _write(store: TableStore, table: str, tagged: DataFrame, columns: list[str], mode: str,
            load_id: str | None) -> int:
-    store.write(f"{table}_rejects", ops.rejected(tagged, columns), mode=mode, load_id=load_id)
-    written = store.write(table, ops.loaded(tagged, columns), mode=mode, load_id=load_id)
+    """Write rejects then loaded rows from one persisted tagging pass."""
+    tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        store.write(f"{table}_rejects", ops.rejected(tagged, columns), mode=mode, load_id=load_id)
+        written = store.write(table, ops.loaded(tagged, columns), mode=mode, load_id=load_id)
+    finally:
+        tagged.unpersist()
     log.info("%s: %s rows loaded", table, written)
     return written or 0
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.operators.expand import repeat_rows
 from orderlake.operators.validation import LINE, any_null, positive
 from orderlake.plans.items import REJECTS_TABLE, VALIDATED_TABLE
 from orderlake.schemas import ORDER_LINES
@@ -27,11 +28,12 @@ SEEN_TABLE = "seen_order_lines"
 def validate_batch(lines: DataFrame, known_orders: DataFrame, seen: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Return (loaded lines, rejects with reason, newly seen lines) of one batch."""
     nulls = lines.where(any_null()).select(*LINE, F.lit("null_value").alias("reject_reason"))
-    complete = lines.where(~any_null()).withColumn("_rid", F.monotonically_increasing_id())
-    firsts = (complete.groupBy(*LINE).agg(F.min("_rid").alias("_rid"))
-              .join(seen.select(*LINE), LINE, "left_anti"))
-    duplicates = complete.join(firsts, [*LINE, "_rid"], "left_anti") \
+    counted = lines.where(~any_null()).groupBy(*LINE).agg(F.count(F.lit(1)).alias("copies"))
+    marked = counted.join(seen.select(*LINE).withColumn("_seen", F.lit(True)), LINE, "left")
+    extra = F.when(F.col("_seen").isNull(), F.col("copies") - 1).otherwise(F.col("copies"))
+    duplicates = repeat_rows(marked.select(*LINE, extra.alias("_dups")), "_dups") \
         .select(*LINE, F.lit("duplicate").alias("reject_reason"))
+    firsts = marked.where(F.col("_seen").isNull()).select(*LINE)
     known = known_orders.select("order_id").where(F.col("order_id").isNotNull()).distinct() \
         .withColumn("_known", F.lit(True))
     staged = (firsts.join(known, "order_id", "left")

@@ -88,3 +88,15 @@ def test_rows_reconcile(spark, folder):
     items.run_item_validation(lines, read_table(spark, tables, "order_headers"), store, load_id="x")
     assert store.read(items.VALIDATED_TABLE).count() == result.loaded_rows
     assert store.read(items.REJECTS_TABLE).count() == rejects
+
+
+def test_repeat_rows_expands_exactly(spark):
+    from orderlake.operators import expand
+    old = expand.CHUNK
+    expand.CHUNK = 3  # small pieces so the test crosses every level
+    try:
+        df = spark.createDataFrame([(1, 0), (2, 1), (3, 7), (4, 10), (5, 31), (6, -2)], "k int, n bigint")
+        got = sorted(r.k for r in expand.repeat_rows(df, "n", partitions=4).collect())
+    finally:
+        expand.CHUNK = old
+    assert got == [2] + [3] * 7 + [4] * 10 + [5] * 31
