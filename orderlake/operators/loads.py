@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from orderlake.schemas import text_limits
 
@@ -62,18 +63,20 @@ def tag_products(products: DataFrame) -> DataFrame:
 def tag_orders(orders: DataFrame, shoppers: DataFrame) -> DataFrame:
     """Orders: exact repeats count once; the id must be present and carried by
     no different row; the customer must exist; date and amount required;
-    status at most 25 characters."""
-    distinct = orders.dropDuplicates()
-    with_id = distinct.where(F.col("order_id").isNotNull())
-    shared = (with_id.groupBy("order_id").agg(F.count(F.lit(1)).alias("_rows"))
-              .where(F.col("_rows") > 1).select("order_id", F.lit(True).alias("_shared")))
-    tagged_ids = (with_id.join(shared, "order_id", "left")
-                  .unionByName(distinct.where(F.col("order_id").isNull()).withColumn("_shared", F.lit(None)),
-                               allowMissingColumns=True))
-    known = flag_known(tagged_ids, "customer_id", shoppers.select("customer_id"), "_known")
+    status at most 25 characters.
+
+    Rows with an id are hash-partitioned on it once: that one shuffle serves
+    both the removal of exact repeats (equal rows share the id) and the count
+    of different rows per id.  Rows without an id are rejected anyway and
+    are handled apart, so they never crowd into one partition.
+    """
+    with_id = orders.where(F.col("order_id").isNotNull()).repartition("order_id").dropDuplicates()
+    counted = with_id.withColumn("_shared", F.count(F.lit(1)).over(Window.partitionBy("order_id")) > 1)
+    without_id = orders.where(F.col("order_id").isNull()).dropDuplicates().withColumn("_shared", F.lit(False))
+    known = flag_known(counted.unionByName(without_id), "customer_id", shoppers.select("customer_id"), "_known")
     rules = [
         _not_null("order_id"),
-        ("primary_key:order_id", F.coalesce(F.col("_shared"), F.lit(False))),
+        ("primary_key:order_id", F.col("_shared")),
         _not_null("customer_id"),
         ("foreign_key:customer_id", ~F.col("_known")),
         _not_null("order_date"),
