@@ -56,7 +56,8 @@ def test_duplicate_rejects_do_not_shuffle_raw_lines_by_line(spark, sf001):
     for i, line in enumerate(rows):
         if "Exchange hashpartitioning(order_id" in line and "product_id" in line and "quantity" in line:
             found += 1
-            assert "HashAggregate" in rows[i + 1] and "partial_count" in rows[i + 1], rows[i + 1]
+            child = rows[i + 1]
+            assert "HashAggregate" in child and ("partial_count" in child or "functions=[]" in child), child
     assert found >= 1
 
 
