@@ -9,8 +9,10 @@ half a load, and a load that was stopped leaves nothing visible behind.
 * ``overwrite`` starts a new version of the table; earlier folders stay on
   disk (for rollback and audit) but are no longer read.
 * ``append`` adds a folder on top of the current version.
-* A write whose ``load_id`` is already committed in the current version is
+* A write whose ``load_id`` is already committed (in any version) is
   skipped, so rerunning a stopped job leaves exactly one complete load.
+* ``compact`` rewrites the current version as one folder, for tables that
+  grow by many small appends (one per streaming micro-batch).
 
 Without a table format on the classpath this gives the two guarantees the
 loads need (atomic visibility and idempotent reruns) with plain Parquet.
@@ -114,7 +116,7 @@ class TableStore:
         if mode not in _MODES:
             raise ValueError(f"unknown write mode {mode!r}")
         load = safe_load_id(load_id) if load_id else uuid.uuid4().hex
-        if load_id and load in self.load_ids(name):
+        if load_id and load in self.history_ids(name):
             return None
         folder = f"{time.time_ns():020d}-{mode}-{load}"
         observed = Observation(f"rows_{uuid.uuid4().hex}")
@@ -123,3 +125,19 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{self.table_path(name)}/{folder}")
         return int(observed.get["rows"])
+
+    def compact(self, name: str, files: int | None = None) -> int | None:
+        """Rewrite the current version of ``name`` as one new version.
+
+        Readers switch to the compacted folder atomically when it commits;
+        the load ids of the compacted appends stay in the history, so replays
+        of those loads are still skipped.  ``files`` sets the number of output
+        files (default: Spark's choice).  Returns the rows written.
+        """
+        parts = self._committed(name)
+        if len(parts) <= 1:
+            return None
+        df = self.read(name)
+        if files:
+            df = df.repartition(files)
+        return self.write(name, df, mode="overwrite", load_id=f"compact-{parts[-1][1]}-{len(parts)}")

@@ -132,3 +132,20 @@ def test_orders_load_rejects_every_row_of_a_shared_id(spark):
                       (2, Decimal("2.00")): "primary_key:order_id", (3, Decimal("1.00")): "foreign_key:customer_id",
                       (None, Decimal("1.00")): "not_null:order_id", (4, Decimal("1.00")): "length:status"}
 
+
+
+def test_store_commits_skips_replays_and_compacts(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "store"))
+    df = spark.createDataFrame([(1,), (2,)], "x int")
+    assert store.write("t", df, mode="append", load_id="b1") == 2
+    assert store.write("t", df, mode="append", load_id="b2") == 2
+    assert store.write("t", df, mode="append", load_id="b1") is None
+    assert store.compact("t") == 4
+    assert store.write("t", df, mode="append", load_id="b2") is None
+    assert store.read("t").count() == 4
+    # A folder without Spark's commit marker (a stopped write) is never read.
+    df.write.parquet(str(tmp_path / "store" / "t" / "99999999999999999999-append-partial"))
+    (tmp_path / "store" / "t" / "99999999999999999999-append-partial" / "_SUCCESS").unlink()
+    assert store.read("t").count() == 4
+    with pytest.raises(FileExistsError):
+        store.write("t", df)
