@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Text that the original CSV loads read as a missing value (pandas' default
-# NA strings); compared after trimming surrounding spaces.
+# Text read as a missing value in CSV inputs (the default missing-value
+# strings of pandas, which produces these exports); compared after trimming.
 MISSING_TOKENS = (
     "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
@@ -26,7 +26,7 @@ def to_whole_number(text: Column, target: str = "bigint", truncate: bool = False
     """Parse a whole number from text, null if missing or not a whole number.
 
     ``2`` and ``2.0`` both give 2.  With ``truncate`` a fractional value is cut
-    toward zero (``2.7`` gives 2), as the legacy order-id load did; without
+    toward zero (``2.7`` gives 2), for id columns that exports write as floats; without
     it a fractional value gives null.  Values out of the target's range give
     null.
     """

@@ -41,7 +41,7 @@ def payment_date_unparseable(text: Column, formats: tuple[str, ...] = PAYMENT_DA
 
 
 def as_of_date(as_of: str | dt.date | None) -> Column:
-    """The reference date of a report: the given day, or today's date."""
+    """The as-of date of a report: the given day, or today's date."""
     if as_of is None:
         return F.current_date()
     return F.lit(as_of).cast("date") if isinstance(as_of, str) else F.lit(as_of)

@@ -2,7 +2,7 @@
 
 Each load tags every row with the first declared constraint it breaks
 (``reject_reason``; null when it loads).  Rules are checked in the declared
-column order.  Reference checks are joins against the parent's distinct
+column order.  Foreign-key checks are joins against the parent's distinct
 keys; rows whose key is null are split off before the join so that they do
 not all land in one shuffle partition.
 """

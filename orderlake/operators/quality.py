@@ -1,10 +1,10 @@
 """Checks of the guarantees the target schema declares.
 
 Parquet tables accept whatever they are given, so the NOT NULL, key,
-reference and width rules that a relational target would enforce become
+foreign-key and width rules that a relational target would enforce become
 table-wide Spark jobs here.  Each table is scanned once per kind of check:
 all per-row rules of a table are counted in one aggregation, keys are
-checked with one partially aggregated ``groupBy``, and references are checked
+checked with one partially aggregated ``groupBy``, and foreign keys are checked
 by aggregating the child's values first and anti-joining the parent's keys.
 """
 

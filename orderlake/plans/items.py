@@ -73,7 +73,7 @@ def _run(spark: SparkSession, tables_dir: str, strict: bool) -> TableStore:
 
 
 def order_items_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Validate as the reference job does (gated positivity) and load."""
+    """Validate in gated mode (positivity only checked when some quantity is negative) and load."""
     return _run(spark, tables_dir, strict=False).read(VALIDATED_TABLE, ORDER_LINES)
 
 

@@ -19,8 +19,8 @@ from pyspark.sql import types as T
 from orderlake.operators import sales
 from orderlake.sources.raw import read_table
 
-# Reference date used when a report is checked against fixed answers.
-CHECK_AS_OF = "2025-01-01"
+# A fixed as-of date, for report runs that must give the same rows every day.
+FIXED_AS_OF = "2025-01-01"
 
 
 def revenue_per_customer(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Table specifications of the retail schema.
 
 The raw tables arrive as exported; these specs state what the target tables
-declare (required columns, keys, references and text lengths) so that the
+declare (required columns, keys, foreign keys and text lengths) so that the
 quality jobs can check them and the loads can enforce them.
 """
 
