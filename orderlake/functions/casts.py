@@ -6,7 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text read as a missing value in CSV inputs (the default missing-value
-# strings of pandas, which produces these exports); compared after trimming.
+# strings of pandas, so files exchanged with pandas tools load the same way);
+# compared after trimming surrounding spaces.
 MISSING_TOKENS = (
     "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
