@@ -16,7 +16,7 @@ from orderlake.operators import payments as ops
 from orderlake.schemas import MASKED_PAYMENTS
 from orderlake.session import new_work_dir
 from orderlake.sources.raw import read_table
-from orderlake.sources.store import TableStore, safe_load_id
+from orderlake.sources.store import TableStore
 
 log = logging.getLogger(__name__)
 
@@ -42,20 +42,31 @@ def run_payments_masking(payments: DataFrame, store: TableStore, policy: str = "
     return written
 
 
+# Compact a merged-on-read table once its current version has more folders.
+COMPACT_AFTER = 16
+
+
 def run_latest_upsert(payments: DataFrame, store: TableStore, policy: str = "exact16",
                       load_id: str | None = None) -> int | None:
     """Merge the latest masked message of each payment into the latest table.
 
-    The merged table is written as a new version named after the batch; a
-    batch already merged is skipped (returns None).  Merging is idempotent in
-    any case, so the record only saves work.
+    The table is merged on read: each batch appends only its own latest
+    message per payment (O(batch) to write), under its load id so a replayed
+    batch is skipped, and :func:`read_latest` keeps the message with the
+    greatest received_at per payment.  A stored row is therefore replaced
+    only by a later message, whatever the order of the batches.  When the
+    table has more than ``COMPACT_AFTER`` folders it is rewritten, atomically,
+    as one row per payment.
     """
-    if load_id and safe_load_id(load_id) in store.history_ids(LATEST_TABLE):
-        return None
-    batch = ops.latest_masked(payments, policy)
-    merged = ops.merge_latest(store.read(LATEST_TABLE, _latest_schema()), batch) if store.exists(LATEST_TABLE) \
-        else batch
-    return store.write(LATEST_TABLE, merged, mode="overwrite", load_id=load_id)
+    written = store.write(LATEST_TABLE, ops.latest_masked(payments, policy), mode="append", load_id=load_id)
+    if store.version_size(LATEST_TABLE) > COMPACT_AFTER:
+        store.compact(LATEST_TABLE, reduce=ops.latest_per_payment)
+    return written
+
+
+def read_latest(store: TableStore) -> DataFrame:
+    """The latest-state table: one row per payment."""
+    return ops.latest_per_payment(store.read(LATEST_TABLE, _latest_schema()))
 
 
 def _latest_schema() -> T.StructType:
@@ -97,7 +108,7 @@ def payments_latest_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest masked message per payment, kept by merge."""
     store = TableStore(spark, new_work_dir(spark, "payments-latest"))
     run_latest_upsert(read_table(spark, tables_dir, "card_payments"), store, load_id="feed")
-    return store.read(LATEST_TABLE)
+    return read_latest(store)
 
 
 # ---------------------------------------------------------------------------

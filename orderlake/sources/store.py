@@ -23,6 +23,7 @@ from __future__ import annotations
 import re
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -126,18 +127,27 @@ class TableStore:
         writer.parquet(f"{self.table_path(name)}/{folder}")
         return int(observed.get["rows"])
 
-    def compact(self, name: str, files: int | None = None) -> int | None:
+    def version_size(self, name: str) -> int:
+        """Number of committed folders in the current version."""
+        return len(self._committed(name))
+
+    def compact(self, name: str, reduce: Callable[[DataFrame], DataFrame] | None = None,
+                files: int | None = None) -> int | None:
         """Rewrite the current version of ``name`` as one new version.
 
-        Readers switch to the compacted folder atomically when it commits;
-        the load ids of the compacted appends stay in the history, so replays
-        of those loads are still skipped.  ``files`` sets the number of output
-        files (default: Spark's choice).  Returns the rows written.
+        ``reduce`` folds the rows first (for tables merged on read, such as
+        one row per key taken from many appended batches).  Readers switch to
+        the compacted folder atomically when it commits; the load ids of the
+        compacted appends stay in the history, so replays of those loads are
+        still skipped.  ``files`` sets the number of output files.  Returns
+        the rows written.
         """
         parts = self._committed(name)
         if len(parts) <= 1:
             return None
         df = self.read(name)
+        if reduce is not None:
+            df = reduce(df)
         if files:
             df = df.repartition(files)
         return self.write(name, df, mode="overwrite", load_id=f"compact-{parts[-1][1]}-{len(parts)}")

@@ -13,7 +13,7 @@ from orderlake.streaming.runner import read_stream, run_until_caught_up
 
 def stream_payments_masking(spark: SparkSession, source: str, store: TableStore, checkpoint: str,
                             policy: str = "exact16", max_files_per_trigger: int | None = None,
-    file_glob: str | None = None) -> None:
+                           file_glob: str | None = None) -> None:
     """Mask and parse payment messages as they arrive.
 
     Each micro-batch is written by the batch masking job under the load id
@@ -30,7 +30,7 @@ def stream_payments_masking(spark: SparkSession, source: str, store: TableStore,
 
 def stream_payments_upsert(spark: SparkSession, source: str, store: TableStore, checkpoint: str,
                            policy: str = "exact16", max_files_per_trigger: int | None = None,
-    file_glob: str | None = None) -> None:
+                           file_glob: str | None = None) -> None:
     """Merge each micro-batch into the latest-state table keyed by payment.
 
     A stored row is only replaced by a message with a later received_at, so
@@ -58,4 +58,4 @@ def payments_stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = TableStore(spark, f"{work}/tables")
     stream_payments_upsert(spark, tables_dir, store, f"{work}/checkpoint",
         file_glob="card_payments.parquet")
-    return store.read(payments.LATEST_TABLE)
+    return payments.read_latest(store)

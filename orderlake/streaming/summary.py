@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from orderlake.operators.summary import VALUE
-from orderlake.plans.summary import SUMMARY_TABLE
+from orderlake.operators.summary import SUMMARY_COLUMNS, VALUE, latest_totals
 from orderlake.schemas import CUSTOMER_ORDER_SUMMARY, ORDER_HEADERS
 from orderlake.session import new_work_dir
 from orderlake.sources.store import TableStore, safe_load_id
@@ -23,40 +23,50 @@ def running_totals(orders: DataFrame) -> DataFrame:
             .agg(F.count("order_id").alias("order_count"), F.sum("total_amount").alias("order_value")))
 
 
-def upsert_by_customer(target: DataFrame, changed: DataFrame) -> DataFrame:
-    """Replace the rows of the changed customers with their new totals."""
-    return target.join(changed.select("customer_id"), "customer_id", "left_anti").unionByName(changed)
+STATE_TABLE = "customer_order_summary_totals"
+# Compact the merged-on-read totals table once its current version has more folders.
+COMPACT_AFTER = 16
+TOTALS = T.StructType(CUSTOMER_ORDER_SUMMARY.fields + [T.StructField("batch_seq", T.LongType())])
 
 
 def stream_customer_summary(spark: SparkSession, source: str, store: TableStore, checkpoint: str,
                             max_files_per_trigger: int | None = None,
-    file_glob: str | None = None) -> None:
-    """Keep the summary table current as order rows arrive.
+                           file_glob: str | None = None) -> None:
+    """Keep the summary current as order rows arrive.
 
-    Each micro-batch carries the new totals of the customers it touched
-    (update mode); they replace those customers' rows in a new version of
-    the table, named after the batch so a replay is skipped.
+    Each micro-batch carries the new running totals of the customers it
+    touched (update mode).  They are appended with the batch number, under
+    the batch's load id so a replay is skipped; reading keeps each
+    customer's totals from the latest batch (:func:`read_summary`).  Writes
+    are O(batch); once the table has more than ``COMPACT_AFTER`` folders it
+    is rewritten, atomically, as one row per customer.
     """
     def batch(changed: DataFrame, batch_id: int) -> None:
         load = f"batch-{batch_id}"
-        if safe_load_id(load) in store.history_ids(SUMMARY_TABLE):
-            # Already merged: run the batch anyway so the state store commits.
+        if safe_load_id(load) in store.history_ids(STATE_TABLE):
+            # Already stored: run the batch anyway so the state store commits.
             changed.write.format("noop").mode("overwrite").save()
             return
         rows = changed.select("customer_id", F.col("order_count").cast("bigint"),
-                              F.coalesce(F.col("order_value"), F.lit(0)).cast(VALUE).alias("order_value"))
-        if store.exists(SUMMARY_TABLE):
-            rows = upsert_by_customer(store.read(SUMMARY_TABLE, CUSTOMER_ORDER_SUMMARY), rows)
-        store.write(SUMMARY_TABLE, rows, mode="overwrite", load_id=load)
+                              F.coalesce(F.col("order_value"), F.lit(0)).cast(VALUE).alias("order_value"),
+                              F.lit(batch_id).cast("bigint").alias("batch_seq"))
+        store.write(STATE_TABLE, rows, mode="append", load_id=load)
+        if store.version_size(STATE_TABLE) > COMPACT_AFTER:
+            store.compact(STATE_TABLE, reduce=latest_totals)
 
     stream = running_totals(read_stream(spark, source, ORDER_HEADERS, max_files_per_trigger, file_glob))
     run_until_caught_up(stream, batch, checkpoint, "customer_summary_stream", output_mode="update")
 
 
+def read_summary(store: TableStore) -> DataFrame:
+    """The current summary: each customer's totals from the latest batch."""
+    return latest_totals(store.read(STATE_TABLE, TOTALS)).select(*SUMMARY_COLUMNS)
+
+
 def customer_summary_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the order file into the summary; return the final table."""
     work = new_work_dir(spark, "summary-stream")
     store = TableStore(spark, f"{work}/tables")
     stream_customer_summary(spark, tables_dir, store, f"{work}/checkpoint",
         file_glob="order_headers.parquet")
-    return store.read(SUMMARY_TABLE, CUSTOMER_ORDER_SUMMARY)
+    return read_summary(store)

@@ -35,13 +35,15 @@ def test_load_matches_sql(spark, name, build, sql, folder):
     assert_same_rows(build(spark, tables), tables, sql)
 
 
-def test_monthly_merge_equals_batch_summary_and_reruns_skip(spark, odd):
+def test_monthly_merge_equals_batch_summary_and_reruns_skip(spark, odd, monkeypatch):
+    monkeypatch.setattr(summary, "COMPACT_AFTER", 8)
     store = TableStore(spark, new_work_dir(spark, "test-merge"))
     orders = read_table(spark, odd, "order_headers")
     first = summary.run_monthly_merge(orders, store)
     assert first[-1] == "month_none"
     assert summary.run_monthly_merge(orders, store) == []
-    got = store.read(summary.SUMMARY_TABLE)
+    assert store.version_size(summary.DELTAS_TABLE) <= 8
+    got = summary.read_merged_summary(store)
     want = summary_ops.customer_order_summary(orders)
     assert got.count() == want.count() and got.exceptAll(want).count() == 0
 

@@ -71,7 +71,7 @@ def test_latest_state_is_independent_of_batches(spark, folder):
                                    load_id=f"b{i}")
     payments.run_latest_upsert(feed.where(F.abs(F.hash("payment_id", "received_at")) % 3 == 0), store, load_id="b0")
     once = ops.latest_masked(feed)
-    got = store.read(payments.LATEST_TABLE)
+    got = payments.read_latest(store)
     assert got.count() == once.count()
     assert got.exceptAll(once).count() == 0
 
@@ -79,3 +79,17 @@ def test_latest_state_is_independent_of_batches(spark, folder):
 def test_no_sixteen_character_card_is_exposed(spark, sf001):
     rows = payments.masked_payments_scan(spark, sf001)
     assert rows.where((F.length("card_number") == 16) & F.col("card_number").rlike("[0-9]{5}")).count() == 0
+
+
+def test_latest_table_compacts_without_changing_rows(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(payments, "COMPACT_AFTER", 2)
+    feed = read_table(spark, sf0001, "card_payments")
+    store = TableStore(spark, new_work_dir(spark, "test-latest-compact"))
+    for i in range(5):
+        payments.run_latest_upsert(feed.where(F.abs(F.hash("payment_id", "received_at")) % 5 == i), store,
+                                   load_id=f"b{i}")
+    assert store.version_size(payments.LATEST_TABLE) <= 2
+    want = ops.latest_masked(feed)
+    got = payments.read_latest(store)
+    assert got.count() == want.count() and got.exceptAll(want).count() == 0
+    assert payments.run_latest_upsert(feed, store, load_id="b3") is None

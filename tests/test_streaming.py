@@ -13,7 +13,6 @@ from orderlake.operators import summary as sum_ops
 from orderlake.operators.validation import validate_items
 from orderlake.plans import items as item_plans
 from orderlake.plans import payments as pay_plans
-from orderlake.plans.summary import SUMMARY_TABLE
 from orderlake.session import new_work_dir
 from orderlake.sources.raw import read_table
 from orderlake.sources.store import TableStore
@@ -91,14 +90,15 @@ def test_stream_upsert_equals_batch(spark, tables):
     feed = read_table(spark, tables, "card_payments")
     store = _scenario(spark, feed, lambda src, st, ck: pay_stream.stream_payments_upsert(
         spark, src, st, ck, max_files_per_trigger=1))
-    _same(store.read(pay_plans.LATEST_TABLE), pay_ops.latest_masked(feed))
+    _same(pay_plans.read_latest(store), pay_ops.latest_masked(feed))
 
 
-def test_stream_summary_equals_batch(spark, tables):
+def test_stream_summary_equals_batch(spark, tables, monkeypatch):
+    monkeypatch.setattr(sum_stream, "COMPACT_AFTER", 2)
     orders = read_table(spark, tables, "order_headers")
     store = _scenario(spark, orders, lambda src, st, ck: sum_stream.stream_customer_summary(
         spark, src, st, ck, max_files_per_trigger=1))
-    _same(store.read(SUMMARY_TABLE), sum_ops.customer_order_summary(orders))
+    _same(sum_stream.read_summary(store), sum_ops.customer_order_summary(orders))
 
 
 def test_stream_item_validation_equals_batch(spark, tables):
