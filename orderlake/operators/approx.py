@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.operators.expand import repeat_rows
+
 # Relative standard error of the distinct-count sketch.
 BUYERS_RSD = 0.01
 # Rank accuracy of the quantile sketch: the rank error is at most n / accuracy.
@@ -18,8 +20,13 @@ QUANTILES = (0.5, 0.9, 0.99)
 
 
 def approx_buyers_per_location(shoppers: DataFrame, orders: DataFrame) -> DataFrame:
-    """Estimated distinct ordering customers per shopper location."""
-    buyers = orders.where(F.col("customer_id").isNotNull()).select("customer_id")
+    """Estimated distinct ordering customers per shopper location.
+
+    Customer ids of the order file are de-duplicated map-side first, so the
+    join with shoppers moves at most one row per customer and input split
+    (the shared guest account does not skew it).
+    """
+    buyers = orders.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
     located = buyers.join(shoppers.select("customer_id", "location"), "customer_id")
     return (located.groupBy("location")
             .agg(F.approx_count_distinct("customer_id", BUYERS_RSD).cast("double").alias("estimated_buyers")))
@@ -28,12 +35,15 @@ def approx_buyers_per_location(shoppers: DataFrame, orders: DataFrame) -> DataFr
 def approx_order_value_quantiles(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
     """Approximate p50, p90 and p99 of order totals per category, each order
     counted once per matching line."""
-    line_categories = (lines.where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull())
-                       .select("order_id", "product_id")
-                       .join(products.select("product_id", "category"), "product_id"))
+    per_category = (lines.where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull())
+                    .groupBy("order_id", "product_id").agg(F.count(F.lit(1)).alias("n"))
+                    .join(products.select("product_id", "category"), "product_id")
+                    .groupBy("order_id", "category").agg(F.sum("n").alias("n")))
     amounts = orders.where(F.col("order_id").isNotNull() & F.col("total_amount").isNotNull()) \
         .select("order_id", "total_amount")
-    pairs = line_categories.join(amounts, "order_id")
+    # Each order row counts once per matching line: repeat its amount by the
+    # line count, in bounded pieces.
+    pairs = repeat_rows(per_category.join(amounts, "order_id").select("category", "total_amount", "n"), "n")
     q = F.percentile_approx("total_amount", list(QUANTILES), QUANTILE_ACCURACY)
     return (pairs.groupBy("category").agg(q.alias("q"))
             .select(F.col("category").alias("product_category"),

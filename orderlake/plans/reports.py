@@ -140,7 +140,13 @@ def revenue_for_customer_ci(spark: SparkSession, tables_dir: str, cust_name: str
     if cust_name is None:
         return spark.createDataFrame([], "customer_name string, total_revenue decimal(20,2)")
     target = fold_name(cust_name)
-    matching = shoppers.where(fold_name_udf(F.col("name")) == F.lit(target)).select("customer_id")
+    # Folding an ASCII name is just lower-casing, which stays in the JVM;
+    # only the other names go through Python.
+    ascii_name = ~F.col("name").rlike("[^\\x00-\\x7F]")
+    plain = shoppers.where(ascii_name & (F.lower(F.col("name")) == F.lit(target))).select("customer_id")
+    other = (shoppers.where(~ascii_name).select("customer_id", "name")
+             .where(fold_name_udf(F.col("name")) == F.lit(target)).select("customer_id"))
+    matching = plain.unionByName(other)
     per_customer = (orders.where(F.col("customer_id").isNotNull())
                     .groupBy("customer_id").agg(F.sum("total_amount").alias("spend")))
     return (

@@ -171,3 +171,19 @@ def test_routine_default_date_runs(spark, sf0001):
 def test_name_filter_reaches_the_scan(spark, sf001):
     plan = reports.revenue_for_customer(spark, sf001, "x")._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "name" in plan
+
+
+def test_case_insensitive_match_covers_ascii_and_accented_names(spark, tmp_path):
+    # Made-up shoppers: variants of one name in case and accents, one with a
+    # doubled space (a different name), and one spelled with a combining mark.
+    shoppers = [(1, "Zoë Ann"), (2, "ZOE ANN"), (3, "zoe ann"), (4, "Zoe  Ann"), (5, "Zoë ANN"), (6, "Bob")]
+    spark.createDataFrame([(i, n, None, None, D, D, None) for i, n in shoppers],
+                          "customer_id bigint, name string, email string, location string, signup_date date, "
+                          "birthdate date, contact string").write.parquet(str(tmp_path / "shoppers.parquet"))
+    spark.createDataFrame([(i, i, D, Decimal(f"{i}.00"), "x") for i in range(1, 7)],
+                          "order_id bigint, customer_id bigint, order_date date, total_amount decimal(10,2), "
+                          "status string").write.parquet(str(tmp_path / "order_headers.parquet"))
+    for name in ("zoe ann", "ZOË ANN", "Zoë Ann"):
+        rows = reports.revenue_for_customer_ci(spark, str(tmp_path), name).collect()
+        assert [(r.customer_name, r.total_revenue) for r in rows] == [(name, Decimal("11.00"))]
+    assert reports.revenue_for_customer_ci(spark, str(tmp_path), "nobody").count() == 0
