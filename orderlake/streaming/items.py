@@ -1,78 +1,105 @@
 """Streaming order-item validation: each distinct valid line loads once.
 
-Lines already seen in earlier micro-batches are remembered in a table of
-seen lines.  In each batch, a line not seen before keeps its first copy
-(which is then checked for validity and a known order); every other copy,
-and every copy of a line seen before, is a duplicate.  Removed rows are
-appended to the reject table with their reason, exactly as the batch job
-would list them over the whole input.
+Spark's state store remembers every line seen so far: the stream is counted
+per line (nulls included) in update mode, so each micro-batch yields the new
+running copy count of just the lines it touched.  Those counts are
+classified (null, invalid, unknown order, loaded) and appended under the
+batch's load id, O(batch) per batch.  The loaded lines and the rejects are
+read from each line's latest count: a line with nulls gives that many
+``null_value`` rows, a null-free line gives ``count - 1`` ``duplicate`` rows
+and, if its kept copy is removed, one ``invalid`` or ``unknown_order`` row.
+This equals the batch validation over everything received so far, whatever
+the arrival order and batch split.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderlake.operators.expand import repeat_rows
 from orderlake.operators.validation import LINE, any_null, positive
-from orderlake.plans.items import REJECTS_TABLE, VALIDATED_TABLE
 from orderlake.schemas import ORDER_LINES
 from orderlake.session import new_work_dir
 from orderlake.sources.raw import read_table
-from orderlake.sources.store import TableStore
+from orderlake.sources.store import TableStore, safe_load_id
 from orderlake.streaming.runner import read_stream, run_until_caught_up
 
-SEEN_TABLE = "seen_order_lines"
-
-
-def validate_batch(lines: DataFrame, known_orders: DataFrame, seen: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Return (loaded lines, rejects with reason, newly seen lines) of one batch."""
-    nulls = lines.where(any_null()).select(*LINE, F.lit("null_value").alias("reject_reason"))
-    counted = lines.where(~any_null()).groupBy(*LINE).agg(F.count(F.lit(1)).alias("copies"))
-    marked = counted.join(seen.select(*LINE).withColumn("_seen", F.lit(True)), LINE, "left")
-    extra = F.when(F.col("_seen").isNull(), F.col("copies") - 1).otherwise(F.col("copies"))
-    duplicates = repeat_rows(marked.select(*LINE, extra.alias("_dups")), "_dups") \
-        .select(*LINE, F.lit("duplicate").alias("reject_reason"))
-    firsts = marked.where(F.col("_seen").isNull()).select(*LINE)
-    known = known_orders.select("order_id").where(F.col("order_id").isNotNull()).distinct() \
-        .withColumn("_known", F.lit(True))
-    staged = (firsts.join(known, "order_id", "left")
-              .withColumn("stage", F.when(~positive(), "invalid")
-                          .when(F.col("_known").isNull(), "unknown_order").otherwise("loaded")))
-    loaded = staged.where(F.col("stage") == "loaded").select(*LINE)
-    rejects = nulls.unionByName(duplicates).unionByName(
-        staged.where(F.col("stage") != "loaded").select(*LINE, F.col("stage").alias("reject_reason")))
-    return loaded, rejects, firsts.select(*LINE)
+COUNTS_TABLE = "order_line_counts"
+# Compact the merged-on-read counts table once its current version has more folders.
+COMPACT_AFTER = 16
+COUNTS = T.StructType(ORDER_LINES.fields + [
+    T.StructField("copies", T.LongType()), T.StructField("stage", T.StringType()),
+    T.StructField("batch_seq", T.LongType())])
+
+
+def classify_counts(counts: DataFrame, known_orders: DataFrame) -> DataFrame:
+    """Stage of each counted line: null_value, invalid, unknown_order or loaded."""
+    known = (known_orders.select("order_id").where(F.col("order_id").isNotNull()).distinct()
+             .withColumn("_known", F.lit(True)))
+    complete = counts.where(~any_null()).join(known, "order_id", "left").withColumn(
+        "stage", F.when(~positive(), "invalid").when(F.col("_known").isNull(), "unknown_order").otherwise("loaded"))
+    with_nulls = counts.where(any_null()).withColumn("stage", F.lit("null_value"))
+    return complete.select(*LINE, "copies", "stage").unionByName(with_nulls.select(*LINE, "copies", "stage"))
+
+
+def latest_counts(counts: DataFrame) -> DataFrame:
+    """Each line's classification and copy count from its latest batch.
+
+    Lines are grouped null-safely: a null in a line is a value of the key.
+    """
+    m = F.max(F.struct("batch_seq", "copies", "stage")).alias("m")
+    return (counts.groupBy(*LINE).agg(m)
+            .select(*LINE, F.col("m.copies").alias("copies"), F.col("m.stage").alias("stage"),
+                    F.col("m.batch_seq").alias("batch_seq")))
 
 
 def stream_item_validation(spark: SparkSession, source: str, known_orders: DataFrame, store: TableStore,
                            checkpoint: str, max_files_per_trigger: int | None = None,
                            file_glob: str | None = None) -> None:
-    """Validate order lines as files arrive (strict positivity).
-
-    Writes per batch, in this order and each keyed on the batch id: rejects,
-    loaded lines, then the newly seen lines.  The seen lines go last, so a
-    batch replayed after a stop is classified exactly as the first time.
-    """
-    def batch(df: DataFrame, batch_id: int) -> None:
+    """Validate order lines as files arrive (strict positivity)."""
+    def batch(changed: DataFrame, batch_id: int) -> None:
         load = f"batch-{batch_id}"
-        seen = store.read(SEEN_TABLE, ORDER_LINES)
-        persisted = df.persist()
-        loaded, rejects, new_lines = validate_batch(persisted, known_orders, seen)
-        store.write(REJECTS_TABLE, rejects, mode="append", load_id=load)
-        store.write(VALIDATED_TABLE, loaded, mode="append", load_id=load)
-        store.write(SEEN_TABLE, new_lines, mode="append", load_id=load)
-        persisted.unpersist()
+        if safe_load_id(load) in store.history_ids(COUNTS_TABLE):
+            # Already stored: run the batch anyway so the state store commits.
+            changed.write.format("noop").mode("overwrite").save()
+            return
+        rows = classify_counts(changed, known_orders).withColumn("batch_seq", F.lit(batch_id).cast("bigint"))
+        store.write(COUNTS_TABLE, rows, mode="append", load_id=load)
+        if store.version_size(COUNTS_TABLE) > COMPACT_AFTER:
+            store.compact(COUNTS_TABLE, reduce=latest_counts)
+
+    counts = (read_stream(spark, source, ORDER_LINES, max_files_per_trigger, file_glob)
+              .groupBy(*LINE).agg(F.count(F.lit(1)).alias("copies")))
+    run_until_caught_up(counts, batch, checkpoint, "order_items_stream_validation", output_mode="update")
+
+
+def _current(store: TableStore) -> DataFrame:
+    return latest_counts(store.read(COUNTS_TABLE, COUNTS))
+
+
+def read_loaded(store: TableStore) -> DataFrame:
+    """Distinct valid lines with a known order, loaded once each."""
+    return _current(store).where(F.col("stage") == "loaded").select(*LINE)
+
 
-    run_until_caught_up(read_stream(spark, source, ORDER_LINES, max_files_per_trigger, file_glob), batch, checkpoint,
-                        "order_items_stream_validation")
+def read_rejects(store: TableStore) -> DataFrame:
+    """Every removed row so far with its first reason."""
+    current = _current(store)
+    nulls = repeat_rows(current.where(F.col("stage") == "null_value").select(*LINE, "copies"), "copies") \
+        .withColumn("reject_reason", F.lit("null_value"))
+    complete = current.where(F.col("stage") != "null_value")
+    duplicates = repeat_rows(complete.select(*LINE, (F.col("copies") - 1).alias("_dups")), "_dups") \
+        .withColumn("reject_reason", F.lit("duplicate"))
+    removed = complete.where(F.col("stage") != "loaded").select(*LINE, F.col("stage").alias("reject_reason"))
+    return nulls.unionByName(duplicates).unionByName(removed)
 
 
 def order_items_stream_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the order-item file through validation; return the loaded lines."""
     work = new_work_dir(spark, "items-stream")
     store = TableStore(spark, f"{work}/tables")
-    stream_item_validation(spark, tables_dir,
-                           read_table(spark, tables_dir, "order_headers"), store, f"{work}/checkpoint",
-        file_glob="order_lines.parquet")
-    return store.read(VALIDATED_TABLE, ORDER_LINES)
+    stream_item_validation(spark, tables_dir, read_table(spark, tables_dir, "order_headers"), store,
+                           f"{work}/checkpoint", file_glob="order_lines.parquet")
+    return read_loaded(store)

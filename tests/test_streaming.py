@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from orderlake.operators import payments as pay_ops
 from orderlake.operators import summary as sum_ops
 from orderlake.operators.validation import validate_items
-from orderlake.plans import items as item_plans
 from orderlake.plans import payments as pay_plans
 from orderlake.session import new_work_dir
 from orderlake.sources.raw import read_table
@@ -101,12 +100,12 @@ def test_stream_summary_equals_batch(spark, tables, monkeypatch):
     _same(sum_stream.read_summary(store), sum_ops.customer_order_summary(orders))
 
 
-def test_stream_item_validation_equals_batch(spark, tables):
+def test_stream_item_validation_equals_batch(spark, tables, monkeypatch):
+    monkeypatch.setattr(item_stream, "COMPACT_AFTER", 2)
     lines = read_table(spark, tables, "order_lines")
     orders = read_table(spark, tables, "order_headers")
     store = _scenario(spark, lines, lambda src, st, ck: item_stream.stream_item_validation(
         spark, src, orders, st, ck, max_files_per_trigger=1))
     run = validate_items(lines, orders, strict=True)
-    _same(store.read(item_plans.VALIDATED_TABLE), run.loaded())
-    _same(store.read(item_plans.REJECTS_TABLE).select("order_id", "product_id", "quantity", "reject_reason"),
-          run.rejects())
+    _same(item_stream.read_loaded(store), run.loaded())
+    _same(item_stream.read_rejects(store), run.rejects())
