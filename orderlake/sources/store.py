@@ -100,6 +100,12 @@ class TableStore:
             reader = reader.schema(schema)
         return reader.parquet(*parts)
 
+    def register(self, name: str, view: str | None = None, schema: T.StructType | None = None) -> DataFrame:
+        """Expose the current version of ``name`` to SQL as a temporary view."""
+        df = self.read(name, schema)
+        df.createOrReplaceTempView(view or name)
+        return df
+
     def write(self, name: str, df: DataFrame, mode: str = "errorifexists",
               load_id: str | None = None, partition_by: list[str] | None = None) -> int | None:
         """Write ``df`` as one committed folder.
