@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.dates import payment_date_unparseable
+from orderlake.functions.dates import parse_payment_date, payment_date_unparseable
 
 
 def normalized_status(status: Column) -> Column:
@@ -43,3 +43,36 @@ def payments_quarantine_report(payments: DataFrame) -> DataFrame:
     return (bad.groupBy(layout_signature(F.trim(F.col("payment_date"))).alias("layout"))
             .agg(F.count(F.lit(1)).alias("messages"), F.count_distinct("payment_id").alias("payments"),
                  F.min("received_at").alias("first_received"), F.max("received_at").alias("last_received")))
+
+
+# A message is late when it arrives more than this long after its payment time.
+LATE_AFTER_SECONDS = 24 * 60 * 60
+
+
+def _utc_instant(wall_clock: Column) -> Column:
+    """A zone-less payment time read as UTC, as an instant (session-zone free)."""
+    return F.make_timestamp(F.year(wall_clock), F.month(wall_clock), F.dayofmonth(wall_clock),
+                            F.hour(wall_clock), F.minute(wall_clock), F.second(wall_clock), F.lit("UTC"))
+
+
+def late_payment_messages(payments: DataFrame) -> DataFrame:
+    """Messages received more than a day after their payment time, per card
+    type (trimmed, lower case) and month of the payment.
+
+    Identical repeated messages count once; messages without a parseable
+    payment time are left out.  Payment times carry no zone and are read as
+    UTC.
+    """
+    timed = (payments.dropDuplicates(["payment_id", "received_at"])
+             .select(F.lower(F.trim(F.col("card_type"))).alias("card_type"),
+                     parse_payment_date(F.col("payment_date")).alias("paid"), "received_at")
+             .where(F.col("paid").isNotNull()))
+    lag = (F.unix_micros(F.col("received_at")) - F.unix_micros(_utc_instant(F.col("paid")))) / 1_000_000
+    return (timed.select("card_type", F.trunc(F.to_date("paid"), "month").alias("payment_month"), lag.alias("lag"))
+            .groupBy("card_type", "payment_month")
+            .agg(F.count(F.lit(1)).alias("messages"),
+                 F.count_if(F.col("lag") > LATE_AFTER_SECONDS).alias("late_messages"),
+                 F.max("lag").alias("_max_lag"))
+            .select("card_type", "payment_month", "messages", "late_messages",
+                    (F.col("late_messages") / F.col("messages")).alias("late_share"),
+                    (F.col("_max_lag") / 86400.0).alias("max_delay_days")))

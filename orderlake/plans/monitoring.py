@@ -18,6 +18,11 @@ def payments_quarantine_report(spark: SparkSession, tables_dir: str) -> DataFram
     return monitoring.payments_quarantine_report(read_table(spark, tables_dir, "card_payments"))
 
 
+def late_payment_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payment messages received over a day late, per card type and month."""
+    return monitoring.late_payment_messages(read_table(spark, tables_dir, "card_payments"))
+
+
 ORDER_STATUS_REPORT_SQL = r"""
 SELECT lower(regexp_replace(trim(status), '\s+', ' ', 'g')) AS status,
        CAST(date_trunc('month', order_date) AS DATE) AS order_month,
@@ -37,3 +42,16 @@ SELECT regexp_replace(regexp_replace(trim(payment_date), '[0-9]', '9', 'g'), '[A
        min(received_at) AS first_received, max(received_at) AS last_received
 FROM bad GROUP BY 1
 """
+
+LATE_PAYMENT_MESSAGES_SQL = f"""
+WITH timed AS (
+  SELECT lower(trim(card_type)) AS card_type, CAST({_PARSE} AS TIMESTAMP) AS paid, received_at
+  FROM (SELECT DISTINCT ON (payment_id, received_at) * FROM card_payments)
+  WHERE {_PARSE} IS NOT NULL),
+lags AS (
+  SELECT card_type, CAST(date_trunc('month', paid) AS DATE) AS payment_month,
+         (epoch_us(received_at) - epoch_us(paid)) / 1000000.0 AS lag FROM timed)
+SELECT card_type, payment_month, count(*) AS messages, count(*) FILTER (WHERE lag > 86400) AS late_messages,
+       count(*) FILTER (WHERE lag > 86400) / count(*) AS late_share, max(lag) / 86400.0 AS max_delay_days
+FROM lags GROUP BY 1, 2
+"""

@@ -13,6 +13,7 @@ CASES = [
     ("order_status_report", monitoring.order_status_report, monitoring.ORDER_STATUS_REPORT_SQL),
     ("payments_quarantine_report", monitoring.payments_quarantine_report,
      monitoring.PAYMENTS_QUARANTINE_REPORT_SQL),
+    ("late_payment_messages", monitoring.late_payment_messages, monitoring.LATE_PAYMENT_MESSAGES_SQL),
 ]
 
 
@@ -26,3 +27,17 @@ def test_monitoring_matches_sql(spark, name, build, sql, folder):
 def test_status_variants_fold_together(spark, sf001):
     statuses = {r.status for r in monitoring.order_status_report(spark, sf001).collect()}
     assert all(s is None or (s == s.strip().lower() and "  " not in s) for s in statuses)
+
+
+def test_lateness_does_not_depend_on_the_session_zone(spark, sf001):
+    def key(row):
+        return tuple((v is None, str(v)) for v in row)
+
+    base = sorted((tuple(r) for r in monitoring.late_payment_messages(spark, sf001).collect()), key=key)
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        shifted = sorted((tuple(r) for r in monitoring.late_payment_messages(spark, sf001).collect()), key=key)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert shifted == base
