@@ -17,17 +17,38 @@ PAYMENT_DATE_FORMATS = (
 )
 
 
+MICROS_PER_DAY = 86_400_000_000
+
+
+def _utc_wall_clock(instant: Column) -> Column:
+    """The UTC wall-clock time of an instant, as ``timestamp_ntz``.
+
+    Built from the epoch microseconds by arithmetic, so the session time
+    zone plays no part.
+    """
+    micros = F.unix_micros(instant)
+    days = F.floor(micros / F.lit(MICROS_PER_DAY)).cast("int")
+    day = F.date_add(F.lit("1970-01-01").cast("date"), days)
+    rest = micros - days.cast("bigint") * F.lit(MICROS_PER_DAY)
+    seconds = (F.pmod(rest, F.lit(60_000_000)) / F.lit(1_000_000)).cast("decimal(8,6)")
+    return F.make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day),
+                                (rest / F.lit(3_600_000_000)).cast("int"),
+                                F.pmod((rest / F.lit(60_000_000)).cast("bigint"), F.lit(60)).cast("int"), seconds)
+
+
 def parse_payment_date(text: Column, formats: tuple[str, ...] = PAYMENT_DATE_FORMATS) -> Column:
     """Parse a payment time given as text into ``timestamp_ntz``.
 
     Surrounding spaces are trimmed.  Each layout is tried strictly, so
     impossible days (month 25, 30 February) fit none; such values, like
     text that fits no layout, give null.  Use :func:`payment_date_unparseable`
-    to tell them from missing values.
+    to tell them from missing values.  The text is parsed with an explicit
+    UTC offset, so a wall-clock time that a session zone skips or repeats at
+    a daylight-saving change is read as written.
     """
-    t = F.trim(text)
-    parsed = F.coalesce(*[F.try_to_timestamp(t, F.lit(f)) for f in formats])
-    return parsed.cast("timestamp_ntz")
+    t = F.concat(F.trim(text), F.lit(" +0000"))
+    instant = F.coalesce(*[F.try_to_timestamp(t, F.lit(f + " Z")) for f in formats])
+    return _utc_wall_clock(instant)
 
 
 def payment_date_missing(text: Column) -> Column:

@@ -93,3 +93,17 @@ def test_latest_table_compacts_without_changing_rows(spark, sf0001, monkeypatch)
     got = payments.read_latest(store)
     assert got.count() == want.count() and got.exceptAll(want).count() == 0
     assert payments.run_latest_upsert(feed, store, load_id="b3") is None
+
+
+def test_parsing_does_not_depend_on_the_session_zone(spark):
+    # 02:30 on 14 March 2021 does not exist in New York (clocks jump from 2 to 3).
+    df = spark.createDataFrame([("2021-03-14 02:30:00",), ("3/14/2021 2:30",), ("2021-11-07T01:30:00",),
+                                ("1969-12-31 23:59:59",)], "s string")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = [r.t for r in df.select(parse_payment_date(F.col("s")).alias("t")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert got == [dt.datetime(2021, 3, 14, 2, 30), dt.datetime(2021, 3, 14, 2, 30),
+                   dt.datetime(2021, 11, 7, 1, 30), dt.datetime(1969, 12, 31, 23, 59, 59)]
