@@ -69,6 +69,17 @@ def as_of_date(as_of: str | dt.date | None) -> Column:
 
 
 def whole_years_between(start: Column, end: Column) -> Column:
-    """Signed number of completed years from ``start`` to ``end``, truncated
-    toward zero (someone born 29 February is 0 on 28 February a year later)."""
-    return F.timestamp_diff("YEAR", start, end).cast("int")
+    """Signed number of completed years from date ``start`` to date ``end``,
+    truncated toward zero (someone born 29 February is 0 on 28 February a
+    year later and 1 on 1 March).
+
+    Counted on the calendar fields alone: whole months between the two
+    dates, less one when the end day falls before the start day (more one
+    going backwards), then whole years of those months.  No time zone is
+    involved.
+    """
+    months = (F.year(end) - F.year(start)) * 12 + (F.month(end) - F.month(start))
+    days = F.dayofmonth(end) - F.dayofmonth(start)
+    months = (F.when((months > 0) & (days < 0), months - 1)
+              .when((months < 0) & (days > 0), months + 1).otherwise(months))
+    return ((months - months % 12) / 12).cast("int")

@@ -99,10 +99,16 @@ DEMOGRAPHICS_ROUTINE_DDL = """
 CREATE OR REPLACE TEMPORARY FUNCTION orders_by_demographics(as_of DATE DEFAULT current_date())
 RETURNS TABLE (customer_age INT, customer_location STRING, total_orders BIGINT)
 RETURN
-  SELECT CAST(timestampdiff(YEAR, s.birthdate, orders_by_demographics.as_of) AS INT) AS customer_age,
+  SELECT CAST((m - m % 12) / 12 AS INT) AS customer_age,
          s.location AS customer_location,
          CAST(coalesce(sum(c.n_orders), 0) AS BIGINT) AS total_orders
-  FROM shoppers s
+  FROM (
+    SELECT *, CASE WHEN m0 > 0 AND d < 0 THEN m0 - 1 WHEN m0 < 0 AND d > 0 THEN m0 + 1 ELSE m0 END AS m
+    FROM (SELECT customer_id, location,
+                 (year(orders_by_demographics.as_of) - year(birthdate)) * 12
+                   + month(orders_by_demographics.as_of) - month(birthdate) AS m0,
+                 day(orders_by_demographics.as_of) - day(birthdate) AS d
+          FROM shoppers)) s
   LEFT JOIN (SELECT customer_id, count(*) AS n_orders FROM order_headers
              WHERE customer_id IS NOT NULL AND order_id IS NOT NULL GROUP BY customer_id) c
     ON s.customer_id = c.customer_id

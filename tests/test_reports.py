@@ -6,6 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderlake.operators import sales
 from orderlake.plans import reports
@@ -187,3 +188,15 @@ def test_case_insensitive_match_covers_ascii_and_accented_names(spark, tmp_path)
         rows = reports.revenue_for_customer_ci(spark, str(tmp_path), name).collect()
         assert [(r.customer_name, r.total_revenue) for r in rows] == [(name, Decimal("11.00"))]
     assert reports.revenue_for_customer_ci(spark, str(tmp_path), "nobody").count() == 0
+
+
+@pytest.mark.parametrize("birth,as_of,years", [
+    ("2000-02-29", "2001-02-28", 0), ("2000-02-29", "2001-03-01", 1), ("2000-02-29", "2004-02-29", 4),
+    ("2001-03-01", "2000-02-29", -1), ("2030-06-15", "2025-01-01", -5), ("2030-01-01", "2025-01-01", -5),
+    ("1990-01-01", "2025-01-01", 35), ("1990-01-02", "2025-01-01", 34), ("2025-01-01", "2025-01-01", 0)])
+def test_whole_years(spark, birth, as_of, years):
+    from orderlake.functions.dates import whole_years_between
+    row = spark.sql(f"SELECT DATE'{birth}' AS b, DATE'{as_of}' AS a").select(
+        whole_years_between(F.col("b"), F.col("a")).alias("y"),
+        F.timestamp_diff("YEAR", F.col("b"), F.col("a")).alias("spark")).first()
+    assert row.y == years == row.spark
