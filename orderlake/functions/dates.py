@@ -17,23 +17,10 @@ PAYMENT_DATE_FORMATS = (
 )
 
 
-MICROS_PER_DAY = 86_400_000_000
-
-
 def _utc_wall_clock(instant: Column) -> Column:
-    """The UTC wall-clock time of an instant, as ``timestamp_ntz``.
-
-    Built from the epoch microseconds by arithmetic, so the session time
-    zone plays no part.
-    """
-    micros = F.unix_micros(instant)
-    days = F.floor(micros / F.lit(MICROS_PER_DAY)).cast("int")
-    day = F.date_add(F.lit("1970-01-01").cast("date"), days)
-    rest = micros - days.cast("bigint") * F.lit(MICROS_PER_DAY)
-    seconds = (F.pmod(rest, F.lit(60_000_000)) / F.lit(1_000_000)).cast("decimal(8,6)")
-    return F.make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day),
-                                (rest / F.lit(3_600_000_000)).cast("int"),
-                                F.pmod((rest / F.lit(60_000_000)).cast("bigint"), F.lit(60)).cast("int"), seconds)
+    """The UTC wall-clock time of an instant, as ``timestamp_ntz``: the Unix
+    epoch plus the instant's microseconds, in zone-free arithmetic."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"))
 
 
 def parse_payment_date(text: Column, formats: tuple[str, ...] = PAYMENT_DATE_FORMATS) -> Column:
