@@ -47,12 +47,17 @@ def read_text_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFra
 
 
 def _typed(raw: DataFrame, casts: dict[str, Column]) -> DataFrame:
-    """Cast each column and flag lines that are ragged or do not cast."""
+    """Cast each column and flag lines that are ragged or do not cast.
+
+    The casts run once; the flag then compares each cast column with its
+    raw text.
+    """
+    typed = raw.select(*[parsed.alias(name) for name, parsed in casts.items()],
+                       *[F.col(c).alias(f"_raw_{c}") for c in casts], F.col(CORRUPT))
     bad = F.col(CORRUPT).isNotNull()
-    for name, parsed in casts.items():
-        bad = bad | cast_failed(F.col(name), parsed)
-    return raw.select(*[parsed.alias(name) for name, parsed in casts.items()], bad.alias("_malformed"),
-                      *[F.col(c).alias(f"_raw_{c}") for c in casts], F.col(CORRUPT))
+    for name in casts:
+        bad = bad | cast_failed(F.col(f"_raw_{name}"), F.col(name))
+    return typed.withColumn("_malformed", bad)
 
 
 def _item_casts() -> dict[str, Column]:
@@ -102,16 +107,20 @@ def run_payments_from_csv(spark: SparkSession, path: str, store: TableStore, pol
         missing_to_null(F.col("status")).alias("status"),
         missing_to_null(F.col("payment_date")).alias("payment_date"),
         F.lit(None).cast("timestamp").alias("received_at"),
-        (F.col(CORRUPT).isNotNull() | cast_failed(F.col("payment_id"), to_whole_number(F.col("payment_id")))
-         | cast_failed(F.col("order_id"), to_whole_number(F.col("order_id")))).alias("_malformed"),
         F.col("payment_id").alias("_raw_payment_id"),
+        F.col("order_id").alias("_raw_order_id"),
+        F.col(CORRUPT),
     )
+    typed = typed.withColumn("_malformed", F.col(CORRUPT).isNotNull()
+                             | cast_failed(F.col("_raw_payment_id"), F.col("payment_id"))
+                             | cast_failed(F.col("_raw_order_id"), F.col("order_id")))
     store.write(MALFORMED_PAYMENTS,
                 typed.where("_malformed").select(F.col("_raw_payment_id").alias("payment_id"),
                                                  mask_card(F.col("card_number"), policy).alias("card_number")),
                 mode="overwrite")
-    return payments.run_payments_masking(typed.where(~F.col("_malformed")).drop("_malformed", "_raw_payment_id"),
-                                         store, policy, load_id=load_id)
+    return payments.run_payments_masking(
+        typed.where(~F.col("_malformed")).drop("_malformed", "_raw_payment_id", "_raw_order_id", CORRUPT),
+        store, policy, load_id=load_id)
 
 
 def run_summary_from_csv(spark: SparkSession, path: str, store: TableStore) -> int:
