@@ -13,6 +13,3 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
-
-def read_tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, tables_dir, n) for n in names]
