@@ -13,7 +13,12 @@ def baskets(lines: DataFrame) -> DataFrame:
             .select("order_id", "product_id").distinct())
 
 
-def cross_sell_pairs(lines: DataFrame, min_orders: int = 20) -> DataFrame:
+# Products per pairing task: a basket with more frequent products than this
+# is split into chunks, each paired against the whole basket by its own task.
+PAIR_CHUNK = 1000
+
+
+def cross_sell_pairs(lines: DataFrame, min_orders: int = 20, chunk: int = PAIR_CHUNK) -> DataFrame:
     """Pairs a < b bought together in at least ``min_orders`` orders.
 
     A pair can only reach ``min_orders`` if both products do, so baskets are
@@ -21,14 +26,25 @@ def cross_sell_pairs(lines: DataFrame, min_orders: int = 20) -> DataFrame:
     are paired within an order, and the pair counts are partially aggregated
     before the shuffle.  The frequent-product list is bounded by the catalog
     size and Spark broadcasts it when its measured size allows.
+
+    The pairing join is keyed on (order, chunk): the products of a basket
+    with m frequent products are dealt into ceil(m / chunk) chunks on the
+    left side, and the whole basket is repeated once per chunk on the right,
+    so each pair is produced exactly once and no task pairs more than
+    ``chunk`` products against a basket, however large one order is.
     """
     items = baskets(lines)
     per_product = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
     frequent = per_product.where(F.col("orders") >= min_orders)
     kept = items.join(frequent.select("product_id"), "product_id")
-    a = kept.select("order_id", F.col("product_id").alias("product_a"))
-    b = kept.select("order_id", F.col("product_id").alias("product_b"))
-    pairs = (a.join(b, "order_id").where(F.col("product_a") < F.col("product_b"))
+    sizes = kept.groupBy("order_id").agg(F.count(F.lit(1)).alias("_m")) \
+        .select("order_id", F.ceil(F.col("_m") / F.lit(chunk)).cast("int").alias("_chunks"))
+    sized = kept.join(sizes, "order_id")
+    a = sized.select("order_id", F.pmod(F.xxhash64("product_id"), F.col("_chunks")).cast("int").alias("_chunk"),
+                     F.col("product_id").alias("product_a"))
+    b = sized.select("order_id", F.explode(F.sequence(F.lit(0), F.col("_chunks") - 1)).alias("_chunk"),
+                     F.col("product_id").alias("product_b"))
+    pairs = (a.join(b, ["order_id", "_chunk"]).where(F.col("product_a") < F.col("product_b"))
              .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together"))
              .where(F.col("orders_together") >= min_orders))
     fa = frequent.select(F.col("product_id").alias("product_a"), F.col("orders").alias("orders_a"))

@@ -84,3 +84,29 @@ def test_rating_model_beats_the_median(spark, folder):
     held = read_table(spark, tables, "product_reviews").where(
         (F.col("review_id") % 5 == 0) & F.col("review_text").isNotNull() & (F.trim("review_text") != ""))
     assert predicted.count() == held.count()
+
+
+def test_cross_sell_giant_basket_matches_brute_force(spark):
+    # Made-up baskets: six orders hold the same 300 products (all frequent, so
+    # each big basket is split into chunks), one also holds 900 rare ones,
+    # and small orders share a few products.
+    rows = [(o, p, 1) for o in range(1, 7) for p in range(1, 301)]
+    rows += [(1, p, 1) for p in range(1000, 1900)]
+    rows += [(o, p, 1) for o in range(7, 20) for p in (1, 2, 3, 250)]
+    rows += [(o, 7000, 2) for o in range(40, 45)] + [(o, 8000, 1) for o in range(40, 45)]
+    lines = spark.createDataFrame(rows, "order_id bigint, product_id bigint, quantity int")
+    from itertools import combinations
+    from orderlake.operators.baskets import cross_sell_pairs
+    baskets_ = defaultdict(set)
+    for o, p, q in rows:
+        baskets_[o].add(p)
+    support = defaultdict(int)
+    together = defaultdict(int)
+    for items in baskets_.values():
+        for p in items:
+            support[p] += 1
+        for a, b in combinations(sorted(items), 2):
+            together[(a, b)] += 1
+    want = sorted((a, b, n, support[a], support[b]) for (a, b), n in together.items() if n >= 5)
+    got = sorted(tuple(r)[:5] for r in cross_sell_pairs(lines, min_orders=5, chunk=100).collect())
+    assert got == want
