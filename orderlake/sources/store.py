@@ -16,6 +16,8 @@ half a load, and a load that was stopped leaves nothing visible behind.
 
 Without a table format on the classpath this gives the two guarantees the
 loads need (atomic visibility and idempotent reruns) with plain Parquet.
+It assumes one writer per table at a time (a job, or one streaming query);
+old versions are kept, and removing them is left to the operator.
 """
 
 from __future__ import annotations
