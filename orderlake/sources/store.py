@@ -81,6 +81,23 @@ class TableStore:
         """Load ids of the current version."""
         return [load for _, load, _ in self._committed(name)]
 
+    def has_load(self, name: str, load_id: str) -> bool:
+        """True when a write under ``load_id`` has committed (in any version).
+
+        One listing of the table folder; only folders named for this load id
+        are checked for the commit marker, so the cost does not grow with the
+        number of committed loads beyond the listing itself.
+        """
+        load = safe_load_id(load_id)
+        path = self._Path(self.table_path(name))
+        if not self._fs.exists(path):
+            return False
+        for status in self._fs.listStatus(path):
+            m = _NAME.match(status.getPath().getName())
+            if m and m.group(3) == load and self._fs.exists(self._Path(status.getPath(), "_SUCCESS")):
+                return True
+        return False
+
     def history_ids(self, name: str) -> list[str]:
         """Load ids of every committed write, older versions included.
 
@@ -125,7 +142,7 @@ class TableStore:
         if mode not in _MODES:
             raise ValueError(f"unknown write mode {mode!r}")
         load = safe_load_id(load_id) if load_id else uuid.uuid4().hex
-        if load_id and load in self.history_ids(name):
+        if load_id and self.has_load(name, load_id):
             return None
         folder = f"{time.time_ns():020d}-{mode}-{load}"
         observed = Observation(f"rows_{uuid.uuid4().hex}")

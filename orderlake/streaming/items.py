@@ -23,7 +23,7 @@ from orderlake.operators.validation import LINE, any_null, positive
 from orderlake.schemas import ORDER_LINES
 from orderlake.session import new_work_dir
 from orderlake.sources.raw import read_table
-from orderlake.sources.store import TableStore, safe_load_id
+from orderlake.sources.store import TableStore
 from orderlake.streaming.runner import read_stream, run_until_caught_up
 
 COUNTS_TABLE = "order_line_counts"
@@ -61,7 +61,7 @@ def stream_item_validation(spark: SparkSession, source: str, known_orders: DataF
     """Validate order lines as files arrive (strict positivity)."""
     def batch(changed: DataFrame, batch_id: int) -> None:
         load = f"batch-{batch_id}"
-        if safe_load_id(load) in store.history_ids(COUNTS_TABLE):
+        if store.has_load(COUNTS_TABLE, load):
             # Already stored: run the batch anyway so the state store commits.
             changed.write.format("noop").mode("overwrite").save()
             return

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from orderlake.operators.summary import SUMMARY_COLUMNS, VALUE, latest_totals
 from orderlake.schemas import CUSTOMER_ORDER_SUMMARY, ORDER_HEADERS
 from orderlake.session import new_work_dir
-from orderlake.sources.store import TableStore, safe_load_id
+from orderlake.sources.store import TableStore
 from orderlake.streaming.runner import read_stream, run_until_caught_up
 
 
@@ -43,7 +43,7 @@ def stream_customer_summary(spark: SparkSession, source: str, store: TableStore,
     """
     def batch(changed: DataFrame, batch_id: int) -> None:
         load = f"batch-{batch_id}"
-        if safe_load_id(load) in store.history_ids(STATE_TABLE):
+        if store.has_load(STATE_TABLE, load):
             # Already stored: run the batch anyway so the state store commits.
             changed.write.format("noop").mode("overwrite").save()
             return
