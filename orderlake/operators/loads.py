@@ -24,17 +24,34 @@ def first_failure(rules: list[tuple[str, Column]]) -> Column:
     return out
 
 
+# Buckets over which rows with a null key are spread before a shuffle.
+NULL_KEY_SPREAD = 1024
+
+
+def null_key_salt(key: str, columns: list[str]) -> Column:
+    """0 for a non-null key; for a null key, a bucket taken from a hash of the
+    whole row.  Shuffling on (key, salt) spreads null-key rows over many
+    partitions instead of one, while equal rows still meet."""
+    return (F.when(F.col(key).isNull(), F.pmod(F.xxhash64(*columns), F.lit(NULL_KEY_SPREAD)))
+            .otherwise(F.lit(0)).cast("bigint"))
+
+
 def flag_known(df: DataFrame, column: str, parent_keys: DataFrame, flag: str) -> DataFrame:
     """Add boolean ``flag``: ``column`` is non-null and among ``parent_keys``.
 
-    Null keys never match, so those rows bypass the join.
+    The join is keyed on (column, salt): parent keys carry salt 0, rows with
+    a null key never match and are spread by their salt, so one pass over
+    ``df`` handles both without a hot null partition.
     """
+    # The parent's salt is 0, written as key * 0 so that the optimizer keeps
+    # it a join key (a literal would be folded into a filter, and a
+    # sort-merge join would then shuffle on the key alone).
     keys = (parent_keys.select(F.col(parent_keys.columns[0]).alias(column))
-            .where(F.col(column).isNotNull()).distinct().withColumn(flag, F.lit(True)))
-    with_key = df.where(F.col(column).isNotNull()).join(keys, column, "left") \
-        .withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
-    without_key = df.where(F.col(column).isNull()).withColumn(flag, F.lit(False))
-    return with_key.unionByName(without_key)
+            .where(F.col(column).isNotNull()).distinct()
+            .select(column, (F.col(column) * 0).cast("bigint").alias("_salt"), F.lit(True).alias(flag)))
+    salted = df.withColumn("_salt", null_key_salt(column, df.columns))
+    return (salted.join(keys, [column, "_salt"], "left")
+            .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))).drop("_salt"))
 
 
 def _not_null(col: str) -> tuple[str, Column]:
@@ -65,18 +82,20 @@ def tag_orders(orders: DataFrame, shoppers: DataFrame) -> DataFrame:
     no different row; the customer must exist; date and amount required;
     status at most 25 characters.
 
-    Rows with an id are hash-partitioned on it once: that one shuffle serves
-    both the removal of exact repeats (equal rows share the id) and the count
-    of different rows per id.  Rows without an id are rejected anyway and
-    are handled apart, so they never crowd into one partition.
+    One hash shuffle on (order_id, salt) serves both the removal of exact
+    repeats (equal rows share the id and the salt) and the count of
+    different rows per id.  The salt is 0 for rows with an id and spreads
+    rows without one (rejected anyway) over many partitions.
     """
-    with_id = orders.where(F.col("order_id").isNotNull()).repartition("order_id").dropDuplicates()
-    counted = with_id.withColumn("_shared", F.count(F.lit(1)).over(Window.partitionBy("order_id")) > 1)
-    without_id = orders.where(F.col("order_id").isNull()).dropDuplicates().withColumn("_shared", F.lit(False))
-    known = flag_known(counted.unionByName(without_id), "customer_id", shoppers.select("customer_id"), "_known")
+    cols = orders.columns
+    salted = orders.withColumn("_salt", null_key_salt("order_id", cols)).repartition("order_id", "_salt")
+    distinct = salted.dropDuplicates([*cols, "_salt"])
+    counted = distinct.withColumn(
+        "_shared", F.count(F.lit(1)).over(Window.partitionBy("order_id", "_salt")) > 1).drop("_salt")
+    known = flag_known(counted, "customer_id", shoppers.select("customer_id"), "_known")
     rules = [
         _not_null("order_id"),
-        ("primary_key:order_id", F.col("_shared")),
+        ("primary_key:order_id", F.col("order_id").isNotNull() & F.col("_shared")),
         _not_null("customer_id"),
         ("foreign_key:customer_id", ~F.col("_known")),
         _not_null("order_date"),

@@ -64,3 +64,17 @@ def test_duplicate_rejects_do_not_shuffle_raw_lines_by_line(spark, sf001):
 def test_quality_checks_push_filters(spark, sf001):
     plan = _plan(quality.foreign_key_orphans(spark, sf001))
     assert "PushedFilters: [IsNotNull(customer_id)]" in plan
+
+
+def test_null_keys_are_salted_into_the_join_keys(spark, sf001):
+    from orderlake.operators import loads
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = loads.tag_orders(read_table(spark, sf001, "order_headers"), read_table(spark, sf001, "shoppers"))
+        plan = _plan(df)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    joins = [line for line in plan.splitlines() if "SortMergeJoin" in line]
+    assert joins and all("_salt" in line for line in joins)
+    assert plan.count("FileScan parquet [order_id") == 1
