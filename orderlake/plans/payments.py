@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -31,10 +32,16 @@ def run_payments_masking(payments: DataFrame, store: TableStore, policy: str = "
 
     Messages with an unparseable payment time go to the quarantine table
     (with the masked card only).  Both writes carry ``load_id``, so a rerun
-    after a stop does not load twice.  Returns the rows written.
+    after a stop does not load twice.  The masked, parsed feed is persisted
+    so both writes come from one read of the input.  Returns the rows
+    written.
     """
-    store.write(QUARANTINE_TABLE, ops.quarantined_payments(payments, policy), mode=mode, load_id=load_id)
-    written = store.write(MASKED_TABLE, ops.masked_payments(payments, policy), mode=mode, load_id=load_id)
+    masked = ops.with_masking(payments, policy).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        store.write(QUARANTINE_TABLE, ops.quarantine(masked), mode=mode, load_id=load_id)
+        written = store.write(MASKED_TABLE, ops.loadable(masked), mode=mode, load_id=load_id)
+    finally:
+        masked.unpersist()
     if written is None:
         log.info("payments: load %s already committed; nothing written", load_id)
         return 0
