@@ -83,6 +83,29 @@ def nightly_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(done, "job string, rows_written bigint")
 
 
+def _count_sql() -> str:
+    from orderlake.plans.items import ORDER_ITEMS_VALIDATION_STRICT_SQL
+    from orderlake.plans.loads import (CATALOG_PRODUCTS_LOAD_SQL, ORDER_HEADERS_LOAD_SQL, PRODUCT_REVIEWS_LOAD_SQL,
+                                       SHOPPERS_LOAD_SQL)
+    from orderlake.plans.payments import PAYMENTS_MASKING_SQL
+    from orderlake.plans.summary import CUSTOMER_ORDER_SUMMARY_SQL
+    parts = {
+        "shoppers_load": SHOPPERS_LOAD_SQL,
+        "catalog_products_load": CATALOG_PRODUCTS_LOAD_SQL,
+        "order_headers_load": ORDER_HEADERS_LOAD_SQL,
+        "product_reviews_load": PRODUCT_REVIEWS_LOAD_SQL,
+        "order_items_validation_strict": ORDER_ITEMS_VALIDATION_STRICT_SQL,
+        "payments_masking": PAYMENTS_MASKING_SQL,
+        "customer_order_summary_load": CUSTOMER_ORDER_SUMMARY_SQL,
+    }
+    return "\nUNION ALL\n".join(f"SELECT '{job}' AS job, count(*) AS rows_written FROM ({sql})"
+                                 for job, sql in parts.items())
+
+
+# Rows each job of the refresh writes: the row count of each job's output.
+NIGHTLY_REFRESH_SQL = _count_sql()
+
+
 def main(argv: list[str]) -> int:
     if len(argv) != 2:
         print("usage: python -m orderlake.plans.refresh <raw tables folder> <output folder>", file=sys.stderr)

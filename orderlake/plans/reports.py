@@ -270,3 +270,11 @@ FROM order_headers o JOIN shoppers s ON o.customer_id = s.customer_id
 WHERE s.name = (SELECT name FROM shoppers WHERE customer_id = 100017)
 GROUP BY s.name
 """
+
+REVENUE_FOR_GUEST_ACCOUNT_CI_SQL = """
+WITH target AS (SELECT name FROM shoppers WHERE customer_id = 100017)
+SELECT (SELECT name FROM target) AS customer_name, CAST(sum(o.total_amount) AS DECIMAL(20,2)) AS total_revenue
+FROM order_headers o JOIN shoppers s ON o.customer_id = s.customer_id
+WHERE lower(strip_accents(s.name)) = lower(strip_accents((SELECT name FROM target)))
+HAVING count(*) > 0
+"""

@@ -25,6 +25,8 @@ CASES = [
     ("customer_order_summary_load", summary.customer_order_summary_load, summary.CUSTOMER_ORDER_SUMMARY_SQL),
     ("summary_reconciliation", summary.summary_reconciliation, summary.SUMMARY_RECONCILIATION_SQL),
     ("customer_summary_jdbc_load", summary.customer_summary_jdbc_load, summary.CUSTOMER_ORDER_SUMMARY_SQL),
+    ("nightly_refresh", refresh.nightly_refresh, refresh.NIGHTLY_REFRESH_SQL),
+    ("csv_typed_read", schema.csv_typed_read, schema.CSV_TYPED_READ_SQL),
 ]
 
 

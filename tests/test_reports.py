@@ -25,6 +25,9 @@ CASES = [
     ("customer_segmentation", lambda s, d: reports.customer_segmentation(s, d), reports.CUSTOMER_SEGMENTATION_SQL),
     ("revenue_for_customer", lambda s, d: reports.revenue_for_customer(s, d, reports.shopper_name(s, d, 100017)),
      reports.REVENUE_FOR_GUEST_ACCOUNT_SQL),
+    ("revenue_for_customer_ci",
+     lambda s, d: reports.revenue_for_customer_ci(s, d, reports.shopper_name(s, d, 100017)),
+     reports.REVENUE_FOR_GUEST_ACCOUNT_CI_SQL),
 ]
 
 
