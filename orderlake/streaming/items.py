@@ -14,6 +14,7 @@ the arrival order and batch split.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,10 +35,17 @@ COUNTS = T.StructType(ORDER_LINES.fields + [
     T.StructField("batch_seq", T.LongType())])
 
 
-def classify_counts(counts: DataFrame, known_orders: DataFrame) -> DataFrame:
-    """Stage of each counted line: null_value, invalid, unknown_order or loaded."""
-    known = (known_orders.select("order_id").where(F.col("order_id").isNotNull()).distinct()
-             .withColumn("_known", F.lit(True)))
+def known_order_ids(orders: DataFrame) -> DataFrame:
+    """Distinct non-null order ids, flagged, for the known-order lookup."""
+    return (orders.select("order_id").where(F.col("order_id").isNotNull()).distinct()
+            .withColumn("_known", F.lit(True)))
+
+
+def classify_counts(counts: DataFrame, known: DataFrame) -> DataFrame:
+    """Stage of each counted line: null_value, invalid, unknown_order or loaded.
+
+    ``known`` is the output of :func:`known_order_ids`.
+    """
     complete = counts.where(~any_null()).join(known, "order_id", "left").withColumn(
         "stage", F.when(~positive(), "invalid").when(F.col("_known").isNull(), "unknown_order").otherwise("loaded"))
     with_nulls = counts.where(any_null()).withColumn("stage", F.lit("null_value"))
@@ -58,21 +66,30 @@ def latest_counts(counts: DataFrame) -> DataFrame:
 def stream_item_validation(spark: SparkSession, source: str, known_orders: DataFrame, store: TableStore,
                            checkpoint: str, max_files_per_trigger: int | None = None,
                            file_glob: str | None = None) -> None:
-    """Validate order lines as files arrive (strict positivity)."""
+    """Validate order lines as files arrive (strict positivity).
+
+    The known order ids are computed once and kept (memory, then disk) for
+    the run instead of being re-read by every micro-batch.
+    """
+    known = known_order_ids(known_orders).persist(StorageLevel.MEMORY_AND_DISK)
+
     def batch(changed: DataFrame, batch_id: int) -> None:
         load = f"batch-{batch_id}"
         if store.has_load(COUNTS_TABLE, load):
             # Already stored: run the batch anyway so the state store commits.
             changed.write.format("noop").mode("overwrite").save()
             return
-        rows = classify_counts(changed, known_orders).withColumn("batch_seq", F.lit(batch_id).cast("bigint"))
+        rows = classify_counts(changed, known).withColumn("batch_seq", F.lit(batch_id).cast("bigint"))
         store.write(COUNTS_TABLE, rows, mode="append", load_id=load)
         if store.version_size(COUNTS_TABLE) > COMPACT_AFTER:
             store.compact(COUNTS_TABLE, reduce=latest_counts)
 
     counts = (read_stream(spark, source, ORDER_LINES, max_files_per_trigger, file_glob)
               .groupBy(*LINE).agg(F.count(F.lit(1)).alias("copies")))
-    run_until_caught_up(counts, batch, checkpoint, "order_items_stream_validation", output_mode="update")
+    try:
+        run_until_caught_up(counts, batch, checkpoint, "order_items_stream_validation", output_mode="update")
+    finally:
+        known.unpersist()
 
 
 def _current(store: TableStore) -> DataFrame:
