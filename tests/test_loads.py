@@ -153,3 +153,11 @@ def test_store_commits_skips_replays_and_compacts(spark, tmp_path):
     assert store.read("t").count() == 4
     with pytest.raises(FileExistsError):
         store.write("t", df)
+
+
+def test_refresh_command_line(spark, sf0001, capsys):
+    assert refresh.main([]) == 2
+    out = new_work_dir(spark, "test-cli")
+    assert refresh.main([sf0001, out]) == 0
+    printed = capsys.readouterr().out.strip().splitlines()
+    assert [line.split("\t")[0] for line in printed] == list(refresh.JOBS)
