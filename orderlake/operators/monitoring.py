@@ -76,3 +76,33 @@ def late_payment_messages(payments: DataFrame) -> DataFrame:
             .select("card_type", "payment_month", "messages", "late_messages",
                     (F.col("late_messages") / F.col("messages")).alias("late_share"),
                     (F.col("_max_lag") / 86400.0).alias("max_delay_days")))
+
+
+# A buyer is a repeat customer if another order follows the first within this many days.
+REPEAT_WINDOW_DAYS = 90
+
+
+def repeat_customer_rate(orders: DataFrame, shoppers: DataFrame, days: int = REPEAT_WINDOW_DAYS) -> DataFrame:
+    """Share of each signup month's buyers who order again within ``days``
+    days after their first order.
+
+    Orders count with a non-null id, customer and date; an order on a later
+    day inside the window makes a repeat (orders on the first day do not).
+    The first order day per customer is a partially aggregated minimum, and
+    the orders are joined back to it (a customer with a large share of the
+    orders is split by adaptive skew handling, never gathered in one task).
+    """
+    dated = (orders.where(F.col("order_id").isNotNull() & F.col("customer_id").isNotNull()
+                          & F.col("order_date").isNotNull())
+             .select("customer_id", "order_date"))
+    first = dated.groupBy("customer_id").agg(F.min("order_date").alias("first_order"))
+    repeats = (dated.join(first, "customer_id")
+               .where((F.col("order_date") > F.col("first_order"))
+                      & (F.col("order_date") <= F.date_add(F.col("first_order"), days)))
+               .select("customer_id").distinct().withColumn("repeat", F.lit(True)))
+    buyers = (first.join(shoppers.select("customer_id", "signup_date"), "customer_id")
+              .join(repeats, "customer_id", "left"))
+    return (buyers.groupBy(F.trunc("signup_date", "month").alias("signup_month"))
+            .agg(F.count(F.lit(1)).alias("buyers"),
+                 F.count("repeat").alias("repeat_buyers"))
+            .withColumn("repeat_rate", F.col("repeat_buyers") / F.col("buyers")))

@@ -23,6 +23,12 @@ def late_payment_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitoring.late_payment_messages(read_table(spark, tables_dir, "card_payments"))
 
 
+def repeat_customer_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each signup month's buyers who reorder within 90 days."""
+    return monitoring.repeat_customer_rate(read_table(spark, tables_dir, "order_headers"),
+                                           read_table(spark, tables_dir, "shoppers"))
+
+
 ORDER_STATUS_REPORT_SQL = r"""
 SELECT lower(regexp_replace(trim(status), '\s+', ' ', 'g')) AS status,
        CAST(date_trunc('month', order_date) AS DATE) AS order_month,
@@ -55,3 +61,18 @@ SELECT card_type, payment_month, count(*) AS messages, count(*) FILTER (WHERE la
        count(*) FILTER (WHERE lag > 86400) / count(*) AS late_share, max(lag) / 86400.0 AS max_delay_days
 FROM lags GROUP BY 1, 2
 """
+
+REPEAT_CUSTOMER_RATE_SQL = """
+WITH dated AS (SELECT customer_id, order_date FROM order_headers
+               WHERE order_id IS NOT NULL AND customer_id IS NOT NULL AND order_date IS NOT NULL),
+first AS (SELECT customer_id, min(order_date) AS first_order FROM dated GROUP BY customer_id),
+buyers AS (
+  SELECT f.customer_id, s.signup_date,
+         EXISTS (SELECT 1 FROM dated d WHERE d.customer_id = f.customer_id AND d.order_date > f.first_order
+                 AND d.order_date <= f.first_order + INTERVAL 90 DAY) AS is_repeat
+  FROM first f JOIN shoppers s ON s.customer_id = f.customer_id)
+SELECT CAST(date_trunc('month', signup_date) AS DATE) AS signup_month, count(*) AS buyers,
+       count(*) FILTER (WHERE is_repeat) AS repeat_buyers,
+       count(*) FILTER (WHERE is_repeat) / count(*) AS repeat_rate
+FROM buyers GROUP BY 1
+"""

@@ -14,6 +14,7 @@ CASES = [
     ("payments_quarantine_report", monitoring.payments_quarantine_report,
      monitoring.PAYMENTS_QUARANTINE_REPORT_SQL),
     ("late_payment_messages", monitoring.late_payment_messages, monitoring.LATE_PAYMENT_MESSAGES_SQL),
+    ("repeat_customer_rate", monitoring.repeat_customer_rate, monitoring.REPEAT_CUSTOMER_RATE_SQL),
 ]
 
 
@@ -41,3 +42,21 @@ def test_lateness_does_not_depend_on_the_session_zone(spark, sf001):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert shifted == base
+
+
+def test_repeat_window_edges(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    from orderlake.operators.monitoring import repeat_customer_rate
+    d = dt.date(2021, 1, 1)
+    orders = spark.createDataFrame(
+        [(1, 1, d, Decimal("1.00"), "x"), (2, 1, d + dt.timedelta(days=90), Decimal("1.00"), "x"),
+         (3, 2, d, Decimal("1.00"), "x"), (4, 2, d + dt.timedelta(days=91), Decimal("1.00"), "x"),
+         (5, 3, d, Decimal("1.00"), "x"), (6, 3, d, Decimal("1.00"), "x"),
+         (None, 4, d, Decimal("1.00"), "x"), (7, 4, d, Decimal("1.00"), "x"), (8, 4, None, None, "x")],
+        "order_id bigint, customer_id bigint, order_date date, total_amount decimal(10,2), status string")
+    shoppers = spark.createDataFrame([(i, dt.date(2020, 5, 17)) for i in (1, 2, 3, 4)],
+                                     "customer_id bigint, signup_date date")
+    row = repeat_customer_rate(orders, shoppers).first()
+    assert (row.signup_month, row.buyers, row.repeat_buyers, row.repeat_rate) == (dt.date(2020, 5, 1), 4, 1, 0.25)
