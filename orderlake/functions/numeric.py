@@ -31,6 +31,17 @@ def rounded_mean(total: Column, count: Column, places: int) -> Column:
     return (signed / F.lit(factor)).cast(f"decimal(38,{places})")
 
 
+def mean_order_key(total: Column, count: Column) -> Column:
+    """The mean in units of 10^-17, cut off: equal means compare equal, which doubles do not ensure.
+
+    ``total`` has at most two decimals.  Null when ``count`` is 0.
+    """
+    units = (total.cast("decimal(22,2)") * F.lit(100)).cast("decimal(22,0)")
+    scaled = (F.abs(units) * F.lit(10 ** 15).cast("decimal(16,0)")).cast("decimal(38,0)")
+    q = F.when(count > 0, _floor_div(scaled, count.cast("decimal(38,0)")))
+    return F.when(units < 0, -q).otherwise(q)
+
+
 def mean_as_double(total: Column, count: Column) -> Column:
-    """Unrounded mean used for ordering; null when ``count`` is 0."""
+    """Unrounded mean; null when ``count`` is 0."""
     return F.when(count > 0, total.cast("double") / count.cast("double"))

@@ -22,9 +22,9 @@ QUANTILES = (0.5, 0.9, 0.99)
 def approx_buyers_per_location(shoppers: DataFrame, orders: DataFrame) -> DataFrame:
     """Estimated distinct ordering customers per shopper location.
 
-    Customer ids of the order file are de-duplicated map-side first, so the
-    join with shoppers moves at most one row per customer and input split
-    (the shared guest account does not skew it).
+    Customer ids of the order file are de-duplicated first, so that the shared
+    guest account does not skew the join; the sketch then spares the second
+    shuffle that an exact count of (location, customer) would need.
     """
     buyers = orders.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
     located = buyers.join(shoppers.select("customer_id", "location"), "customer_id")

@@ -88,13 +88,12 @@ def repeat_customer_rate(orders: DataFrame, shoppers: DataFrame, days: int = REP
 
     Orders count with a non-null id, customer and date; an order on a later
     day inside the window makes a repeat (orders on the first day do not).
-    The first order day per customer is a partially aggregated minimum, and
-    the orders are joined back to it (a customer with a large share of the
-    orders is split by adaptive skew handling, never gathered in one task).
+    Orders are reduced to distinct days per customer first, so a customer with
+    a large share of the orders has no more rows than the calendar has days.
     """
     dated = (orders.where(F.col("order_id").isNotNull() & F.col("customer_id").isNotNull()
                           & F.col("order_date").isNotNull())
-             .select("customer_id", "order_date"))
+             .select("customer_id", "order_date").distinct())
     first = dated.groupBy("customer_id").agg(F.min("order_date").alias("first_order"))
     repeats = (dated.join(first, "customer_id")
                .where((F.col("order_date") > F.col("first_order"))

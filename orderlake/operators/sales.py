@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import as_of_date, whole_years_between
-from orderlake.functions.numeric import mean_as_double, rounded_mean
+from orderlake.functions.numeric import mean_as_double, mean_order_key, rounded_mean
 
 MONEY_SUM = "decimal(20,2)"
 
@@ -72,7 +72,7 @@ def avg_order_value_by_category(orders: DataFrame, lines: DataFrame, products: D
         F.sum(F.col("amount_rows") * F.col("n_lines")).alias("n"),
     )
     return (
-        totals.orderBy(mean_as_double(F.col("total"), F.col("n")).desc_nulls_last(),
+        totals.orderBy(mean_order_key(F.col("total"), F.col("n")).desc_nulls_last(),
                        F.col("category").asc_nulls_last())
         .select(
             F.col("category").alias("product_category"),
@@ -106,7 +106,7 @@ def avg_rating_per_product(products: DataFrame, reviews: DataFrame) -> DataFrame
     named = per_product.join(products.select("product_id", "product_name"), "product_id")
     totals = named.groupBy("product_name").agg(F.sum("rating_sum").alias("total"), F.sum("n").alias("n"))
     return (
-        totals.orderBy(mean_as_double(F.col("total"), F.col("n")).desc_nulls_last(),
+        totals.orderBy(mean_order_key(F.col("total"), F.col("n")).desc_nulls_last(),
                        F.col("product_name").asc_nulls_last())
         .select(
             F.col("product_name").alias("product"),

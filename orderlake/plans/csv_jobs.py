@@ -94,10 +94,10 @@ def run_payments_from_csv(spark: SparkSession, path: str, store: TableStore, pol
     As with every CSV input, empty fields and missing-value tokens in the
     text columns are read as nulls.
 
-    Lines whose ids do not parse are set aside with the masked card only;
-    the raw line, which holds the card number, is never written.
+    Lines that are ragged or whose ids do not parse are set aside as a hash of
+    the line and the reason.  On such a line the card number can stand in any
+    column, so no text of it is stored.
     """
-    from orderlake.functions.cards import mask_card
     raw = read_text_csv(spark, path, PAYMENT_COLUMNS)
     typed = raw.select(
         to_whole_number(F.col("payment_id")).alias("payment_id"),
@@ -109,17 +109,20 @@ def run_payments_from_csv(spark: SparkSession, path: str, store: TableStore, pol
         F.lit(None).cast("timestamp").alias("received_at"),
         F.col("payment_id").alias("_raw_payment_id"),
         F.col("order_id").alias("_raw_order_id"),
+        F.sha2(F.coalesce(F.col(CORRUPT), F.concat_ws(",", *[F.coalesce(F.col(c), F.lit("")) for c in PAYMENT_COLUMNS])),
+               256).alias("line_sha256"),
         F.col(CORRUPT),
     )
     typed = typed.withColumn("_malformed", F.col(CORRUPT).isNotNull()
                              | cast_failed(F.col("_raw_payment_id"), F.col("payment_id"))
                              | cast_failed(F.col("_raw_order_id"), F.col("order_id")))
     store.write(MALFORMED_PAYMENTS,
-                typed.where("_malformed").select(F.col("_raw_payment_id").alias("payment_id"),
-                                                 mask_card(F.col("card_number"), policy).alias("card_number")),
+                typed.where("_malformed").select(
+                    "line_sha256", F.when(F.col(CORRUPT).isNotNull(), "wrong number of fields")
+                    .otherwise("id is not a number").alias("reject_reason")),
                 mode="overwrite")
     return payments.run_payments_masking(
-        typed.where(~F.col("_malformed")).drop("_malformed", "_raw_payment_id", "_raw_order_id", CORRUPT),
+        typed.where(~F.col("_malformed")).drop("_malformed", "_raw_payment_id", "_raw_order_id", "line_sha256", CORRUPT),
         store, policy, load_id=load_id)
 
 

@@ -12,6 +12,7 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from orderlake.operators.validation import LINE, validate_items
 from orderlake.schemas import ORDER_LINES
@@ -24,6 +25,7 @@ log = logging.getLogger(__name__)
 VALIDATED_TABLE = "validated_order_items"
 REJECTS_TABLE = "order_items_rejects"
 AUDIT_TABLE = "order_items_load_audit"
+REJECTS = T.StructType([*ORDER_LINES.fields, T.StructField("reject_reason", T.StringType())])
 
 
 @dataclass
@@ -41,7 +43,8 @@ def run_item_validation(lines: DataFrame, orders: DataFrame, store: TableStore,
     * the loaded lines are appended (``mode="append"``) to the validated
       table under ``load_id``, so a rerun after a stop skips a load that
       already committed; ``mode="overwrite"`` replaces the table instead;
-    * the stage counts go to the audit table with the run's start time.
+    * the stage counts go to the audit table with the run's start time; a
+      skipped load counts 0 loaded rows.
 
     The distinct classified lines feed all three outputs, so they are
     persisted once; the raw lines are read again only for the rows with
@@ -51,8 +54,8 @@ def run_item_validation(lines: DataFrame, orders: DataFrame, store: TableStore,
     run = validate_items(lines, orders, strict=strict, persist=True)
     try:
         store.write(REJECTS_TABLE, run.rejects(), mode="overwrite", partition_by=["reject_reason"])
-        store.write(VALIDATED_TABLE, run.loaded(), mode=mode, load_id=load_id)
-        rows = run.stage_count_rows()
+        written = store.write(VALIDATED_TABLE, run.loaded(), mode=mode, load_id=load_id) or 0
+        rows = [(stage, written if stage == "loaded" else n) for stage, n in run.stage_count_rows()]
     finally:
         run.unpersist()
     counts = dict(rows)
@@ -84,7 +87,7 @@ def order_items_validation_strict(spark: SparkSession, tables_dir: str) -> DataF
 
 def order_items_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every line strict validation does not load, with its first reason."""
-    return (_run(spark, tables_dir, strict=True).read(REJECTS_TABLE)
+    return (_run(spark, tables_dir, strict=True).read(REJECTS_TABLE, REJECTS)
             .select(*LINE, "reject_reason"))
 
 

@@ -29,9 +29,14 @@ REVIEWS = "customer_reviews"
 
 
 def _write(store: TableStore, table: str, tagged: DataFrame, columns: list[str], mode: str,
-           load_id: str | None) -> int:
-    """Write rejects then loaded rows from one persisted tagging pass."""
-    tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
+           load_id: str | None, keep: bool = False) -> int:
+    """Write rejects, then loaded rows.
+
+    ``keep`` holds the tagged rows between the two writes, for jobs whose
+    joins cost more than that; the others read their input twice.
+    """
+    if keep:
+        tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         store.write(f"{table}_rejects", ops.rejected(tagged, columns), mode=mode, load_id=load_id)
         written = store.write(table, ops.loaded(tagged, columns), mode=mode, load_id=load_id)
@@ -56,14 +61,15 @@ def run_products_load(products: DataFrame, store: TableStore, mode: str = "overw
 def run_orders_load(orders: DataFrame, shoppers: DataFrame, store: TableStore, mode: str = "overwrite",
                     load_id: str | None = None) -> int:
     """Orders with a unique id, a known customer and the required values."""
-    return _write(store, ORDERS, ops.tag_orders(orders, shoppers), ORDER_HEADERS.fieldNames(), mode, load_id)
+    return _write(store, ORDERS, ops.tag_orders(orders, shoppers), ORDER_HEADERS.fieldNames(), mode, load_id,
+                  keep=True)
 
 
 def run_reviews_load(reviews: DataFrame, orders: DataFrame, products: DataFrame, store: TableStore,
                      mode: str = "overwrite", load_id: str | None = None) -> int:
     """Reviews with a rating whose order and product exist."""
     return _write(store, REVIEWS, ops.tag_reviews(reviews, orders, products), PRODUCT_REVIEWS.fieldNames(),
-                  mode, load_id)
+                  mode, load_id, keep=True)
 
 
 def _store(spark: SparkSession, purpose: str) -> TableStore:

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import logging
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -23,7 +22,7 @@ log = logging.getLogger(__name__)
 
 MASKED_TABLE = "masked_payments"
 QUARANTINE_TABLE = "payments_quarantine"
-LATEST_TABLE = "payments_latest"
+LATEST_TABLE = "payments_latest_messages"
 
 
 def run_payments_masking(payments: DataFrame, store: TableStore, policy: str = "exact16",
@@ -32,16 +31,13 @@ def run_payments_masking(payments: DataFrame, store: TableStore, policy: str = "
 
     Messages with an unparseable payment time go to the quarantine table
     (with the masked card only).  Both writes carry ``load_id``, so a rerun
-    after a stop does not load twice.  The masked, parsed feed is persisted
-    so both writes come from one read of the input.  Returns the rows
-    written.
+    after a stop does not load twice.  The feed is read once for each: the job
+    has no shuffle, so a second read costs less than keeping the whole feed.
+    Returns the rows written.
     """
-    masked = ops.with_masking(payments, policy).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        store.write(QUARANTINE_TABLE, ops.quarantine(masked), mode=mode, load_id=load_id)
-        written = store.write(MASKED_TABLE, ops.loadable(masked), mode=mode, load_id=load_id)
-    finally:
-        masked.unpersist()
+    masked = ops.with_masking(payments, policy)
+    store.write(QUARANTINE_TABLE, ops.quarantine(masked), mode=mode, load_id=load_id)
+    written = store.write(MASKED_TABLE, ops.loadable(masked), mode=mode, load_id=load_id)
     if written is None:
         log.info("payments: load %s already committed; nothing written", load_id)
         return 0
@@ -49,10 +45,6 @@ def run_payments_masking(payments: DataFrame, store: TableStore, policy: str = "
     return written
 
 
-# Compact a merged-on-read table once its current version has more folders.
-COMPACT_AFTER = 16
-
-
 def run_latest_upsert(payments: DataFrame, store: TableStore, policy: str = "exact16",
                       load_id: str | None = None) -> int | None:
     """Merge the latest masked message of each payment into the latest table.
@@ -61,14 +53,22 @@ def run_latest_upsert(payments: DataFrame, store: TableStore, policy: str = "exa
     message per payment (O(batch) to write), under its load id so a replayed
     batch is skipped, and :func:`read_latest` keeps the message with the
     greatest received_at per payment.  A stored row is therefore replaced
-    only by a later message, whatever the order of the batches.  When the
-    table has more than ``COMPACT_AFTER`` folders it is rewritten, atomically,
-    as one row per payment.
+    only by a later message, whatever the order of the batches.
+    :func:`compact_latest`, run on a schedule of its own, keeps reads cheap.
     """
-    written = store.write(LATEST_TABLE, ops.latest_masked(payments, policy), mode="append", load_id=load_id)
-    if store.version_size(LATEST_TABLE) > COMPACT_AFTER:
-        store.compact(LATEST_TABLE, reduce=ops.latest_per_payment)
-    return written
+    return store.write(LATEST_TABLE, ops.latest_masked(payments, policy), mode="append", load_id=load_id)
+
+
+def compact_latest(store: TableStore) -> int | None:
+    """Rewrite the stored messages, atomically, as one row per payment."""
+    return store.compact(LATEST_TABLE, reduce=ops.latest_per_payment)
+
+
+def register_latest(store: TableStore, view: str = "payments_latest") -> DataFrame:
+    """Expose the latest state to SQL: one row per payment, as of the last committed batch."""
+    latest = read_latest(store)
+    latest.createOrReplaceTempView(view)
+    return latest
 
 
 def read_latest(store: TableStore) -> DataFrame:

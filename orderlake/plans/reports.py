@@ -89,12 +89,27 @@ REVENUE_ROUTINE_DDL = """
 CREATE OR REPLACE TEMPORARY FUNCTION revenue_for_customer(cust_name STRING)
 RETURNS TABLE (customer_name STRING, total_revenue DECIMAL(20,2))
 RETURN
-  SELECT s.name AS customer_name, CAST(sum(o.total_amount) AS DECIMAL(20,2)) AS total_revenue
-  FROM order_headers o JOIN shoppers s ON o.customer_id = s.customer_id
+  SELECT s.name AS customer_name, CAST(sum(o.spend) AS DECIMAL(20,2)) AS total_revenue
+  FROM (SELECT customer_id, sum(total_amount) AS spend FROM order_headers
+        WHERE customer_id IS NOT NULL GROUP BY customer_id) o
+  JOIN shoppers s ON o.customer_id = s.customer_id
   WHERE s.name = revenue_for_customer.cust_name
   GROUP BY s.name
 """
 
+# ``shoppers_folded`` holds each shopper's folded name.
+REVENUE_CI_ROUTINE_DDL = """
+CREATE OR REPLACE TEMPORARY FUNCTION revenue_for_customer_ci(cust_name STRING)
+RETURNS TABLE (customer_name STRING, total_revenue DECIMAL(20,2))
+RETURN
+  SELECT max(revenue_for_customer_ci.cust_name) AS customer_name, CAST(sum(o.spend) AS DECIMAL(20,2)) AS total_revenue
+  FROM (SELECT customer_id, sum(total_amount) AS spend FROM order_headers
+        WHERE customer_id IS NOT NULL GROUP BY customer_id) o
+  JOIN shoppers_folded s ON o.customer_id = s.customer_id
+  WHERE s.folded_name = fold_name(revenue_for_customer_ci.cust_name)
+  HAVING count(*) > 0
+"""
+
 DEMOGRAPHICS_ROUTINE_DDL = """
 CREATE OR REPLACE TEMPORARY FUNCTION orders_by_demographics(as_of DATE DEFAULT current_date())
 RETURNS TABLE (customer_age INT, customer_location STRING, total_orders BIGINT)
@@ -124,7 +139,11 @@ def register_routines(spark: SparkSession, tables_dir: str) -> None:
     """
     register_tables(spark, tables_dir, "order_headers", "shoppers")
     spark.udf.register("fold_name", fold_name_udf)
+    folded = F.when(F.col("name").rlike("[^\\x00-\\x7F]"), fold_name_udf("name")).otherwise(F.lower("name"))
+    read_table(spark, tables_dir, "shoppers").select("customer_id", folded.alias("folded_name")) \
+        .createOrReplaceTempView("shoppers_folded")
     spark.sql(REVENUE_ROUTINE_DDL)
+    spark.sql(REVENUE_CI_ROUTINE_DDL)
     spark.sql(DEMOGRAPHICS_ROUTINE_DDL)
 
 

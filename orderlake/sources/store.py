@@ -36,7 +36,8 @@ _NAME = re.compile(r"^(\d{20})-(overwrite|append)-(.+)$")
 
 
 def safe_load_id(load_id: str) -> str:
-    return re.sub(r"[^A-Za-z0-9_.]", "_", load_id)
+    """``load_id`` as part of a folder name; different ids never meet."""
+    return re.sub(r"[^A-Za-z0-9.-]", lambda m: "__" if m[0] == "_" else f"_{ord(m[0]):x}_", load_id)
 
 
 class TableStore:
@@ -144,7 +145,7 @@ class TableStore:
         load = safe_load_id(load_id) if load_id else uuid.uuid4().hex
         if load_id and self.has_load(name, load_id):
             return None
-        folder = f"{time.time_ns():020d}-{mode}-{load}"
+        folder = f"{self._next_sequence(name):020d}-{mode}-{load}"
         observed = Observation(f"rows_{uuid.uuid4().hex}")
         writer = df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
         if partition_by:
@@ -152,6 +153,12 @@ class TableStore:
         writer.parquet(f"{self.table_path(name)}/{folder}")
         return int(observed.get["rows"])
 
+    def _next_sequence(self, name: str) -> int:
+        """Above every sequence in the table, even if this machine's clock is behind."""
+        path = self._Path(self.table_path(name))
+        names = [s.getPath().getName() for s in self._fs.listStatus(path)] if self._fs.exists(path) else []
+        return max([time.time_ns(), *(int(m.group(1)) + 1 for m in map(_NAME.match, names) if m)])
+
     def version_size(self, name: str) -> int:
         """Number of committed folders in the current version."""
         return len(self._committed(name))

@@ -25,11 +25,9 @@ from orderlake.schemas import ORDER_LINES
 from orderlake.session import new_work_dir
 from orderlake.sources.raw import read_table
 from orderlake.sources.store import TableStore
-from orderlake.streaming.runner import read_stream, run_until_caught_up
+from orderlake.streaming.runner import read_stream, run_until_caught_up, table_source
 
 COUNTS_TABLE = "order_line_counts"
-# Compact the merged-on-read counts table once its current version has more folders.
-COMPACT_AFTER = 16
 COUNTS = T.StructType(ORDER_LINES.fields + [
     T.StructField("copies", T.LongType()), T.StructField("stage", T.StringType()),
     T.StructField("batch_seq", T.LongType())])
@@ -64,8 +62,7 @@ def latest_counts(counts: DataFrame) -> DataFrame:
 
 
 def stream_item_validation(spark: SparkSession, source: str, known_orders: DataFrame, store: TableStore,
-                           checkpoint: str, max_files_per_trigger: int | None = None,
-                           file_glob: str | None = None) -> None:
+                           checkpoint: str, max_files_per_trigger: int | None = None) -> None:
     """Validate order lines as files arrive (strict positivity).
 
     The known order ids are computed once and kept (memory, then disk) for
@@ -73,18 +70,18 @@ def stream_item_validation(spark: SparkSession, source: str, known_orders: DataF
     """
     known = known_order_ids(known_orders).persist(StorageLevel.MEMORY_AND_DISK)
 
-    def batch(changed: DataFrame, batch_id: int) -> None:
-        load = f"batch-{batch_id}"
+    def batch(changed: DataFrame, batch_id: int, load: str) -> None:
         if store.has_load(COUNTS_TABLE, load):
             # Already stored: run the batch anyway so the state store commits.
             changed.write.format("noop").mode("overwrite").save()
             return
+        if batch_id == 0 and store.exists(COUNTS_TABLE):
+            raise ValueError(f"{store.root}/{COUNTS_TABLE} holds another stream's running figures; "
+                             "restart that stream with its own checkpoint, or use a new store")
         rows = classify_counts(changed, known).withColumn("batch_seq", F.lit(batch_id).cast("bigint"))
         store.write(COUNTS_TABLE, rows, mode="append", load_id=load)
-        if store.version_size(COUNTS_TABLE) > COMPACT_AFTER:
-            store.compact(COUNTS_TABLE, reduce=latest_counts)
 
-    counts = (read_stream(spark, source, ORDER_LINES, max_files_per_trigger, file_glob)
+    counts = (read_stream(spark, source, ORDER_LINES, max_files_per_trigger)
               .groupBy(*LINE).agg(F.count(F.lit(1)).alias("copies")))
     try:
         run_until_caught_up(counts, batch, checkpoint, "order_items_stream_validation", output_mode="update")
@@ -96,6 +93,11 @@ def _current(store: TableStore) -> DataFrame:
     return latest_counts(store.read(COUNTS_TABLE, COUNTS))
 
 
+def compact_counts(store: TableStore) -> int | None:
+    """Rewrite the counts as one row per line; run on a schedule of its own, not by the stream."""
+    return store.compact(COUNTS_TABLE, reduce=latest_counts)
+
+
 def read_loaded(store: TableStore) -> DataFrame:
     """Distinct valid lines with a known order, loaded once each."""
     return _current(store).where(F.col("stage") == "loaded").select(*LINE)
@@ -117,6 +119,6 @@ def order_items_stream_validation(spark: SparkSession, tables_dir: str) -> DataF
     """Stream the order-item file through validation; return the loaded lines."""
     work = new_work_dir(spark, "items-stream")
     store = TableStore(spark, f"{work}/tables")
-    stream_item_validation(spark, tables_dir, read_table(spark, tables_dir, "order_headers"), store,
-                           f"{work}/checkpoint", file_glob="order_lines.parquet")
+    stream_item_validation(spark, table_source(tables_dir, "order_lines"), read_table(spark, tables_dir, "order_headers"), store,
+        f"{work}/checkpoint")
     return read_loaded(store)

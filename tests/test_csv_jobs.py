@@ -62,3 +62,14 @@ def test_csv_jobs_match_parquet_jobs(spark, odd):
     want = summary_ops.customer_order_summary(orders)
     got = store.read(summary.SUMMARY_TABLE)
     assert got.count() == want.count() and got.exceptAll(want).count() == 0
+
+
+def test_malformed_payment_lines_keep_no_card_number(spark, tmp_path):
+    path = tmp_path / "payments.csv"
+    # Made-up lines; the second lacks its first fields, so its card number stands under payment_id.
+    path.write_text("payment_id,order_id,card_type,card_number,status,payment_date\n1,1,credit,4000123412341234,success,2021-01-01\n"
+                    "4000567856785678,success,2021-01-01\n")
+    store = TableStore(spark, new_work_dir(spark, "test-csv-cards"))
+    assert csv_jobs.run_payments_from_csv(spark, str(path), store) == 1
+    rows = store.read(csv_jobs.MALFORMED_PAYMENTS).collect()
+    assert len(rows) == 1 and "40005678" not in str(rows)

@@ -37,19 +37,34 @@ def test_load_matches_sql(spark, name, build, sql, folder):
     assert_same_rows(build(spark, tables), tables, sql)
 
 
-def test_monthly_merge_equals_batch_summary_and_reruns_skip(spark, odd, monkeypatch):
-    monkeypatch.setattr(summary, "COMPACT_AFTER", 8)
+def test_monthly_merge_equals_batch_summary_and_reruns_skip(spark, odd):
     store = TableStore(spark, new_work_dir(spark, "test-merge"))
     orders = read_table(spark, odd, "order_headers")
     first = summary.run_monthly_merge(orders, store)
     assert first[-1] == "month_none"
     assert summary.run_monthly_merge(orders, store) == []
-    assert store.version_size(summary.DELTAS_TABLE) <= 8
     got = summary.read_merged_summary(store)
     want = summary_ops.customer_order_summary(orders)
     assert got.count() == want.count() and got.exceptAll(want).count() == 0
 
 
+def test_late_orders_of_a_merged_month_are_taken_in(spark, odd):
+    store = TableStore(spark, new_work_dir(spark, "test-merge-late"))
+    orders = read_table(spark, odd, "order_headers")
+    early = orders.where("order_id % 50 <> 7 or order_id is null")
+    summary.run_monthly_merge(early, store)
+    assert summary.run_monthly_merge(orders, store)
+    got, want = summary.register_merged_summary(store), summary_ops.customer_order_summary(orders)
+    assert got.count() == want.count() and got.exceptAll(want).count() == 0
+
+
+def test_load_ids_never_meet(spark):
+    store = TableStore(spark, new_work_dir(spark, "test-ids"))
+    for load_id in ("a/b", "a b", "a_b", "a_2f_b"):
+        assert store.write("t", spark.range(1), mode="append", load_id=load_id) == 1
+    assert store.write("t", spark.range(1), mode="append", load_id="a/b") is None
+
+
 def test_summary_rerun_replaces(spark, sf0001):
     store = TableStore(spark, new_work_dir(spark, "test-summary"))
     orders = read_table(spark, sf0001, "order_headers")

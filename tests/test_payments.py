@@ -81,16 +81,16 @@ def test_no_sixteen_character_card_is_exposed(spark, sf001):
     assert rows.where((F.length("card_number") == 16) & F.col("card_number").rlike("[0-9]{5}")).count() == 0
 
 
-def test_latest_table_compacts_without_changing_rows(spark, sf0001, monkeypatch):
-    monkeypatch.setattr(payments, "COMPACT_AFTER", 2)
+def test_latest_table_compacts_without_changing_rows(spark, sf0001):
     feed = read_table(spark, sf0001, "card_payments")
     store = TableStore(spark, new_work_dir(spark, "test-latest-compact"))
     for i in range(5):
         payments.run_latest_upsert(feed.where(F.abs(F.hash("payment_id", "received_at")) % 5 == i), store,
                                    load_id=f"b{i}")
-    assert store.version_size(payments.LATEST_TABLE) <= 2
+    payments.compact_latest(store)
+    assert store.version_size(payments.LATEST_TABLE) == 1
     want = ops.latest_masked(feed)
-    got = payments.read_latest(store)
+    got = payments.register_latest(store)
     assert got.count() == want.count() and got.exceptAll(want).count() == 0
     assert payments.run_latest_upsert(feed, store, load_id="b3") is None
 
@@ -107,3 +107,14 @@ def test_parsing_does_not_depend_on_the_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", old)
     assert got == [dt.datetime(2021, 3, 14, 2, 30), dt.datetime(2021, 3, 14, 2, 30),
                    dt.datetime(2021, 11, 7, 1, 30), dt.datetime(1969, 12, 31, 23, 59, 59)]
+
+
+def test_quarantine_never_stores_a_card_number(spark, sf0001):
+    # Made-up card numbers of 15 and 19 digits on messages with an unreadable time.
+    feed = read_table(spark, sf0001, "card_payments").limit(2).withColumns({
+        "payment_date": F.lit("no time"),
+        "card_number": F.when(F.col("payment_id") % 2 == 0, "123456789012345").otherwise("1234567890123456789")})
+    store = TableStore(spark, new_work_dir(spark, "test-quarantine"))
+    payments.run_payments_masking(feed, store)
+    cards = [r.card_number for r in store.read(payments.QUARANTINE_TABLE).collect()]
+    assert len(cards) == 2 and all(sum(ch.isdigit() for ch in c) == 4 for c in cards)

@@ -11,13 +11,16 @@ from pyspark.sql import functions as F
 from orderlake.operators import payments as pay_ops
 from orderlake.operators import summary as sum_ops
 from orderlake.operators.validation import validate_items
+from orderlake.plans import items as item_plans
 from orderlake.plans import payments as pay_plans
+from orderlake.plans import summary as summary_plans
 from orderlake.session import new_work_dir
 from orderlake.sources.raw import read_table
 from orderlake.sources.store import TableStore
 from orderlake.streaming import items as item_stream
 from orderlake.streaming import payments as pay_stream
 from orderlake.streaming import summary as sum_stream
+from orderlake.streaming.runner import table_source
 
 
 def _split(df, folder, parts, seed):
@@ -92,16 +95,16 @@ def test_stream_upsert_equals_batch(spark, tables):
     _same(pay_plans.read_latest(store), pay_ops.latest_masked(feed))
 
 
-def test_stream_summary_equals_batch(spark, tables, monkeypatch):
-    monkeypatch.setattr(sum_stream, "COMPACT_AFTER", 2)
+def test_stream_summary_equals_batch(spark, tables):
     orders = read_table(spark, tables, "order_headers")
     store = _scenario(spark, orders, lambda src, st, ck: sum_stream.stream_customer_summary(
         spark, src, st, ck, max_files_per_trigger=1))
     _same(sum_stream.read_summary(store), sum_ops.customer_order_summary(orders))
+    sum_stream.compact_totals(store)
+    _same(sum_stream.register_summary(store), sum_ops.customer_order_summary(orders))
 
 
-def test_stream_item_validation_equals_batch(spark, tables, monkeypatch):
-    monkeypatch.setattr(item_stream, "COMPACT_AFTER", 2)
+def test_stream_item_validation_equals_batch(spark, tables):
     lines = read_table(spark, tables, "order_lines")
     orders = read_table(spark, tables, "order_headers")
     store = _scenario(spark, lines, lambda src, st, ck: item_stream.stream_item_validation(
@@ -109,3 +112,36 @@ def test_stream_item_validation_equals_batch(spark, tables, monkeypatch):
     run = validate_items(lines, orders, strict=True)
     _same(item_stream.read_loaded(store), run.loaded())
     _same(item_stream.read_rejects(store), run.rejects())
+
+
+@pytest.mark.parametrize("job, batch", [
+    (pay_stream.payments_stream_masking, pay_plans.payments_masking),
+    (pay_stream.payments_stream_upsert, pay_plans.payments_latest_upsert),
+    (sum_stream.customer_summary_stream, summary_plans.customer_order_summary_load),
+    (item_stream.order_items_stream_validation, item_plans.order_items_validation_strict)])
+def test_streams_read_tables_stored_as_folders(spark, sf0001, job, batch):
+    folder = new_work_dir(spark, "test-folders")
+    for name in ("card_payments", "order_headers", "order_lines"):
+        read_table(spark, sf0001, name).repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    want = batch(spark, sf0001)
+    assert want.count() > 0
+    _same(job(spark, folder), want)
+
+
+def test_second_stream_into_one_store_loses_nothing(spark, sf0001):
+    feed = read_table(spark, sf0001, "card_payments")
+    work = new_work_dir(spark, "test-two-streams")
+    store = TableStore(spark, f"{work}/tables")
+    for n in (0, 1):
+        feed.where(F.col("payment_id") % 2 == n).write.parquet(f"{work}/source{n}")
+        pay_stream.stream_payments_masking(spark, f"{work}/source{n}", store, f"{work}/checkpoint{n}")
+    _same(store.read(pay_plans.MASKED_TABLE), pay_ops.masked_payments(feed))
+
+
+def test_running_totals_refuse_another_streams_table(spark, sf0001):
+    work = new_work_dir(spark, "test-foreign-table")
+    store = TableStore(spark, f"{work}/tables")
+    source = table_source(sf0001, "order_headers")
+    sum_stream.stream_customer_summary(spark, source, store, f"{work}/first")
+    with pytest.raises(Exception, match="another stream"):
+        sum_stream.stream_customer_summary(spark, source, store, f"{work}/second")
