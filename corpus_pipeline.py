@@ -21,8 +21,11 @@ from orderlake.sources.raw import read_table
 
 
 def only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id is in ``chosen``, rows without an id among them."""
-    ids = stored(chosen.select(F.col("doc_id").alias("chosen_id")).distinct(), "chosen")
+    """The rows of ``docs`` whose id is in ``chosen``, rows without an id among them.
+
+    The ids grow with the documents, so they are merged in, never broadcast.
+    """
+    ids = stored(chosen.select(F.col("doc_id").alias("chosen_id")).distinct(), "chosen").hint("merge")
     return docs.join(ids, docs["doc_id"].eqNullSafe(ids["chosen_id"]), "left_semi")
 
 
