@@ -93,7 +93,7 @@ def contexts_of(classes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 def count_words(texts: DataFrame) -> DataFrame:
     """``word, n`` over all texts, ends included."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 32 << 20):
+        for batch in slices(batches, 16 << 20):
             tokens, _ = tokens_of(batch["text"])
             n = np.bincount(tokens.indices.to_numpy(), minlength=len(tokens.dictionary))
             yield pa.RecordBatch.from_arrays([tokens.dictionary, pa.array(n)], names=["word", "n"])
@@ -104,7 +104,7 @@ def count_words(texts: DataFrame) -> DataFrame:
 def count_contexts(texts: DataFrame, frequent: pa.Array) -> DataFrame:
     """``context, classes, counts``: how often each class follows each context; at most ``WIDTH ** 2`` rows."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 32 << 20):
+        for batch in slices(batches, 16 << 20):
             tokens, offsets = tokens_of(batch["text"])
             classes = classes_of(tokens.dictionary, frequent)[tokens.indices.to_numpy()]
             seen, n = np.unique(contexts_of(classes, offsets) * CLASSES + classes, return_counts=True)
@@ -165,7 +165,7 @@ def fit_weights(contexts: DataFrame, class_counts: np.ndarray, rounds: int = 12,
     return weights
 
 
-def score_texts(docs: DataFrame, held_out: Column, head_words: int = 400_000, id_col: str = "doc_id",
+def score_texts(docs: DataFrame, held_out: Column, head_words: int = 200_000, id_col: str = "doc_id",
                 text_col: str = "text") -> DataFrame:
     """``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score`` of each text.
 
@@ -211,7 +211,7 @@ def score_texts(docs: DataFrame, held_out: Column, head_words: int = 400_000, id
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = model.class_scores()
-        for batch in slices(batches, 16 << 20):
+        for batch in slices(batches, 4 << 20):
             tokens, offsets = tokens_of(batch["text"])
             ids, words = tokens.indices.to_numpy(), tokens.dictionary
             own = classes_of(words, model.frequent)
