@@ -11,10 +11,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.batches import slices, words_of
-from orderlake.llm.tables import id_and_text, stored
-from orderlake.llm.windows import NONE, anchors, covered, text_ends, window_hashes, word_hashes
+from orderlake.llm.repeats import find_repeats, repeated_symbols
+from orderlake.llm.tables import id_and_text
+from orderlake.llm.windows import word_hashes
 
 SEED = 5
+AT_ONCE = 2 << 20  # bytes of text whose words a task holds at a time
+
+
+def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    words, offsets = words_of(texts)
+    return word_hashes(words), offsets
+
+
+def _first_holders(places: DataFrame) -> DataFrame:
+    first = places.groupBy("key").agg(F.min("doc_id").alias("first"))
+    return places.join(first.hint("shuffle_hash"), "key")
 
 
 def repeated_passages(docs: DataFrame, length: int = 13, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -23,67 +35,26 @@ def repeated_passages(docs: DataFrame, length: int = 13, id_col: str = "doc_id",
     A word goes if ``length`` consecutive words around it also occur in a
     document with a smaller id.  Documents are joined on winnowed anchors
     (5-word seeds of which every passage of ``length`` words holds one).  A
-    seed found in two documents is extended both ways, word by word, through
-    the windows that hold it; each is compared with the smallest id that has
-    it.  The windows found make up the maximal repeats.  Matches are judged on
-    the input, not on what is left.
+    seed found in two documents is extended both ways, first by all words that
+    a passage around it can reach, then, where these differ, passage by
+    passage.  What is found makes up the maximal repeats.  Matches are judged
+    on the input, not on what is left.
 
     Null and empty texts have no words.  Rows repeated under one id are not
     earlier than each other.  Rows without an id keep all their words.  An
     empty table gives an empty result.
     """
-    if length <= SEED:
-        raise ValueError(f"length must exceed the seeds' {SEED} words")
     texts = id_and_text(docs, id_col, text_col)
     id_type = texts.schema["doc_id"].dataType.simpleString()
-
-    def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            words, offsets = words_of(batch["text"])
-            places, hashes = anchors(word_hashes(words), text_ends(offsets), SEED, length)
-            rows = np.searchsorted(offsets, places, side="right") - 1
-            once = np.unique(np.stack([rows.astype(np.uint64), hashes]), axis=1)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(once[0].astype(np.int64))),
-                                              pa.array(once[1].view(np.int64))], names=["doc_id", "seed"])
-
-    found = texts.where("doc_id is not null").mapInArrow(seeds, f"doc_id {id_type}, seed long")
-    shared = stored(found.groupBy("seed").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-                    .where("first < last").select("seed"), "passage-seeds")
-    per_text = found.join(shared, "seed").groupBy("doc_id").agg(F.collect_set("seed").alias("seeds"))
-
-    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            words, offsets = words_of(batch["text"])
-            symbols, ends = word_hashes(words), text_ends(offsets)
-            places, hashes = anchors(symbols, ends, SEED, length)
-            common = batch["seeds"].flatten().to_numpy().view(np.uint64)
-            places = places[np.isin(hashes, common)]
-            # Windows that hold the seed: from length - SEED words before it on.
-            starts = np.flatnonzero(covered(np.maximum(places - (length - SEED), 0), length - SEED + 1, len(symbols)))
-            windows = window_hashes(symbols, length, ends)[starts]
-            starts, windows = starts[windows != NONE], windows[windows != NONE]
-            rows = np.searchsorted(offsets, starts, side="right") - 1
-            yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(rows)), pa.array(windows.view(np.int64)),
-                                              pa.array((starts - offsets[rows]).astype(np.int32))],
-                                             names=["doc_id", "window", "start"])
-
-    # Left joins on both sides of the job, so that the texts are shuffled by id once.
-    windows = (texts.join(per_text, "doc_id", "left").where("seeds is not null")
-               .mapInArrow(extend, f"doc_id {id_type}, window long, start int"))
-    first = (windows.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-             .where("first < last").select("window", "first"))
-    removed = (windows.join(first, "window").where("doc_id > first")
-               .groupBy("doc_id").agg(F.collect_set("start").alias("starts")))
+    repeats = find_repeats(texts, _hashed_words, SEED, length, _first_holders, AT_ONCE)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             words, offsets = words_of(batch["text"])
             rows = []
             for i, (a, b) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist())):
-                own, starts = words[a:b], batch["starts"][i]
-                if starts.is_valid:
-                    gone = covered(starts.values.to_numpy().astype(np.int64), length, b - a)
-                    own = own.filter(pa.array(~gone))
+                gone = repeated_symbols(batch["contexts"][i], batch["starts"][i], SEED, length, b - a)
+                own = words[a:b].filter(pa.array(~gone))
                 kept = " ".join(own.to_pylist())
                 rows.append((b - a, b - a - len(own), hashlib.sha256(kept.encode()).hexdigest(), kept))
             columns = list(zip(*rows)) or [()] * 4
@@ -91,5 +62,5 @@ def repeated_passages(docs: DataFrame, length: int = 13, id_col: str = "doc_id",
                 [batch["doc_id"], *(pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.string(), pa.string())))],
                 names=["doc_id", "n_words", "n_removed", "kept_sha256", "kept_text"])
 
-    return texts.join(removed, "doc_id", "left").mapInArrow(
+    return texts.join(repeats.hint("merge"), "doc_id", "left").mapInArrow(
         cut, f"doc_id {id_type}, n_words long, n_removed long, kept_sha256 string, kept_text string")

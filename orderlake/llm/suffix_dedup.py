@@ -1,9 +1,9 @@
 """Repeated byte strings across documents, found with a logarithmic family of suffix arrays.
 
 A suffix array lists the places of a text by what follows them, so equal
-strings are neighbours.  Here it holds, in order of a hash, the first
-``length`` bytes from each place on, with the smallest document that has them:
-all that matters for repeats of ``length`` bytes.  Documents come in batches
+strings are neighbours.  Here it holds, in order of a hash, strings of bounded length at
+the places that can begin or carry a repeat, with the smallest document that
+has them: all that matters for repeats of ``length`` bytes.  Documents come in batches
 by rising id.  Each batch's array is merge-joined with the arrays ("levels")
 of earlier ones, then added; levels of equal size merge, so there are never
 more than the logarithm of the number of batches.
@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.batches import slices
+from orderlake.llm.repeats import find_repeats, repeated_symbols
 from orderlake.llm.tables import id_and_text, stored
-from orderlake.llm.windows import NONE, anchors, covered, text_ends, window_hashes
 
 SEED = 24
-AT_ONCE = 2 << 20  # bytes of text whose hashes a task holds at a time
+AT_ONCE = 256 << 10  # bytes of text whose hashes a task holds at a time
 
 
 class LevelledIndex:
@@ -33,19 +34,34 @@ class LevelledIndex:
     def __init__(self) -> None:
         self.levels: list[tuple[int, DataFrame]] = []  # how many batches each holds, most first
 
-    def earlier(self, places: DataFrame) -> list[DataFrame]:
-        """The rows of ``places`` (``doc_id, suffix, start``) that a document with a smaller id has too, by level."""
-        return [places.join(array, "suffix").where("doc_id > first").select("doc_id", "start") for _, array in self.levels]
-
-    def add(self, places: DataFrame) -> None:
-        self.levels.append((1, self._array(places.select("suffix", F.col("doc_id").alias("first")))))
+    def add(self, places: DataFrame) -> DataFrame:
+        """Take in a batch; its array (``key, first``) with the smallest id of all batches so far."""
         while len(self.levels) > 1 and self.levels[-1][0] == self.levels[-2][0]:
             (size, newer), (_, older) = self.levels.pop(), self.levels.pop()
             self.levels.append((2 * size, self._array(older.unionByName(newer))))
+        own = self._array(places.select("key", F.col("doc_id").alias("first")))
+        merged = own
+        for _, level in self.levels:
+            earlier = level.select("key", F.col("first").alias("earlier")).hint("merge")
+            merged = merged.join(earlier, "key", "left").select("key", F.least("first", "earlier").alias("first"))
+        self.levels.append((1, own))
+        return merged
 
     @staticmethod
     def _array(suffixes: DataFrame) -> DataFrame:
-        return stored(suffixes.groupBy("suffix").agg(F.min("first").alias("first")).sortWithinPartitions("suffix"), "suffix-array")
+        return stored(suffixes.groupBy("key").agg(F.min("first").alias("first")).sortWithinPartitions("key"), "suffix-array")
+
+
+def _first_holders(places: DataFrame, batches: int) -> DataFrame:
+    """``places`` with the smallest id that has the key, found batch by batch."""
+    steps = [i / batches for i in range(1, batches)]
+    bounds = (places.agg(F.percentile_approx("doc_id", F.array(*map(F.lit, steps)))).first()[0] or []) if steps else []
+    index, found = LevelledIndex(), []
+    for low, high in zip([None, *bounds], [*bounds, None]):
+        inside = F.lit(True) if low is None else F.col("doc_id") > low
+        batch = places.where(inside if high is None else inside & (F.col("doc_id") <= high))
+        found.append(batch.join(index.add(batch).hint("merge"), "key"))
+    return reduce(DataFrame.unionByName, found)
 
 
 def _bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -69,61 +85,17 @@ def repeated_bytes(docs: DataFrame, length: int = 50, batches: int = 2, id_col:
     under one id are not earlier than each other; rows without an id keep all
     their bytes.  An empty table gives an empty result.
     """
-    if length <= SEED:
-        raise ValueError(f"length must exceed the seeds' {SEED} bytes")
     texts = id_and_text(docs, id_col, text_col)
     id_type = texts.schema["doc_id"].dataType.simpleString()
-
-    def seeds(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(parts, AT_ONCE):
-            symbols, offsets = _bytes_of(part["text"])
-            places, hashes = anchors(symbols, text_ends(offsets), SEED, length)
-            rows = np.searchsorted(offsets, places, side="right") - 1
-            once = np.unique(np.stack([rows.astype(np.uint64), hashes]), axis=1)
-            yield pa.RecordBatch.from_arrays([part["doc_id"].take(pa.array(once[0].astype(np.int64))),
-                                              pa.array(once[1].view(np.int64))], names=["doc_id", "seed"])
-
-    found = texts.where("doc_id is not null").mapInArrow(seeds, f"doc_id {id_type}, seed long")
-    shared = stored(found.groupBy("seed").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("greatest"))
-                    .where("least < greatest").select("seed"), "byte-seeds")
-    per_text = stored(found.join(shared, "seed").groupBy("doc_id").agg(F.collect_set("seed").alias("seeds")), "byte-matches")
-
-    def suffixes(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(parts, AT_ONCE):
-            symbols, offsets = _bytes_of(part["text"])
-            ends = text_ends(offsets)
-            places, hashes = anchors(symbols, ends, SEED, length)
-            places = places[np.isin(hashes, part["seeds"].flatten().to_numpy().view(np.uint64))]
-            starts = np.flatnonzero(covered(np.maximum(places - (length - SEED), 0), length - SEED + 1, len(symbols)))
-            arrays = window_hashes(symbols, length, ends)[starts]
-            starts, arrays = starts[arrays != NONE], arrays[arrays != NONE]
-            rows = np.searchsorted(offsets, starts, side="right") - 1
-            yield pa.RecordBatch.from_arrays([part["doc_id"].take(pa.array(rows)), pa.array(arrays.view(np.int64)),
-                                              pa.array(starts - offsets[rows])], names=["doc_id", "suffix", "start"])
-
-    index, removed = LevelledIndex(), []
-    steps = [i / batches for i in range(1, batches)]
-    bounds = (per_text.agg(F.percentile_approx("doc_id", F.array(*map(F.lit, steps)))).first()[0] or []) if steps else []
-    for low, high in zip([None, *bounds], [*bounds, None]):
-        inside = F.lit(True) if low is None else F.col("doc_id") > low
-        inside = inside if high is None else inside & (F.col("doc_id") <= high)
-        places = stored(texts.where(inside).join(per_text.where(inside), "doc_id")
-                        .mapInArrow(suffixes, f"doc_id {id_type}, suffix long, start long"), "suffixes")
-        index.add(places)
-        removed += [stored(hits, "repeats") for hits in index.earlier(places)]
-
-    starts = removed[0]
-    for more in removed[1:]:
-        starts = starts.unionByName(more)
+    repeats = find_repeats(texts, _bytes_of, SEED, length, partial(_first_holders, batches=batches), AT_ONCE)
 
     def cut(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(parts, AT_ONCE):
             symbols, offsets = _bytes_of(part["text"])
             rows = []
             for i, (a, b) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist())):
-                own, begin = symbols[a:b], part["starts"][i]
-                gone = covered(begin.values.to_numpy(), length, b - a) if begin.is_valid else np.zeros(b - a, bool)
-                kept = own[~gone].tobytes()
+                gone = repeated_symbols(part["contexts"][i], part["starts"][i], SEED, length, b - a)
+                kept = symbols[a:b][~gone].tobytes()
                 spans = int(np.count_nonzero(np.diff(np.concatenate([[0], gone.astype(np.int8)])) == 1))
                 rows.append((b - a, int(gone.sum()), spans, hashlib.sha256(kept).hexdigest(), kept))
             kinds = (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary())
@@ -131,6 +103,5 @@ def repeated_bytes(docs: DataFrame, length: int = 50, batches: int = 2, id_col:
                 [part["doc_id"], *(pa.array(c, t) for c, t in zip(list(zip(*rows)) or [()] * 5, kinds))],
                 names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
-    per_doc = starts.groupBy("doc_id").agg(F.collect_set("start").alias("starts"))
-    return texts.join(per_doc, "doc_id", "left").mapInArrow(
+    return texts.join(repeats.hint("merge"), "doc_id", "left").mapInArrow(
         cut, f"doc_id {id_type}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
