@@ -5,6 +5,8 @@ seeds that two texts share are looked at further.  A seed's context, all
 symbols that a string around it can reach, settles all these strings with one
 row; single strings are compared only where a seed has several contexts, which
 is at the ends of a repeat, and only for the first document of each context.
+Such a string holds half the context before the seed or half of that after it,
+so a side whose half no other context has is left out.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.batches import slices
-from orderlake.llm.tables import stored
+from orderlake.llm.tables import scratch, stored
 from orderlake.llm.windows import anchors, covered, text_ends, window_hashes
 
 #: The symbols of all texts in order, and where each text starts and ends.
@@ -48,6 +50,7 @@ def find_repeats(texts: DataFrame, symbols_of: Symbols, seed: int, length: int,
     if length <= seed:
         raise ValueError(f"length must exceed the seeds' {seed} symbols")
     reach = length - seed
+    half = reach // 2
     id_type = texts.schema["doc_id"].dataType.simpleString()
 
     def seeds(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,39 +73,59 @@ def find_repeats(texts: DataFrame, symbols_of: Symbols, seed: int, length: int,
             places, hashes = places[common], hashes[common]
             rows = np.searchsorted(offsets, places, side="right") - 1
             spaced, moved = _spaced(symbols, offsets, reach)
-            around = window_hashes(spaced, seed + 2 * reach, np.full(len(spaced), len(spaced)))
+            ends, at = np.full(len(spaced), len(spaced)), places + moved[rows]
+            halves = window_hashes(spaced, seed + half, ends)
             yield pa.RecordBatch.from_arrays(
-                [part["doc_id"].take(pa.array(rows)), _long(around[places + moved[rows] - reach]), _long(hashes),
-                 pa.array((places - offsets[rows]).astype(np.int32))], names=["doc_id", "key", "seed", "place"])
+                [part["doc_id"].take(pa.array(rows)), _long(window_hashes(spaced, seed + 2 * reach, ends)[at - reach]),
+                 _long(hashes), pa.array((places - offsets[rows]).astype(np.int32)), _long(halves[at - half]), _long(halves[at])],
+                names=["doc_id", "key", "seed", "place", "before", "after"])
 
     def strings(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(parts, at_once):
             symbols, offsets = symbols_of(part["text"])
-            places = part["places"].flatten().to_numpy() + np.repeat(offsets[:-1], np.diff(part["places"].offsets.to_numpy()))
             ends = text_ends(offsets)
-            places = places[places < len(symbols)]
-            near = np.flatnonzero(covered(np.maximum(places - reach, 0), reach + 1, len(symbols)))
+            near = np.zeros(len(symbols), bool)
+            # A string that starts ``half`` or more before the seed holds the half before it, any other the half after it.
+            for side, first, count in (("before", reach, reach - half + 1), ("after", half - 1, half)):
+                places = part[side].flatten().to_numpy() + np.repeat(offsets[:-1], np.diff(part[side].offsets.to_numpy()))
+                starts = (places[:, None] - first + np.arange(count)).ravel()
+                near[starts[(starts >= 0) & (starts < len(symbols))]] = True
+            near = np.flatnonzero(near)
             near = near[near + length <= ends[near]]
             rows = np.searchsorted(offsets, near, side="right") - 1
             yield pa.RecordBatch.from_arrays(
                 [part["doc_id"].take(pa.array(rows)), _long(window_hashes(symbols, length, ends)[near]),
                  pa.array((near - offsets[rows]).astype(np.int32))], names=["doc_id", "key", "start"])
 
-    found = stored(texts.where("doc_id is not null").mapInArrow(seeds, f"doc_id {id_type}, seed long"), "seeds")
-    shared = stored(found.groupBy("seed").count().where("count > 1").select("seed"), "shared-seeds")
-    per_text = stored(found.join(shared.hint("shuffle_hash"), "seed").groupBy("doc_id")
-                      .agg(F.collect_set("seed").alias("seeds")), "seeds-by-text")
-    around = stored(texts.join(per_text.hint("merge"), "doc_id")
-                    .mapInArrow(contexts, f"doc_id {id_type}, key long, seed long, place int"), "contexts")
-    held = stored(first_holders(around), "first-contexts")
-    several = (around.groupBy("seed").agg(F.min("key").alias("least"), F.max("key").alias("greatest"))
-               .where("least < greatest").select("seed"))
-    unsettled = stored(held.where("doc_id = first").join(several.hint("shuffle_hash"), "seed", "left_semi").groupBy("doc_id")
-                       .agg(F.collect_set("place").alias("places")), "unsettled")
-    single = stored(texts.join(unsettled.hint("merge"), "doc_id")
-                    .mapInArrow(strings, f"doc_id {id_type}, key long, start int"), "strings")
-    repeats = (held.where("first < doc_id").select("doc_id", "place", F.lit(None).cast("int").alias("start"))
-               .unionByName(first_holders(single).where("first < doc_id").select("doc_id", F.lit(None).cast("int").alias("place"), "start")))
+    with scratch(texts.where("doc_id is not null").mapInArrow(seeds, f"doc_id {id_type}, seed long"), "seeds") as found:
+        shared = stored(found.groupBy("seed").count().where("count > 1").select("seed"), "shared-seeds")
+        per_text = stored(found.join(shared.hint("shuffle_hash"), "seed").groupBy("doc_id")
+                          .agg(F.collect_set("seed").alias("seeds")), "seeds-by-text")
+
+    around = texts.join(per_text.hint("merge"), "doc_id").mapInArrow(
+        contexts, f"doc_id {id_type}, key long, seed long, place int, before long, after long")
+    with scratch(around, "contexts") as around:
+        several = stored(around.groupBy("seed").agg(F.min("key").alias("least"), F.max("key").alias("greatest"))
+                         .where("least < greatest").select("seed"), "seeds-with-several-contexts")
+        held = first_holders(around)
+        first = F.col("doc_id") == F.col("first")
+        held = stored(held.select("doc_id", "place", first.alias("is_first"),
+                                  *(F.when(first, F.col(c)).alias(c) for c in ("seed", "before", "after"))), "first-contexts")
+    whole = held.where("not is_first")
+    open_ends = stored(held.where("is_first").join(several.hint("shuffle_hash"), "seed", "left_semi").select(
+        "doc_id", "place", F.explode(F.create_map(F.lit("before"), "before", F.lit("after"), "after")).alias("side", "half")), "open-ends")
+
+    halves = open_ends.groupBy("side", "half").count().where("count > 1")
+    unsettled = stored(open_ends.join(halves.hint("shuffle_hash"), ["side", "half"], "left_semi").groupBy("doc_id")
+                       .agg(*(F.collect_set(F.when(F.col("side") == side, F.col("place"))).alias(side)
+                              for side in ("before", "after"))), "unsettled")
+    single = texts.join(unsettled.hint("merge"), "doc_id").mapInArrow(strings, f"doc_id {id_type}, key long, start int")
+    with scratch(single, "strings") as single:
+        hits = stored(first_holders(single).where("first < doc_id").select("doc_id", "start"), "repeated-strings")
+
+    nothing = F.lit(None).cast("int")
+    repeats = (whole.select("doc_id", "place", nothing.alias("start"))
+               .unionByName(hits.select("doc_id", nothing.alias("place"), "start")))
     return stored(repeats.groupBy("doc_id").agg(F.collect_set("place").alias("contexts"), F.collect_set("start").alias("starts")),
                   "repeats")
 

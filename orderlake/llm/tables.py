@@ -28,13 +28,28 @@ def shuffles_dropped(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(setting, before)
 
 
+def _write(df: DataFrame, purpose: str) -> tuple[DataFrame, str]:
+    path = new_work_dir(df.sparkSession, purpose)
+    with shuffles_dropped(df.sparkSession):
+        df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path), path
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written below the shared checkpoint folder and read back.
 
     Lost executors then cost no recomputation, and the planner knows the
     table's real size, so it broadcasts it only below the session's threshold.
     """
-    path = new_work_dir(df.sparkSession, purpose)
-    with shuffles_dropped(df.sparkSession):
-        df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _write(df, purpose)[0]
+
+
+@contextmanager
+def scratch(df: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like ``stored``, but the table is removed at the end of the block, so all that reads it must run inside."""
+    table, path = _write(df, purpose)
+    try:
+        yield table
+    finally:
+        folder = df.sparkSession._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(df.sparkSession._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
