@@ -115,7 +115,7 @@ def find_repeats(texts: DataFrame, symbols_of: Symbols, seed: int, length: int,
     open_ends = stored(held.where("is_first").join(several.hint("shuffle_hash"), "seed", "left_semi").select(
         "doc_id", "place", F.explode(F.create_map(F.lit("before"), "before", F.lit("after"), "after")).alias("side", "half")), "open-ends")
 
-    halves = open_ends.groupBy("side", "half").count().where("count > 1")
+    halves = stored(open_ends.groupBy("side", "half").count().where("count > 1").select("side", "half"), "shared-halves")
     unsettled = stored(open_ends.join(halves.hint("shuffle_hash"), ["side", "half"], "left_semi").groupBy("doc_id")
                        .agg(*(F.collect_set(F.when(F.col("side") == side, F.col("place"))).alias(side)
                               for side in ("before", "after"))), "unsettled")

@@ -44,6 +44,8 @@ class LevelledIndex:
         for _, level in self.levels:
             earlier = level.select("key", F.col("first").alias("earlier")).hint("merge")
             merged = merged.join(earlier, "key", "left").select("key", F.least("first", "earlier").alias("first"))
+        # Stored, since Spark splits a hot key only where both sides of a join come straight from a shuffle.
+        merged = stored(merged, "first-holders") if self.levels else own
         self.levels.append((1, own))
         return merged
 
