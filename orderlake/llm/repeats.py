@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from orderlake.llm.batches import slices
 from orderlake.llm.tables import scratch, stored
-from orderlake.llm.windows import anchors, covered, text_ends, window_hashes
+from orderlake.llm.windows import WindowHashes, anchors, covered
 
 #: The symbols of all texts in order, and where each text starts and ends.
 Symbols = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
@@ -56,7 +56,7 @@ def find_repeats(texts: DataFrame, symbols_of: Symbols, seed: int, length: int,
     def seeds(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(parts, at_once):
             symbols, offsets = symbols_of(part["text"])
-            places, hashes = anchors(symbols, text_ends(offsets), seed, length)
+            places, hashes = anchors(symbols, offsets, seed, length)
             rows = np.searchsorted(offsets, places, side="right") - 1
             order = np.lexsort((hashes, rows))
             rows, hashes = rows[order], hashes[order]
@@ -68,22 +68,21 @@ def find_repeats(texts: DataFrame, symbols_of: Symbols, seed: int, length: int,
     def contexts(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(parts, at_once):
             symbols, offsets = symbols_of(part["text"])
-            places, hashes = anchors(symbols, text_ends(offsets), seed, length)
+            places, hashes = anchors(symbols, offsets, seed, length)
             common = np.isin(hashes, np.unique(part["seeds"].flatten().to_numpy()).view(np.uint64))
             places, hashes = places[common], hashes[common]
             rows = np.searchsorted(offsets, places, side="right") - 1
             spaced, moved = _spaced(symbols, offsets, reach)
-            ends, at = np.full(len(spaced), len(spaced)), places + moved[rows]
-            halves = window_hashes(spaced, seed + half, ends)
+            around, at = WindowHashes(spaced), places + moved[rows]
             yield pa.RecordBatch.from_arrays(
-                [part["doc_id"].take(pa.array(rows)), _long(window_hashes(spaced, seed + 2 * reach, ends)[at - reach]),
-                 _long(hashes), pa.array((places - offsets[rows]).astype(np.int32)), _long(halves[at - half]), _long(halves[at])],
+                [part["doc_id"].take(pa.array(rows)), _long(around.at(at - reach, seed + 2 * reach)), _long(hashes),
+                 pa.array((places - offsets[rows]).astype(np.int32)), _long(around.at(at - half, seed + half)),
+                 _long(around.at(at, seed + half))],
                 names=["doc_id", "key", "seed", "place", "before", "after"])
 
     def strings(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(parts, at_once):
             symbols, offsets = symbols_of(part["text"])
-            ends = text_ends(offsets)
             near = np.zeros(len(symbols), bool)
             # A string that starts ``half`` or more before the seed holds the half before it, any other the half after it.
             for side, first, count in (("before", reach, reach - half + 1), ("after", half - 1, half)):
@@ -91,10 +90,11 @@ def find_repeats(texts: DataFrame, symbols_of: Symbols, seed: int, length: int,
                 starts = (places[:, None] - first + np.arange(count)).ravel()
                 near[starts[(starts >= 0) & (starts < len(symbols))]] = True
             near = np.flatnonzero(near)
-            near = near[near + length <= ends[near]]
             rows = np.searchsorted(offsets, near, side="right") - 1
+            inside = near + length <= offsets[rows + 1]
+            near, rows = near[inside], rows[inside]
             yield pa.RecordBatch.from_arrays(
-                [part["doc_id"].take(pa.array(rows)), _long(window_hashes(symbols, length, ends)[near]),
+                [part["doc_id"].take(pa.array(rows)), _long(WindowHashes(symbols).at(near, length)),
                  pa.array((near - offsets[rows]).astype(np.int32))], names=["doc_id", "key", "start"])
 
     with scratch(texts.where("doc_id is not null").mapInArrow(seeds, f"doc_id {id_type}, seed long"), "seeds") as found:

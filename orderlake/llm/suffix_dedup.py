@@ -25,7 +25,7 @@ from orderlake.llm.repeats import find_repeats, repeated_symbols
 from orderlake.llm.tables import id_and_text, stored
 
 SEED = 24
-AT_ONCE = 256 << 10  # bytes of text whose hashes a task holds at a time
+AT_ONCE = 32 << 10  # bytes of text whose hashes a task holds at a time: few enough for a core's cache
 
 
 class LevelledIndex:
@@ -54,15 +54,13 @@ class LevelledIndex:
         return stored(suffixes.groupBy("key").agg(F.min("first").alias("first")).sortWithinPartitions("key"), "suffix-array")
 
 
-def _first_holders(places: DataFrame, batches: int) -> DataFrame:
-    """``places`` with the smallest id that has the key, found batch by batch."""
-    steps = [i / batches for i in range(1, batches)]
-    bounds = (places.agg(F.percentile_approx("doc_id", F.array(*map(F.lit, steps)))).first()[0] or []) if steps else []
+def _first_holders(places: DataFrame, bounds: list) -> DataFrame:
+    """``places`` with the smallest id that has the key, found batch by batch; ``bounds`` lie between the batches."""
     index, found = LevelledIndex(), []
     for low, high in zip([None, *bounds], [*bounds, None]):
         inside = F.lit(True) if low is None else F.col("doc_id") > low
         batch = places.where(inside if high is None else inside & (F.col("doc_id") <= high))
-        found.append(batch.join(index.add(batch).hint("merge"), "key"))
+        found.append(batch.join(index.add(batch).hint("shuffle_hash"), "key"))
     return reduce(DataFrame.unionByName, found)
 
 
@@ -89,7 +87,9 @@ def repeated_bytes(docs: DataFrame, length: int = 50, batches: int = 2, id_col:
     """
     texts = id_and_text(docs, id_col, text_col)
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    repeats = find_repeats(texts, _bytes_of, SEED, length, partial(_first_holders, batches=batches), AT_ONCE)
+    steps = [i / batches for i in range(1, batches)]
+    bounds = (docs.agg(F.percentile_approx(docs[id_col], F.array(*map(F.lit, steps)))).first()[0] or []) if steps else []
+    repeats = find_repeats(texts, _bytes_of, SEED, length, partial(_first_holders, bounds=bounds), AT_ONCE)
 
     def cut(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(parts, AT_ONCE):

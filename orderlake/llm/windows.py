@@ -1,17 +1,18 @@
 """Hashes of consecutive symbols (words or bytes) in many texts at once, and anchors chosen by winnowing.
 
-Arrays hold the symbols of all texts of a batch in order; ``ends`` gives, for
-each symbol, where its text ends, so that no window crosses two texts.
+Arrays hold the symbols of all texts of a batch in order.
 """
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 import xxhash
 
 ODD = 0x9E3779B97F4A7C15
-NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
+SHORT = 1 << 17  # so many powers are kept from one batch to the next
 
 
 def word_hashes(words: pa.Array) -> np.ndarray:
@@ -22,53 +23,65 @@ def word_hashes(words: pa.Array) -> np.ndarray:
     return hashes[coded.indices.to_numpy()] if len(distinct) else hashes
 
 
-def text_ends(offsets: np.ndarray) -> np.ndarray:
-    return np.repeat(offsets[1:], np.diff(offsets))
-
-
-def window_hashes(symbols: np.ndarray, length: int, ends: np.ndarray) -> np.ndarray:
-    """The hash of the ``length`` symbols from each place on; NONE where they would leave the text."""
-    n = len(symbols)
-    padded = np.concatenate([symbols.astype(np.uint64), np.zeros(length, np.uint64)])
-    # Doubling: a window is two halves, each hashed already.
-    have, size, found, done, factor = padded, 1, np.zeros(n, np.uint64), 0, ODD
-    while True:
-        if length & size:
-            found = found * np.uint64(factor) + have[done:done + n]
-            done += size
-        if done == length:
-            break
-        shifted = np.concatenate([have[size:], np.zeros(size, np.uint64)])
-        have, factor, size = have * np.uint64(factor) + shifted, factor * factor % (1 << 64), 2 * size
-    found = (found ^ (found >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93)
-    found ^= found >> np.uint64(32)
-    found[np.arange(n) + length > ends] = NONE
-    return found
-
-
-def _slide(values: np.ndarray, width: int, least: bool) -> np.ndarray:
-    """The least (or greatest) of the ``width`` values from each place on."""
-    pick, fill = (np.minimum, NONE) if least else (np.maximum, np.uint64(0))
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``n`` powers of ODD and of its inverse, modulo 2 ** 64."""
+    return tuple(np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(n - 1, factor, np.uint64)]))
+                 for factor in (ODD, pow(ODD, -1, 1 << 64)))
+
+
+_short_powers = lru_cache(maxsize=1)(_powers)
+
+
+class WindowHashes:
+    """Polynomial hashes of any run of ``symbols``, each from two running sums."""
+
+    def __init__(self, symbols: np.ndarray) -> None:
+        n = len(symbols)
+        self.powers, inverses = _short_powers(SHORT) if n <= SHORT else _powers(n)
+        self.sums = np.zeros(n + 1, np.uint64)
+        np.cumsum((symbols.astype(np.uint64) + np.uint64(1)) * inverses[:n], out=self.sums[1:])  # a run of zeros is no zero
+
+    def at(self, places: np.ndarray, length: int) -> np.ndarray:
+        """The hash of the ``length`` symbols from each of ``places`` on, all of which must exist."""
+        return _mixed((self.sums[places + length] - self.sums[places]) * self.powers[places + (length - 1)])
+
+    def all(self, length: int) -> np.ndarray:
+        """The hashes from every place on that ``length`` symbols follow."""
+        count = max(0, len(self.sums) - length)
+        return _mixed((self.sums[length:] - self.sums[:count]) * self.powers[length - 1:length - 1 + count])
+
+
+def _mixed(hashes: np.ndarray) -> np.ndarray:
+    hashes = (hashes ^ (hashes >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93)
+    return hashes ^ (hashes >> np.uint64(32))
+
+
+def _slide(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
+    """``pick`` (the least or greatest) of each ``width`` neighbouring values; ``width - 1`` fewer than there are values."""
     size = 1
     while size < width:
         step = min(size, width - size)
-        values = pick(values, np.concatenate([values[step:], np.full(min(step, len(values)), fill, np.uint64)]))
+        values = pick(values[:-step], values[step:])
         size += step
     return values
 
 
-def anchors(symbols: np.ndarray, ends: np.ndarray, seed: int, match: int) -> tuple[np.ndarray, np.ndarray]:
+def anchors(symbols: np.ndarray, offsets: np.ndarray, seed: int, match: int) -> tuple[np.ndarray, np.ndarray]:
     """Places and hashes of seeds (``seed`` symbols each) such that equal runs of ``match`` symbols share one.
 
     Of the seeds inside every run of ``match`` symbols the one with the least
     hash is chosen, so the choice depends on the run's content alone.
+    ``offsets`` tell where each text starts and ends.
     """
-    hashes = window_hashes(symbols, seed, ends)
-    width = match - seed + 1
-    least = _slide(hashes, width, least=True)
-    least[np.arange(len(symbols)) + match > ends] = 0  # no whole run starts here
-    highest = _slide(least[::-1], width, least=False)[::-1]  # over the runs that hold a place
-    places = np.flatnonzero((highest == hashes) & (hashes != NONE))
+    if len(symbols) < match:
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    hashes, width = WindowHashes(symbols).all(seed), match - seed + 1
+    least = _slide(hashes, width, np.minimum)
+    for end in offsets[1:-1].tolist():
+        least[max(0, end - match + 1):end] = 0  # these runs would leave their text
+    edge = np.zeros(width - 1, np.uint64)
+    highest = _slide(np.concatenate([edge, least, edge]), width, np.maximum)  # over the runs that hold a place
+    places = np.flatnonzero((highest == hashes) & (hashes != 0))
     return places, hashes[places]
 
 
