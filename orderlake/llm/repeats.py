@@ -24,8 +24,10 @@ from orderlake.llm.windows import WindowHashes, anchors, covered
 
 #: The symbols of all texts in order, and where each text starts and ends.
 Symbols = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+#: Writes a table for a purpose and reads it back.
+Keep = Callable[[DataFrame, str], DataFrame]
 #: Adds to rows with ``doc_id`` and ``key`` the smallest id that has the key, as ``first``.
-FirstHolders = Callable[[DataFrame], DataFrame]
+FirstHolders = Callable[[DataFrame, Keep], DataFrame]
 GAP = 0x5851F42D4C957F2D  # stands between texts; no byte has this value
 
 
@@ -97,31 +99,35 @@ def find_repeats(texts: DataFrame, symbols_of: Symbols, seed: int, length: int,
                 [part["doc_id"].take(pa.array(rows)), _long(WindowHashes(symbols).at(near, length)),
                  pa.array((near - offsets[rows]).astype(np.int32))], names=["doc_id", "key", "start"])
 
-    with scratch(texts.where("doc_id is not null").mapInArrow(seeds, f"doc_id {id_type}, seed long"), "seeds") as found:
-        shared = stored(found.groupBy("seed").count().where("count > 1").select("seed"), "shared-seeds")
-        per_text = stored(found.join(shared.hint("shuffle_hash"), "seed").groupBy("doc_id")
-                          .agg(F.collect_set("seed").alias("seeds")), "seeds-by-text")
-
-    around = texts.join(per_text.hint("merge"), "doc_id").mapInArrow(
-        contexts, f"doc_id {id_type}, key long, seed long, place int, before long, after long")
-    with scratch(around, "contexts") as around:
-        several = stored(around.groupBy("seed").agg(F.min("key").alias("least"), F.max("key").alias("greatest"))
-                         .where("least < greatest").select("seed"), "seeds-with-several-contexts")
-        held = first_holders(around)
+    # Each block's tables are removed once the next step has what it needs of them.
+    with scratch() as keep_contexts:
+        with scratch() as keep_seeds:
+            with scratch() as keep:
+                found = keep(texts.where("doc_id is not null").mapInArrow(seeds, f"doc_id {id_type}, seed long"), "seeds")
+                shared = keep(found.groupBy("seed").count().where("count > 1").select("seed"), "shared-seeds")
+                per_text = keep_seeds(found.join(shared.hint("shuffle_hash"), "seed").groupBy("doc_id")
+                                      .agg(F.collect_set("seed").alias("seeds")), "seeds-by-text")
+            around = keep_contexts(texts.join(per_text.hint("merge"), "doc_id").mapInArrow(
+                contexts, f"doc_id {id_type}, key long, seed long, place int, before long, after long"), "contexts")
+        several = keep_contexts(around.groupBy("seed").agg(F.min("key").alias("least"), F.max("key").alias("greatest"))
+                                .where("least < greatest").select("seed"), "seeds-with-several-contexts")
         first = F.col("doc_id") == F.col("first")
-        held = stored(held.select("doc_id", "place", first.alias("is_first"),
-                                  *(F.when(first, F.col(c)).alias(c) for c in ("seed", "before", "after"))), "first-contexts")
-    whole = held.where("not is_first")
-    open_ends = stored(held.where("is_first").join(several.hint("shuffle_hash"), "seed", "left_semi").select(
-        "doc_id", "place", F.explode(F.create_map(F.lit("before"), "before", F.lit("after"), "after")).alias("side", "half")), "open-ends")
-
-    halves = stored(open_ends.groupBy("side", "half").count().where("count > 1").select("side", "half"), "shared-halves")
-    unsettled = stored(open_ends.join(halves.hint("shuffle_hash"), ["side", "half"], "left_semi").groupBy("doc_id")
-                       .agg(*(F.collect_set(F.when(F.col("side") == side, F.col("place"))).alias(side)
-                              for side in ("before", "after"))), "unsettled")
-    single = texts.join(unsettled.hint("merge"), "doc_id").mapInArrow(strings, f"doc_id {id_type}, key long, start int")
-    with scratch(single, "strings") as single:
-        hits = stored(first_holders(single).where("first < doc_id").select("doc_id", "start"), "repeated-strings")
+        held = keep_contexts(first_holders(around, keep_contexts).select(
+            "doc_id", "place", first.alias("is_first"), *(F.when(first, F.col(c)).alias(c) for c in ("seed", "before", "after"))),
+            "first-contexts")
+        whole = stored(held.where("not is_first").select("doc_id", "place"), "repeated-contexts")
+        open_ends = stored(held.where("is_first").join(several.hint("shuffle_hash"), "seed", "left_semi").select(
+            "doc_id", "place", F.explode(F.create_map(F.lit("before"), "before", F.lit("after"), "after")).alias("side", "half")),
+            "open-ends")
+
+    with scratch() as keep:
+        halves = keep(open_ends.groupBy("side", "half").count().where("count > 1").select("side", "half"), "shared-halves")
+        unsettled = keep(open_ends.join(halves.hint("shuffle_hash"), ["side", "half"], "left_semi").groupBy("doc_id")
+                         .agg(*(F.collect_set(F.when(F.col("side") == side, F.col("place"))).alias(side)
+                                for side in ("before", "after"))), "unsettled")
+        single = keep(texts.join(unsettled.hint("merge"), "doc_id").mapInArrow(
+            strings, f"doc_id {id_type}, key long, start int"), "strings")
+        hits = stored(first_holders(single, keep).where("first < doc_id").select("doc_id", "start"), "repeated-strings")
 
     nothing = F.lit(None).cast("int")
     repeats = (whole.select("doc_id", "place", nothing.alias("start"))

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.batches import slices, words_of
-from orderlake.llm.repeats import find_repeats, repeated_symbols
-from orderlake.llm.tables import id_and_text, stored
+from orderlake.llm.repeats import Keep, find_repeats, repeated_symbols
+from orderlake.llm.tables import id_and_text
 from orderlake.llm.windows import word_hashes
 
 SEED = 5
@@ -24,9 +24,9 @@ def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return word_hashes(words), offsets
 
 
-def _first_holders(places: DataFrame) -> DataFrame:
+def _first_holders(places: DataFrame, keep: Keep) -> DataFrame:
     # Stored, since Spark splits a hot key only where both sides of a join come straight from a shuffle.
-    first = stored(places.groupBy("key").agg(F.min("doc_id").alias("first")), "first-holders")
+    first = keep(places.groupBy("key").agg(F.min("doc_id").alias("first")), "first-holders")
     return places.join(first.hint("shuffle_hash"), "key")
 
 

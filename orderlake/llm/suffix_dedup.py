@@ -21,17 +21,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.batches import slices
-from orderlake.llm.repeats import find_repeats, repeated_symbols
-from orderlake.llm.tables import id_and_text, stored
+from orderlake.llm.repeats import Keep, find_repeats, repeated_symbols
+from orderlake.llm.tables import id_and_text
 
-SEED = 24
+SEED = 18  # shorter ones are fewer, but more of them are common by chance
 AT_ONCE = 32 << 10  # bytes of text whose hashes a task holds at a time: few enough for a core's cache
 
 
 class LevelledIndex:
     """Suffix arrays of all batches added so far, smaller ids first."""
 
-    def __init__(self) -> None:
+    def __init__(self, keep: Keep) -> None:
+        self.keep = keep
         self.levels: list[tuple[int, DataFrame]] = []  # how many batches each holds, most first
 
     def add(self, places: DataFrame) -> DataFrame:
@@ -45,18 +46,17 @@ class LevelledIndex:
             earlier = level.select("key", F.col("first").alias("earlier")).hint("merge")
             merged = merged.join(earlier, "key", "left").select("key", F.least("first", "earlier").alias("first"))
         # Stored, since Spark splits a hot key only where both sides of a join come straight from a shuffle.
-        merged = stored(merged, "first-holders") if self.levels else own
+        merged = self.keep(merged, "first-holders") if self.levels else own
         self.levels.append((1, own))
         return merged
 
-    @staticmethod
-    def _array(suffixes: DataFrame) -> DataFrame:
-        return stored(suffixes.groupBy("key").agg(F.min("first").alias("first")).sortWithinPartitions("key"), "suffix-array")
+    def _array(self, suffixes: DataFrame) -> DataFrame:
+        return self.keep(suffixes.groupBy("key").agg(F.min("first").alias("first")).sortWithinPartitions("key"), "suffix-array")
 
 
-def _first_holders(places: DataFrame, bounds: list) -> DataFrame:
+def _first_holders(places: DataFrame, keep: Keep, bounds: list) -> DataFrame:
     """``places`` with the smallest id that has the key, found batch by batch; ``bounds`` lie between the batches."""
-    index, found = LevelledIndex(), []
+    index, found = LevelledIndex(keep), []
     for low, high in zip([None, *bounds], [*bounds, None]):
         inside = F.lit(True) if low is None else F.col("doc_id") > low
         batch = places.where(inside if high is None else inside & (F.col("doc_id") <= high))
@@ -78,7 +78,7 @@ def repeated_bytes(docs: DataFrame, length: int = 50, batches: int = 2, id_col:
     A byte goes if ``length`` bytes around it also occur in a document with a
     smaller id; ``kept`` is what remains, as bytes, since a cut may fall inside
     a character.  Only places near a seed that two documents share (winnowed
-    strings of 24 bytes, of which every repeat holds one) enter the arrays.
+    strings of 18 bytes, of which every repeat holds one) enter the arrays.
     Matches never cross documents and are judged on the input.
 
     Ids must be numbers.  Null and empty texts have no bytes.  Rows repeated

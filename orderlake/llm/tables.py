@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,11 +45,18 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
 
 
 @contextmanager
-def scratch(df: DataFrame, purpose: str) -> Iterator[DataFrame]:
-    """Like ``stored``, but the table is removed at the end of the block, so all that reads it must run inside."""
-    table, path = _write(df, purpose)
+def scratch() -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """A function like ``stored`` whose tables are removed at the end of the block, so all that reads them must run inside."""
+    made: list[tuple[SparkSession, str]] = []
+
+    def keep(df: DataFrame, purpose: str) -> DataFrame:
+        table, path = _write(df, purpose)
+        made.append((df.sparkSession, path))
+        return table
+
     try:
-        yield table
+        yield keep
     finally:
-        folder = df.sparkSession._jvm.org.apache.hadoop.fs.Path(path)
-        folder.getFileSystem(df.sparkSession._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+        for spark, path in made:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
