@@ -45,8 +45,17 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents as often as the mix takes them: sources weigh 5, 2 and 1 in turn and none is repeated."""
-    return only(docs, mix_sources(docs, (5, 2, 1), share=1.0, max_repeats=1).where("copies > 0"))
+    """Every document as often as a mix of 1.5 times the words takes it: not at all, once or twice.
+
+    Sources weigh 5, 2 and 1 in turn.  Documents are known by their id and
+    text together, since ids may be missing or shared.
+    """
+    keyed = docs.withColumn("mix_key", F.md5(F.to_json(F.struct("doc_id", "text"))))
+    taken = (mix_sources(keyed, (5, 2, 1), share=1.5, max_repeats=2, id_col="mix_key").where("copies > 0")
+             .groupBy(F.col("doc_id").alias("taken_key")).agg(F.max("copies").alias("mix_copies")))
+    taken = stored(taken, "taken").hint("merge")
+    return (keyed.join(taken, keyed["mix_key"] == taken["taken_key"])
+            .withColumn("mix_copy", F.explode(F.sequence(F.lit(1), "mix_copies"))).select(docs.columns))
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
