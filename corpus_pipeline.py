@@ -7,7 +7,7 @@ back for the next, so a lost executor never costs more than the stage at work.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.llm.exact_dedup import exact_duplicates
@@ -59,9 +59,11 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents with their SentencePiece ids under merge-dropout."""
+    """All documents with their SentencePiece ids under merge-dropout, each copy of a document cut in its own way."""
     encoder = sampled_encoder(tokenizer_path("piece_bpe_32k.model"), dropout=0.1, seed=1)
-    return docs.withColumn("token_ids", encoder("text")).withColumn("n_tokens", F.size("token_ids"))
+    copy = F.row_number().over(Window.partitionBy("doc_id", F.md5("text")).orderBy("doc_id"))
+    return (docs.withColumn("copy_number", copy).withColumn("token_ids", encoder("text", "doc_id", "copy_number"))
+            .drop("copy_number").withColumn("n_tokens", F.size("token_ids")))
 
 
 STAGES = [

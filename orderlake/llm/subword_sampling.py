@@ -2,7 +2,8 @@
 
 Training on several segmentations of the same text makes a model robust to
 how words are cut.  Here every candidate merge is skipped with a given
-probability, decided by a keyed hash instead of a random generator, so a run
+probability, anew for each occurrence of a word.  A hash of the document, the
+word's position and the seed decides instead of a random generator, so a run
 can be repeated, on other executors too, and another seed gives other cuts.
 """
 
@@ -10,18 +11,24 @@ from __future__ import annotations
 
 import heapq
 import re
-from collections.abc import Callable
+from array import array
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
+from operator import add
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from orderlake.llm.batches import slices
+
 SPACE = "▁"  # how SentencePiece writes a space inside its pieces
-CACHED_CHUNKS = 400_000
+CACHED_CUTS = 400_000
+SHORT = 40  # characters up to which a list of all neighbours is faster than a heap
+LONG = 64  # candidate merges from which a word's cuts are too many to be met again
+NEVER = float("inf")
+STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 class PieceVocabulary:
@@ -44,22 +51,51 @@ class PieceVocabulary:
         inner = any(SPACE in p.lstrip(SPACE) or "\n" in p for p in self.ids)
         self.chunks = re.compile(f"[^{SPACE}]+|{SPACE}" if inner else f"[\n{SPACE}]| *[^ \n{SPACE}]+| +")
 
-    def segment(self, chunk: str, dropout: float, seed: int) -> list[int]:
-        """Merge the best-ranked neighbours first, skipping each candidate that its hash drops."""
+    def segment(self, chunk: str, dropped: Iterable[int] = ()) -> tuple[list[int], int]:
+        """Merge the best-ranked neighbours first; the ids, and how many candidate merges came up.
+
+        ``dropped`` has the numbers, ascending, of the candidates to skip.
+        """
         if chunk == SPACE:  # this character itself, not a space: its bytes keep it apart
-            return [self.byte_ids[b] for b in chunk.encode()]
+            return [self.byte_ids[b] for b in chunk.encode()], 0
         pieces = list(chunk.replace(" ", SPACE))
-        end, ranks = len(pieces), self.ranks
+        met = (self.merge_short if len(pieces) <= SHORT else self.merge_long)(pieces, iter(dropped))
+        found: list[int] = []
+        for piece in filter(None, pieces):
+            found += [self.ids[piece]] if piece in self.ids else [self.byte_ids[b] for b in piece.encode()]
+        return found, met
+
+    def merge_short(self, pieces: list[str], dropped: Iterator[int]) -> int:
+        rank, met, skip = self.ranks.get, 0, next(dropped, -1)
+        pairs = [rank(pair, NEVER) for pair in map(add, pieces, pieces[1:])]
+        while pairs and (best := min(pairs)) != NEVER:
+            i = pairs.index(best)
+            met += 1
+            if met - 1 == skip:
+                skip = next(dropped, -1)
+                pairs[i] = NEVER
+                continue
+            pieces[i] += pieces.pop(i + 1)
+            del pairs[i]
+            if i < len(pairs):
+                pairs[i] = rank(pieces[i] + pieces[i + 1], NEVER)
+            if i:
+                pairs[i - 1] = rank(pieces[i - 1] + pieces[i], NEVER)
+        return met
+
+    def merge_long(self, pieces: list[str], dropped: Iterator[int]) -> int:
+        end, ranks, met, skip = len(pieces), self.ranks, 0, next(dropped, -1)
         after, before = list(range(1, end + 1)), list(range(-1, end - 1))
-        key, limit = xxhash.xxh64_intdigest(chunk, seed), int(dropout * (1 << 32))
-        agenda = [(ranks[pair], i, 2) for i, pair in enumerate(map(str.__add__, pieces, pieces[1:])) if pair in ranks]
+        agenda = [(ranks[pair], i, 2) for i, pair in enumerate(map(add, pieces, pieces[1:])) if pair in ranks]
         heapq.heapify(agenda)
         while agenda:
             _, left, size = heapq.heappop(agenda)
             right = after[left]
             if right >= end or not pieces[left] or len(pieces[left]) + len(pieces[right]) != size:
                 continue  # one of the two has been merged with another since
-            if limit and ((key ^ (left << 20 | size)) * 0x9E3779B97F4A7C15 >> 32 & 0xFFFFFFFF) < limit:
+            met += 1
+            if met - 1 == skip:
+                skip = next(dropped, -1)
                 continue
             pieces[left] += pieces[right]
             pieces[right] = ""
@@ -73,47 +109,127 @@ class PieceVocabulary:
                 pair = pieces[before[left]] + pieces[left]
                 if pair in ranks:
                     heapq.heappush(agenda, (ranks[pair], before[left], len(pair)))
-        found: list[int] = []
-        for piece in filter(None, pieces):
-            found += [self.ids[piece]] if piece in self.ids else [self.byte_ids[b] for b in piece.encode()]
-        return found
+        return met
+
+
+def mixed(keys: np.ndarray) -> np.ndarray:
+    """Evenly spread 64-bit hashes of 64-bit keys."""
+    keys = (keys ^ keys >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
+    keys = (keys ^ keys >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
+    return keys ^ keys >> np.uint64(31)
+
+
+def passed(keys: np.ndarray, dropout: float) -> np.ndarray:
+    """How many candidates pass before the next one is dropped, each being dropped with probability ``dropout``."""
+    if dropout >= 1:
+        return np.zeros(len(keys), np.int64)
+    even = ((mixed(keys) >> np.uint64(11)) + np.uint64(1)) * 2.0 ** -53
+    return np.minimum(np.log(even) / np.log1p(-dropout), 1 << 40).astype(np.int64)
+
+
+class Cuts:
+    """Segmentations of words, found by the word and the candidate merges dropped in it.
+
+    They depend on nothing else, so occurrences that drop the same candidates
+    share one, while each occurrence draws its own.
+    """
+
+    def __init__(self, vocabulary: PieceVocabulary):
+        self.vocabulary = vocabulary
+        self.whole: dict[str, int] = {}  # a word's cut without dropout
+        self.after: dict[int, int] = {}  # the cut that follows from another when one more candidate is dropped
+        self.made: list[tuple[str, tuple[int, ...]]] = []
+        self.pieces, self.starts, self.sizes, self.met = array("i"), array("q"), array("q"), array("q")
+
+    def add(self, word: str, dropped: tuple[int, ...]) -> int:
+        ids, met = self.vocabulary.segment(word, dropped)
+        self.starts.append(len(self.pieces))
+        self.sizes.append(len(ids))
+        self.met.append(met)
+        self.pieces.extend(ids)
+        self.made.append((word, dropped))
+        return len(self.made) - 1
+
+    def draw(self, words: list[str], keys: np.ndarray, dropout: float) -> np.ndarray:
+        """The number of a cut for each word, drawn by its key."""
+        for word in set(words).difference(self.whole):
+            self.whole[word] = self.add(word, ())
+        cuts = np.fromiter(map(self.whole.__getitem__, words), np.int64, len(words))
+        if dropout <= 0:
+            return cuts
+        left, at = np.arange(len(words)), passed(keys, dropout)
+        while len(left):
+            met = np.frombuffer(self.met, np.int64)[cuts[left]]
+            hit = at < met
+            for i in np.flatnonzero(hit & (met > LONG)):
+                word, dropped = self.made[cuts[left[i]]]
+                most = 3 * len(word)  # each merge brings up two more candidates at most
+                more = passed(keys[i] + STEP * np.arange(1, most + 1, dtype=np.uint64), dropout)
+                numbers = at[i] + np.concatenate([[0], np.cumsum(np.minimum(more, most) + 1)])
+                cuts[left[i]] = self.add(word, (*dropped, *numbers[numbers < most].tolist()))
+                hit[i] = False
+            left, at, keys = left[hit], at[hit], keys[hit] + STEP
+            steps = (cuts[left] << 20 | at).tolist()
+            for step in set(steps).difference(self.after):
+                word, dropped = self.made[step >> 20]
+                self.after[step] = self.add(word, (*dropped, step & (1 << 20) - 1))
+            cuts[left] = np.fromiter(map(self.after.__getitem__, steps), np.int64, len(steps))
+            at = at + 1 + passed(keys, dropout)
+        return cuts
+
+    def ids(self, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all ``cuts`` in a row, and the offsets at which each starts and ends."""
+        if not len(cuts):
+            return np.zeros(0, np.int32), np.zeros(1, np.int64)
+        sizes = np.frombuffer(self.sizes, np.int64)[cuts]
+        offsets = np.concatenate([[0], np.cumsum(sizes)])
+        places = np.repeat(np.frombuffer(self.starts, np.int64)[cuts] - offsets[:-1], sizes) + np.arange(offsets[-1])
+        return np.frombuffer(self.pieces, np.int32)[places], offsets
 
 
 @lru_cache(maxsize=2)
-def load_vocabulary(model: bytes) -> tuple[PieceVocabulary, dict]:
-    return PieceVocabulary(model), {}
+def load_vocabulary(model: bytes) -> PieceVocabulary:
+    return PieceVocabulary(model)
+
+
+@lru_cache(maxsize=1)
+def known_cuts(model: bytes) -> list[Cuts]:
+    return [Cuts(load_vocabulary(model))]
 
 
-def sampled_encoder(model_file: str, dropout: float = 0.1, seed: int = 0) -> Callable[[Column], Column]:
+def sampled_encoder(model_file: str, dropout: float = 0.1, seed: int = 0) -> Callable[..., Column]:
     """A column function from text to SentencePiece ids (``array<int>``).
 
-    ``dropout`` 0 gives the model's own segmentation.  Equal words are cut
-    alike under one seed; give each epoch a seed of its own.  Null and empty
-    texts give no ids.  Whatever the dropout, ``decoder`` restores the text.
+    ``dropout`` 0 gives the model's own segmentation.  Further columns, such
+    as the document's id, tell equal texts apart, which are cut alike without
+    them.  Give each epoch a seed of its own.  Null and empty texts give no
+    ids.  Whatever the dropout, ``decoder`` restores the text.
     """
     with open(model_file, "rb") as f:
         model = f.read()
 
     @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        vocabulary, cache = load_vocabulary(model)
-        kept = cache.setdefault((dropout, seed), {})
+    def encode(texts: pa.Array, keys: pa.Array) -> pa.Array:
+        vocabulary, known = load_vocabulary(model), known_cuts(model)
         rows = []
-        for text in texts:
-            chunks = vocabulary.chunks.findall(" " + text.as_py()) if text.is_valid and len(text.as_py()) else []
-            for chunk in chunks:
-                if chunk not in kept:
-                    if len(kept) >= CACHED_CHUNKS:
-                        kept.clear()
-                        kept.update((c, vocabulary.segment(c, dropout, seed)) for c in set(chunks))
-                        break
-                    kept[chunk] = vocabulary.segment(chunk, dropout, seed)
-            rows.append(np.fromiter(chain.from_iterable(map(kept.__getitem__, chunks)), np.int32))
-        offsets = np.cumsum([0, *map(len, rows)])
-        values = np.concatenate(rows) if rows else np.zeros(0, np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values, pa.int32()))
-
-    return encode
+        for batch in slices([pa.RecordBatch.from_arrays([texts, keys], names=["text", "key"])], 1 << 20):
+            if len(known[0].made) > CACHED_CUTS:
+                known[0] = Cuts(vocabulary)
+            words: list[str] = []
+            ends = [0]
+            for text in batch["text"].to_pylist():
+                if text:
+                    words += vocabulary.chunks.findall(" " + text)
+                ends.append(len(words))
+            counts = np.diff(ends)
+            position = np.arange(len(words)) - np.repeat(ends[:-1], counts)
+            of_text = np.repeat(mixed(batch["key"].to_numpy().view(np.uint64)), counts)
+            cuts = known[0].draw(words, mixed(of_text + STEP * position.astype(np.uint64)), dropout)
+            ids, offsets = known[0].ids(cuts)
+            rows.append(pa.ListArray.from_arrays(pa.array(offsets[ends], pa.int32()), pa.array(ids, pa.int32())))
+        return pa.concat_arrays(rows) if rows else pa.array([], pa.list_(pa.int32()))
+
+    return lambda text, *others: encode(text, F.xxhash64(F.lit(seed), text, *others))
 
 
 def decoder(model_file: str) -> Callable[[Column], Column]:
@@ -123,7 +239,7 @@ def decoder(model_file: str) -> Callable[[Column], Column]:
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        table = load_vocabulary(model)[0].bytes
+        table = load_vocabulary(model).bytes
         texts = [b"".join(map(table.__getitem__, row.values.to_numpy().tolist())) if row.is_valid else b"" for row in ids]
         return pa.array([t.decode("utf-8", "replace").removeprefix(" ") for t in texts], pa.string())
 

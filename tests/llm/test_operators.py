@@ -131,6 +131,28 @@ def test_subwords_follow_the_model_without_dropout_and_always_decode(docs, texts
     assert rows[7].one != rows[7].two and len(rows[7].one) > len(rows[7].plain)
 
 
+def test_dropout_cuts_each_occurrence_of_a_word_anew(spark):
+    path = tokenizer("piece_bpe_32k.model")
+    with open(path, "rb") as f:
+        (whole,), _ = subword_sampling.load_vocabulary(f.read()).segment(" the")
+    docs = spark.createDataFrame([(i, " ".join(["the"] * 500)) for i in range(8)], "doc_id long, text string")
+    ids = docs.select(subword_sampling.sampled_encoder(path, 0.1, 1)("text", "doc_id").alias("ids"))
+    rows = [r.ids for r in ids.collect()]
+    assert rows == [r.ids for r in ids.collect()]
+    assert len(set(map(tuple, rows))) == 8
+    assert all(300 < row.count(whole) < 480 for row in rows)
+
+
+def test_short_and_long_words_merge_alike():
+    with open(tokenizer("piece_bpe_32k.model"), "rb") as f:
+        vocabulary = subword_sampling.load_vocabulary(f.read())
+    for word in ("▁internationalisation", "▁aaaaaaaaaaaaa", "▁understanding"):
+        for dropped in ((), (0,), (1, 4), (2, 3, 7)):
+            short, long = list(word), list(word)
+            met = vocabulary.merge_short(short, iter(dropped)), vocabulary.merge_long(long, iter(dropped))
+            assert met[0] == met[1] and short == [p for p in long if p]
+
+
 def test_simhash_groups_match_brute_force(docs, texts):
     got = by_id(simhash_dedup.near_duplicates(docs))
     lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")

@@ -36,3 +36,10 @@ def test_mixing_brings_each_source_to_its_target(spark):
     # 1.5 times 900 documents: a and b are full at two copies each, and c has the rest.
     assert Counter(r.source for r in mixed) == pytest.approx({"a": 800, "b": 200, "c": 350}, abs=3)
     assert max(Counter(mixed).values()) == 2
+
+
+def test_copies_of_a_document_are_cut_differently(spark):
+    text = " ".join(["international understanding"] * 20)
+    docs = spark.createDataFrame([(1, text)] * 2, "doc_id long, text string")
+    first, second = corpus_pipeline.encode(spark, docs, "").collect()
+    assert first.token_ids != second.token_ids
