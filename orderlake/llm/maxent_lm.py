@@ -229,12 +229,13 @@ def score_texts(docs: DataFrame, held_out: Column, head_words: int = 200_000, id
 
     scored = stored(rows.mapInArrow(
         score, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, held_out boolean, n_tokens long, n_known long, "
-               "word_logs double, class_logs double, rare array<string>"), "lm-scores")
-    found = (scored.select(F.col("doc_id").alias("rare_id"), F.explode("rare").alias("word"))
-             .join(counts.where(F.col("n") < least), "word").groupBy("rare_id")
+               "word_logs double, class_logs double, rare array<string>")
+        .withColumn("row", F.monotonically_increasing_id()), "lm-scores")  # ids may be missing or shared
+    found = (scored.select(F.col("row").alias("rare_row"), F.explode("rare").alias("word"))
+             .join(counts.where(F.col("n") < least), "word").groupBy("rare_row")
              .agg(F.count(F.lit(1)).alias("rare_known"), F.sum(F.log10(F.col("n") + 1)).alias("rare_logs")))
     word_logs = F.col("word_logs") + F.coalesce("rare_logs", F.lit(0.0))
-    return scored.drop("rare").join(found, F.col("doc_id") == F.col("rare_id"), "left").select(
+    return scored.drop("rare").join(found, F.col("row") == F.col("rare_row"), "left").select(
         "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (word_logs - F.col("n_tokens") * float(np.log10(total + distinct + 1))).alias("base_score"),

@@ -225,6 +225,13 @@ def test_language_model_beats_single_words_on_held_out_texts(spark):
     assert (got[900].n_tokens, got[900].n_known, got[900].train_tokens) == (1, 1, total)
 
 
+def test_rare_words_count_for_their_own_row(spark):
+    rows = [(1, "a a a b"), (1, "a a c d e"), (None, "a a f g"), (None, "a h")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = maxent_lm.score_texts(docs, F.lit(False), head_words=2).collect()
+    assert sorted((r.doc_id or 0, r.n_tokens, r.n_known) for r in got) == [(0, 3, 3), (0, 5, 5), (1, 5, 5), (1, 6, 6)]
+
+
 def test_quality_classifier_on_held_out_labels(spark):
     def text(i: int) -> str:
         good = passage(1000 + i, 60, 50)
