@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.tables import stored
+from orderlake.session import new_work_dir
 
 SHAPE = ["symbols", "capitals", "stops", "distinct", "short"]
 
@@ -47,7 +48,11 @@ def fit_text_classifier(labelled: DataFrame, max_words: int = 30_000, min_docume
               telling,
               VectorAssembler(inputCols=[*SHAPE, "telling"], outputCol="features"),
               LogisticRegression(labelCol="good", regParam=1e-4, maxIter=30)]
-    return Pipeline(stages=stages).fit(with_shape(labelled))
+    fitted = Pipeline(stages=stages).fit(with_shape(labelled))
+    # A fitted model also holds its training summary and so the whole session; the stored one can be sent to the executors.
+    path = new_work_dir(labelled.sparkSession, "quality-model")
+    fitted.save(path)
+    return PipelineModel.load(path)
 
 
 def log_odds(p: Column) -> Column:

@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm import (exact_dedup, maxent_lm, mixing, quality_classifier, quality_rules, simhash_dedup,
-                           subword_sampling, substring_dedup, suffix_dedup, token_counts)
+from orderlake.llm import (exact_dedup, lexical_search, maxent_lm, mixing, quality_classifier, quality_rules, simhash_dedup,
+                           subword_sampling, substring_dedup, suffix_dedup, token_counts, web_archives)
+from orderlake.session import new_work_dir
 from orderlake.sources.raw import read_table
 
 
@@ -78,3 +79,21 @@ def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What remains of every document without passages of 13 words that an earlier document has."""
     return substring_dedup.repeated_passages(read_table(spark, tables_dir, "documents"), 13).drop("kept_text")
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every page stands in web archives that store equal pages once, as read back from them."""
+    pages = read_table(spark, tables_dir, "pages")
+    records = pages.select("page_id", F.concat(F.lit("urn:page:"), "page_id").alias("record_id"), F.col("url").alias("target_uri"),
+                           F.col("html").alias("payload"))
+    folder = new_work_dir(spark, "archives")
+    web_archives.write_archives(web_archives.resolve_revisits(records, first_by="page_id"), folder)
+    number = lambda uri: F.replace(uri, F.lit("urn:page:"), F.lit("")).cast("long")
+    return web_archives.read_archives(spark, folder).select(
+        number("record_id").alias("page_id"), F.regexp_extract("http_header", r"Content-Length: (\d+)", 1).cast("long").alias("payload_bytes"),
+        "payload_digest", "record_type", number("refers_to").alias("refers_to"))
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.search(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))

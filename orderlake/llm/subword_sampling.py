@@ -229,7 +229,8 @@ def sampled_encoder(model_file: str, dropout: float = 0.1, seed: int = 0) -> Cal
             rows.append(pa.ListArray.from_arrays(pa.array(offsets[ends], pa.int32()), pa.array(ids, pa.int32())))
         return pa.concat_arrays(rows) if rows else pa.array([], pa.list_(pa.int32()))
 
-    return lambda text, *others: encode(text, F.xxhash64(F.lit(seed), text, *others))
+    once = encode.asNondeterministic()  # Spark would otherwise repeat it for each use of its result
+    return lambda text, *others: once(text, F.xxhash64(F.lit(seed), text, *others))
 
 
 def decoder(model_file: str) -> Callable[[Column], Column]:

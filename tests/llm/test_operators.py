@@ -267,3 +267,14 @@ def test_repeated_rows_and_missing_ids(docs):
     assert len(passages) == 6 and {r.n_removed > 0 for r in passages if r.doc_id == 8} == {True}
     assert {r.n_removed for r in passages if r.doc_id != 8} == {0}
     assert {r.n_removed for r in suffix_dedup.repeated_bytes(odd).collect() if r.doc_id != 8} == {0}
+
+
+def test_quality_runs_in_a_session_that_has_observed_a_write(spark, sf0001):
+    from pyspark.sql import Observation
+
+    seen = Observation("rows")
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get["n"] == 3
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet")
+    labels = spark.read.parquet(f"{sf0001}/labels.parquet").select("doc_id", (F.col("quality") == 1).alias("good"))
+    assert quality_classifier.classify_quality(docs, labels, "source", "lang").count() == docs.count()
