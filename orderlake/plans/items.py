@@ -41,10 +41,9 @@ def run_item_validation(lines: DataFrame, orders: DataFrame, store: TableStore,
 
     * rejects, partitioned by reason, replace those of any earlier run;
     * the loaded lines are appended (``mode="append"``) to the validated
-      table under ``load_id``, so a rerun after a stop skips a load that
-      already committed; ``mode="overwrite"`` replaces the table instead;
-    * the stage counts go to the audit table with the run's start time; a
-      skipped load counts 0 loaded rows.
+      table under ``load_id``, so a rerun replaces the rows of the same load;
+      ``mode="overwrite"`` replaces the table instead;
+    * the stage counts go to the audit table with the run's start time.
 
     The distinct classified lines feed all three outputs, so they are
     persisted once; the raw lines are read again only for the rows with
@@ -54,7 +53,7 @@ def run_item_validation(lines: DataFrame, orders: DataFrame, store: TableStore,
     run = validate_items(lines, orders, strict=strict, persist=True)
     try:
         store.write(REJECTS_TABLE, run.rejects(), mode="overwrite", partition_by=["reject_reason"])
-        written = store.write(VALIDATED_TABLE, run.loaded(), mode=mode, load_id=load_id) or 0
+        written = store.write(VALIDATED_TABLE, run.loaded(), mode=mode, load_id=load_id)
         rows = [(stage, written if stage == "loaded" else n) for stage, n in run.stage_count_rows()]
     finally:
         run.unpersist()
@@ -62,9 +61,9 @@ def run_item_validation(lines: DataFrame, orders: DataFrame, store: TableStore,
     log.info("order items: %d duplicate lines removed", counts["duplicate"])
     spark = lines.sparkSession
     audit = spark.createDataFrame(
-        [(load_id or "", started, "strict" if strict else "gated", stage, n) for stage, n in rows],
-        "load_id string, started_at timestamp_ntz, mode string, stage string, row_count bigint")
-    store.write(AUDIT_TABLE, audit, mode="append")
+        [(started, "strict" if strict else "gated", stage, n) for stage, n in rows],
+        "started_at timestamp_ntz, mode string, stage string, row_count bigint")
+    store.write(AUDIT_TABLE, audit, mode="append", load_id=f"{load_id or 'load'} {started:%Y-%m-%d %H.%M.%S.%f}")
     return ItemLoad(counts["loaded"], counts["duplicate"], counts)
 
 

@@ -43,7 +43,7 @@ def _write(store: TableStore, table: str, tagged: DataFrame, columns: list[str],
     finally:
         tagged.unpersist()
     log.info("%s: %s rows loaded", table, written)
-    return written or 0
+    return written
 
 
 def run_shoppers_load(shoppers: DataFrame, store: TableStore, mode: str = "overwrite",

@@ -31,36 +31,34 @@ def run_payments_masking(payments: DataFrame, store: TableStore, policy: str = "
 
     Messages with an unparseable payment time go to the quarantine table
     (with the masked card only).  Both writes carry ``load_id``, so a rerun
-    after a stop does not load twice.  The feed is read once for each: the job
+    replaces the rows of the same load.  The feed is read once for each: the job
     has no shuffle, so a second read costs less than keeping the whole feed.
     Returns the rows written.
     """
     masked = ops.with_masking(payments, policy)
     store.write(QUARANTINE_TABLE, ops.quarantine(masked), mode=mode, load_id=load_id)
     written = store.write(MASKED_TABLE, ops.loadable(masked), mode=mode, load_id=load_id)
-    if written is None:
-        log.info("payments: load %s already committed; nothing written", load_id)
-        return 0
     log.info("payments: %d rows written to %s", written, MASKED_TABLE)
     return written
 
 
 def run_latest_upsert(payments: DataFrame, store: TableStore, policy: str = "exact16",
-                      load_id: str | None = None) -> int | None:
+                      load_id: str | None = None) -> int:
     """Merge the latest masked message of each payment into the latest table.
 
     The table is merged on read: each batch appends only its own latest
     message per payment (O(batch) to write), under its load id so a replayed
-    batch is skipped, and :func:`read_latest` keeps the message with the
+    batch replaces itself, and :func:`read_latest` keeps the message with the
     greatest received_at per payment.  A stored row is therefore replaced
-    only by a later message, whatever the order of the batches.
+    only by a later message, whatever the order of the batches.  Do not read
+    the stored files directly: they hold several rows of one payment.
     :func:`compact_latest`, run on a schedule of its own, keeps reads cheap.
     """
     return store.write(LATEST_TABLE, ops.latest_masked(payments, policy), mode="append", load_id=load_id)
 
 
-def compact_latest(store: TableStore) -> int | None:
-    """Rewrite the stored messages, atomically, as one row per payment."""
+def compact_latest(store: TableStore) -> int:
+    """Rewrite the stored messages as one row per payment."""
     return store.compact(LATEST_TABLE, reduce=ops.latest_per_payment)
 
 

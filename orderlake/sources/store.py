@@ -1,185 +1,94 @@
-"""A folder of loaded tables with all-or-nothing writes.
-
-Each table is a folder.  Every write goes into a new sub-folder whose name
-starts with a rising sequence number, the write mode and a load id.  Spark's
-job commit writes the ``_SUCCESS`` marker only after every task has
-committed, and readers take only folders that hold it, so a reader never sees
-half a load, and a load that was stopped leaves nothing visible behind.
-
-* ``overwrite`` starts a new version of the table; earlier folders stay on
-  disk (for rollback and audit) but are no longer read.
-* ``append`` adds a folder on top of the current version.
-* A write whose ``load_id`` is already committed (in any version) is
-  skipped, so rerunning a stopped job leaves exactly one complete load.
-* ``compact`` rewrites the current version as one folder, for tables that
-  grow by many small appends (one per streaming micro-batch).
-
-Without a table format on the classpath this gives the two guarantees the
-loads need (atomic visibility and idempotent reruns) with plain Parquet.
-It assumes one writer per table at a time (a job, or one streaming query);
-old versions are kept, and removing them is left to the operator.
+"""A folder of loaded tables, each a Parquet table partitioned by load.
+
+Every load writes its own partition with Spark's dynamic partition overwrite:
+the new files are staged and take the partition's place when the job commits.
+Running a load again therefore leaves its rows once, and other loads stay as
+they are.
 """
 
 from __future__ import annotations
 
-import re
-import time
 import uuid
 from collections.abc import Callable
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_MODES = ("overwrite", "append")
-_NAME = re.compile(r"^(\d{20})-(overwrite|append)-(.+)$")
-
+from orderlake.session import new_work_dir
 
-def safe_load_id(load_id: str) -> str:
-    """``load_id`` as part of a folder name; different ids never meet."""
-    return re.sub(r"[^A-Za-z0-9.-]", lambda m: "__" if m[0] == "_" else f"_{ord(m[0]):x}_", load_id)
+LOAD = "load_id"
 
 
 class TableStore:
-    """Tables below ``root``; see the module docstring for the layout."""
+    """Tables below ``root``, as ``<root>/<table>/load_id=<load>``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        jvm = spark.sparkContext._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
-        self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    # -- layout -----------------------------------------------------------
     def table_path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _committed(self, name: str, all_versions: bool = False) -> list[tuple[str, str, str]]:
-        """Committed folders of the current version (or of every version),
-        oldest first, as (mode, load id, path)."""
-        path = self._Path(self.table_path(name))
-        if not self._fs.exists(path):
-            return []
-        found = []
-        for status in self._fs.listStatus(path):
-            if not status.isDirectory():
-                continue
-            folder = status.getPath().getName()
-            m = _NAME.match(folder)
-            if not m:
-                continue
-            if not self._fs.exists(self._Path(status.getPath(), "_SUCCESS")):
-                continue
-            found.append((m.group(1), m.group(2), m.group(3), status.getPath().toString()))
-        found.sort()
-        last_base = 0 if all_versions else max((i for i, f in enumerate(found) if f[1] == "overwrite"), default=0)
-        return [(mode, load, p) for _, mode, load, p in found[last_base:]]
-
     def exists(self, name: str) -> bool:
-        return bool(self._committed(name))
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.table_path(name))
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
 
-    def load_ids(self, name: str) -> list[str]:
-        """Load ids of the current version."""
-        return [load for _, load, _ in self._committed(name)]
-
-    def has_load(self, name: str, load_id: str) -> bool:
-        """True when a write under ``load_id`` has committed (in any version).
+    def _rows(self, name: str, schema: T.StructType | None = None) -> DataFrame:
+        """The table with its load ids, which stay text whatever they look like."""
+        schema = schema or self.spark.read.parquet(self.table_path(name)).schema
+        columns = [f for f in schema.fields if f.name != LOAD]
+        return self.spark.read.schema(T.StructType([*columns, T.StructField(LOAD, T.StringType())])).parquet(self.table_path(name))
 
-        One listing of the table folder; only folders named for this load id
-        are checked for the commit marker, so the cost does not grow with the
-        number of committed loads beyond the listing itself.
-        """
-        load = safe_load_id(load_id)
-        path = self._Path(self.table_path(name))
-        if not self._fs.exists(path):
-            return False
-        for status in self._fs.listStatus(path):
-            m = _NAME.match(status.getPath().getName())
-            if m and m.group(3) == load and self._fs.exists(self._Path(status.getPath(), "_SUCCESS")):
-                return True
-        return False
-
-    def history_ids(self, name: str) -> list[str]:
-        """Load ids of every committed write, older versions included.
-
-        A job that builds each version from the previous one (a merge) uses
-        this as the record of the batches it has already merged: publishing
-        the version and recording the batch are then one atomic commit.
-        """
-        return [load for _, load, _ in self._committed(name, all_versions=True)]
-
-    # -- reading and writing ----------------------------------------------
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
-        parts = [p for _, _, p in self._committed(name)]
-        if not parts:
-            if schema is None:
-                raise FileNotFoundError(f"table {name!r} has no committed data below {self.root}")
-            return self.spark.createDataFrame([], schema)
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(*parts)
+        """All loads of ``name``; ``schema`` spares looking into a file and is needed where no load had a row."""
+        return self._rows(name, schema).drop(LOAD)
+
+    def load_ids(self, name: str) -> list[str]:
+        return sorted(r[0] for r in self._rows(name).select(LOAD).distinct().collect())
 
     def register(self, name: str, view: str | None = None, schema: T.StructType | None = None) -> DataFrame:
-        """Expose the current version of ``name`` to SQL as a temporary view."""
+        """Expose ``name`` to SQL as a temporary view."""
         df = self.read(name, schema)
         df.createOrReplaceTempView(view or name)
         return df
 
-    def write(self, name: str, df: DataFrame, mode: str = "errorifexists",
-              load_id: str | None = None, partition_by: list[str] | None = None) -> int | None:
-        """Write ``df`` as one committed folder.
-
-        Returns the number of rows written, counted by an observation on the
-        write itself (no second pass), or None when the load was skipped.
+    def write(self, name: str, df: DataFrame, mode: str = "errorifexists", load_id: str | Column | None = None,
+              partition_by: list[str] | None = None) -> int:
+        """Write ``df`` and return its number of rows, counted by the write itself.
 
-        ``errorifexists`` refuses to write over a table that has data, so the
-        caller chooses what a rerun does.
+        * ``append`` replaces the partition of ``load_id``, or adds a new one without an id.  A column as
+          ``load_id`` deals the rows out to several loads, each of which is replaced.
+        * ``overwrite`` replaces the whole table; ``partition_by`` may then split it further.
+        * ``errorifexists`` refuses to write to a table that is there, so the caller chooses what a rerun does.
         """
-        if mode == "errorifexists":
-            if self.exists(name):
-                raise FileExistsError(f"table {name!r} already exists below {self.root}")
-            mode = "overwrite"
-        if mode not in _MODES:
+        if mode == "errorifexists" and self.exists(name):
+            raise FileExistsError(f"table {name!r} already exists below {self.root}")
+        if mode not in ("append", "overwrite", "errorifexists"):
             raise ValueError(f"unknown write mode {mode!r}")
-        load = safe_load_id(load_id) if load_id else uuid.uuid4().hex
-        if load_id and self.has_load(name, load_id):
-            return None
-        folder = f"{self._next_sequence(name):020d}-{mode}-{load}"
+        load = load_id if isinstance(load_id, Column) else F.lit(load_id or uuid.uuid4().hex)
         observed = Observation(f"rows_{uuid.uuid4().hex}")
-        writer = df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{self.table_path(name)}/{folder}")
-        return int(observed.get["rows"])
-
-    def _next_sequence(self, name: str) -> int:
-        """Above every sequence in the table, even if this machine's clock is behind."""
-        path = self._Path(self.table_path(name))
-        names = [s.getPath().getName() for s in self._fs.listStatus(path)] if self._fs.exists(path) else []
-        return max([time.time_ns(), *(int(m.group(1)) + 1 for m in map(_NAME.match, names) if m)])
-
-    def version_size(self, name: str) -> int:
-        """Number of committed folders in the current version."""
-        return len(self._committed(name))
-
-    def compact(self, name: str, reduce: Callable[[DataFrame], DataFrame] | None = None,
-                files: int | None = None) -> int | None:
-        """Rewrite the current version of ``name`` as one new version.
-
-        ``reduce`` folds the rows first (for tables merged on read, such as
-        one row per key taken from many appended batches).  Readers switch to
-        the compacted folder atomically when it commits; the load ids of the
-        compacted appends stay in the history, so replays of those loads are
-        still skipped.  ``files`` sets the number of output files.  Returns
-        the rows written.
+        (df.withColumn(LOAD, load).observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic" if mode == "append" else "static")
+         .partitionBy(LOAD, *(partition_by or [])).parquet(self.table_path(name)))
+        rows = int(observed.get["rows"])
+        if not rows and mode == "append" and isinstance(load_id, str):
+            self._empty(name, df, load_id)
+        return rows
+
+    def _empty(self, name: str, df: DataFrame, load_id: str) -> None:
+        """Empty the partition of a load that has no rows any more; dynamic overwrite only touches partitions with rows."""
+        earlier = self._rows(name, df.schema).where(F.col(LOAD) == load_id).select("_metadata.file_path").first()
+        if earlier:
+            df.limit(0).write.mode("overwrite").parquet(unquote(earlier[0]).rsplit("/", 1)[0])
+
+    def compact(self, name: str, reduce: Callable[[DataFrame], DataFrame]) -> int:
+        """Replace all loads of a table that is read through ``reduce`` by one load of the reduced rows.
+
+        They are first written aside, as Spark cannot overwrite a whole table that it is reading;
+        should the job be stopped, that copy below the checkpoint folder still has them.
         """
-        parts = self._committed(name)
-        if len(parts) <= 1:
-            return None
-        df = self.read(name)
-        if reduce is not None:
-            df = reduce(df)
-        if files:
-            df = df.repartition(files)
-        return self.write(name, df, mode="overwrite", load_id=f"compact-{parts[-1][1]}-{len(parts)}")
+        copy = new_work_dir(self.spark, f"compact-{name}")
+        reduce(self.read(name)).write.parquet(copy)
+        return self.write(name, self.spark.read.parquet(copy), mode="overwrite", load_id="compacted")

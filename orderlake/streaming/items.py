@@ -1,15 +1,12 @@
-"""Streaming order-item validation: each distinct valid line loads once.
-
-Spark's state store remembers every line seen so far: the stream is counted
-per line (nulls included) in update mode, so each micro-batch yields the new
-running copy count of just the lines it touched.  Those counts are
-classified (null, invalid, unknown order, loaded) and appended under the
-batch's load id, O(batch) per batch.  The loaded lines and the rejects are
-read from each line's latest count: a line with nulls gives that many
-``null_value`` rows, a null-free line gives ``count - 1`` ``duplicate`` rows
-and, if its kept copy is removed, one ``invalid`` or ``unknown_order`` row.
-This equals the batch validation over everything received so far, whatever
-the arrival order and batch split.
+"""Streaming order-item validation: each distinct valid line loads once, each removed row is set aside once.
+
+The stream is read twice in one query: as it is, and through Spark's
+streaming de-duplication, whose state remembers every complete line seen so
+far and lets only its first copy pass.  Comparing the two in a batch tells how
+many copies of a line are repeats, of this batch or of any earlier one.  The
+first copies are classified as in the batch validation.  Loaded lines and
+removed rows are appended under the batch's load id, so a replayed batch
+replaces itself.
 """
 
 from __future__ import annotations
@@ -17,21 +14,16 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from orderlake.operators.expand import repeat_rows
 from orderlake.operators.validation import LINE, any_null, positive
+from orderlake.plans.items import REJECTS, REJECTS_TABLE, VALIDATED_TABLE
 from orderlake.schemas import ORDER_LINES
 from orderlake.session import new_work_dir
 from orderlake.sources.raw import read_table
 from orderlake.sources.store import TableStore
 from orderlake.streaming.runner import read_stream, run_until_caught_up, table_source
 
-COUNTS_TABLE = "order_line_counts"
-COUNTS = T.StructType(ORDER_LINES.fields + [
-    T.StructField("copies", T.LongType()), T.StructField("stage", T.StringType()),
-    T.StructField("batch_seq", T.LongType())])
-
 
 def known_order_ids(orders: DataFrame) -> DataFrame:
     """Distinct non-null order ids, flagged, for the known-order lookup."""
@@ -39,26 +31,25 @@ def known_order_ids(orders: DataFrame) -> DataFrame:
             .withColumn("_known", F.lit(True)))
 
 
-def classify_counts(counts: DataFrame, known: DataFrame) -> DataFrame:
-    """Stage of each counted line: null_value, invalid, unknown_order or loaded.
-
-    ``known`` is the output of :func:`known_order_ids`.
-    """
-    complete = counts.where(~any_null()).join(known, "order_id", "left").withColumn(
-        "stage", F.when(~positive(), "invalid").when(F.col("_known").isNull(), "unknown_order").otherwise("loaded"))
-    with_nulls = counts.where(any_null()).withColumn("stage", F.lit("null_value"))
-    return complete.select(*LINE, "copies", "stage").unionByName(with_nulls.select(*LINE, "copies", "stage"))
+def with_first_copies(lines: DataFrame) -> DataFrame:
+    """``lines`` with ``is_first`` false, and once more with it true the first copy of each complete line."""
+    first = lines.where(~any_null()).dropDuplicates(LINE)
+    return lines.withColumn("is_first", F.lit(False)).unionByName(first.withColumn("is_first", F.lit(True)))
 
 
-def latest_counts(counts: DataFrame) -> DataFrame:
-    """Each line's classification and copy count from its latest batch.
+def classify_batch(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """Each line of a batch with its ``stage`` and the number of ``copies`` at that stage.
 
-    Lines are grouped null-safely: a null in a line is a value of the key.
+    ``rows`` is a batch of :func:`with_first_copies` and ``known`` the output of
+    :func:`known_order_ids`.
     """
-    m = F.max(F.struct("batch_seq", "copies", "stage")).alias("m")
-    return (counts.groupBy(*LINE).agg(m)
-            .select(*LINE, F.col("m.copies").alias("copies"), F.col("m.stage").alias("stage"),
-                    F.col("m.batch_seq").alias("batch_seq")))
+    counted = rows.groupBy(*LINE).agg(F.count_if(~F.col("is_first")).alias("received"), F.count_if("is_first").alias("first"))
+    kept = (F.when(~positive(), "invalid").when(F.col("_known").isNull(), "unknown_order").otherwise("loaded"))
+    complete = counted.where(~any_null()).join(known, "order_id", "left").select(*LINE, F.explode(F.array(
+        F.struct(kept.alias("stage"), F.col("first").alias("copies")),
+        F.struct(F.lit("duplicate").alias("stage"), (F.col("received") - F.col("first")).alias("copies")))).alias("s")).select(*LINE, "s.*")
+    nulls = counted.where(any_null()).select(*LINE, F.lit("null_value").alias("stage"), F.col("received").alias("copies"))
+    return complete.unionByName(nulls).where("copies > 0")
 
 
 def stream_item_validation(spark: SparkSession, source: str, known_orders: DataFrame, store: TableStore,
@@ -70,49 +61,30 @@ def stream_item_validation(spark: SparkSession, source: str, known_orders: DataF
     """
     known = known_order_ids(known_orders).persist(StorageLevel.MEMORY_AND_DISK)
 
-    def batch(changed: DataFrame, batch_id: int, load: str) -> None:
-        if store.has_load(COUNTS_TABLE, load):
-            # Already stored: run the batch anyway so the state store commits.
-            changed.write.format("noop").mode("overwrite").save()
-            return
-        if batch_id == 0 and store.exists(COUNTS_TABLE):
-            raise ValueError(f"{store.root}/{COUNTS_TABLE} holds another stream's running figures; "
-                             "restart that stream with its own checkpoint, or use a new store")
-        rows = classify_counts(changed, known).withColumn("batch_seq", F.lit(batch_id).cast("bigint"))
-        store.write(COUNTS_TABLE, rows, mode="append", load_id=load)
-
-    counts = (read_stream(spark, source, ORDER_LINES, max_files_per_trigger)
-              .groupBy(*LINE).agg(F.count(F.lit(1)).alias("copies")))
+    def batch(rows: DataFrame, batch_id: int, load: str) -> None:
+        staged = classify_batch(rows, known).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            store.write(VALIDATED_TABLE, staged.where("stage = 'loaded'").select(*LINE), mode="append", load_id=load)
+            removed = repeat_rows(staged.where("stage <> 'loaded'").withColumnRenamed("stage", "reject_reason"), "copies")
+            store.write(REJECTS_TABLE, removed, mode="append", load_id=load)
+        finally:
+            staged.unpersist()
+
     try:
-        run_until_caught_up(counts, batch, checkpoint, "order_items_stream_validation", output_mode="update")
+        run_until_caught_up(with_first_copies(read_stream(spark, source, ORDER_LINES, max_files_per_trigger)), batch, checkpoint,
+                            "order_items_stream_validation")
     finally:
         known.unpersist()
 
 
-def _current(store: TableStore) -> DataFrame:
-    return latest_counts(store.read(COUNTS_TABLE, COUNTS))
-
-
-def compact_counts(store: TableStore) -> int | None:
-    """Rewrite the counts as one row per line; run on a schedule of its own, not by the stream."""
-    return store.compact(COUNTS_TABLE, reduce=latest_counts)
-
-
 def read_loaded(store: TableStore) -> DataFrame:
     """Distinct valid lines with a known order, loaded once each."""
-    return _current(store).where(F.col("stage") == "loaded").select(*LINE)
+    return store.read(VALIDATED_TABLE, ORDER_LINES)
 
 
 def read_rejects(store: TableStore) -> DataFrame:
     """Every removed row so far with its first reason."""
-    current = _current(store)
-    nulls = repeat_rows(current.where(F.col("stage") == "null_value").select(*LINE, "copies"), "copies") \
-        .withColumn("reject_reason", F.lit("null_value"))
-    complete = current.where(F.col("stage") != "null_value")
-    duplicates = repeat_rows(complete.select(*LINE, (F.col("copies") - 1).alias("_dups")), "_dups") \
-        .withColumn("reject_reason", F.lit("duplicate"))
-    removed = complete.where(F.col("stage") != "loaded").select(*LINE, F.col("stage").alias("reject_reason"))
-    return nulls.unionByName(duplicates).unionByName(removed)
+    return store.read(REJECTS_TABLE, REJECTS)
 
 
 def order_items_stream_validation(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -33,16 +33,13 @@ def stream_customer_summary(spark: SparkSession, source: str, store: TableStore,
 
     Each micro-batch carries the new running totals of the customers it
     touched (update mode).  They are appended with the batch number, under
-    the batch's load id so a replay is skipped; reading keeps each
-    customer's totals from the latest batch (:func:`read_summary`).  Writes
-    are O(batch); :func:`compact_totals` is a job of its own.
+    the batch's load id so a replay replaces itself; reading keeps each
+    customer's totals from the latest batch (:func:`read_summary`), so do not
+    read the stored files directly.  Writes are O(batch);
+    :func:`compact_totals` is a job of its own.
     """
     def batch(changed: DataFrame, batch_id: int, load: str) -> None:
-        if store.has_load(STATE_TABLE, load):
-            # Already stored: run the batch anyway so the state store commits.
-            changed.write.format("noop").mode("overwrite").save()
-            return
-        if batch_id == 0 and store.exists(STATE_TABLE):
+        if batch_id == 0 and store.exists(STATE_TABLE) and store.load_ids(STATE_TABLE) != [load]:
             raise ValueError(f"{store.root}/{STATE_TABLE} holds another stream's running figures; "
                              "restart that stream with its own checkpoint, or use a new store")
         rows = changed.select("customer_id", F.col("order_count").cast("bigint"),
@@ -54,8 +51,8 @@ def stream_customer_summary(spark: SparkSession, source: str, store: TableStore,
     run_until_caught_up(stream, batch, checkpoint, "customer_summary_stream", output_mode="update")
 
 
-def compact_totals(store: TableStore) -> int | None:
-    """Rewrite the totals, atomically, as one row per customer."""
+def compact_totals(store: TableStore) -> int:
+    """Rewrite the totals as one row per customer."""
     return store.compact(STATE_TABLE, reduce=latest_totals)
 
 

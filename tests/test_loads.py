@@ -62,7 +62,8 @@ def test_load_ids_never_meet(spark):
     store = TableStore(spark, new_work_dir(spark, "test-ids"))
     for load_id in ("a/b", "a b", "a_b", "a_2f_b"):
         assert store.write("t", spark.range(1), mode="append", load_id=load_id) == 1
-    assert store.write("t", spark.range(1), mode="append", load_id="a/b") is None
+    assert store.write("t", spark.range(1), mode="append", load_id="a/b") == 1
+    assert store.read("t").count() == 4 and store.load_ids("t") == sorted(["a/b", "a b", "a_b", "a_2f_b"])
 
 
 def test_summary_rerun_replaces(spark, sf0001):
@@ -153,21 +154,22 @@ def test_orders_load_rejects_every_row_of_a_shared_id(spark):
 
 
 
-def test_store_commits_skips_replays_and_compacts(spark, tmp_path):
+def test_store_replaces_a_load_that_runs_again(spark, tmp_path):
     store = TableStore(spark, str(tmp_path / "store"))
-    df = spark.createDataFrame([(1,), (2,)], "x int")
-    assert store.write("t", df, mode="append", load_id="b1") == 2
-    assert store.write("t", df, mode="append", load_id="b2") == 2
-    assert store.write("t", df, mode="append", load_id="b1") is None
-    assert store.compact("t") == 4
-    assert store.write("t", df, mode="append", load_id="b2") is None
-    assert store.read("t").count() == 4
-    # A folder without Spark's commit marker (a stopped write) is never read.
-    df.write.parquet(str(tmp_path / "store" / "t" / "99999999999999999999-append-partial"))
-    (tmp_path / "store" / "t" / "99999999999999999999-append-partial" / "_SUCCESS").unlink()
-    assert store.read("t").count() == 4
+    numbers = lambda *xs: spark.createDataFrame([(x,) for x in xs], "x int")
+    rows = lambda: sorted(r.x for r in store.read("t").collect())
+    assert store.write("t", numbers(1, 2), mode="append", load_id="2025-01-01") == 2
+    assert store.write("t", numbers(3, 4), mode="append", load_id="b/2") == 2
+    assert store.write("t", numbers(5), mode="append", load_id="2025-01-01") == 1
+    assert rows() == [3, 4, 5] and store.load_ids("t") == ["2025-01-01", "b/2"]
+    assert store.write("t", numbers(1).limit(0), mode="append", load_id="b/2") == 0
+    assert rows() == [5]
     with pytest.raises(FileExistsError):
-        store.write("t", df)
+        store.write("t", numbers(6))
+    assert store.compact("t", lambda df: df.selectExpr("x + 1 as x")) == 1
+    assert rows() == [6]
+    assert store.write("t", numbers(7), mode="overwrite") == 1
+    assert rows() == [7]
 
 
 def test_refresh_command_line(spark, sf0001, capsys):

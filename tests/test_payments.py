@@ -88,7 +88,7 @@ def test_latest_table_compacts_without_changing_rows(spark, sf0001):
         payments.run_latest_upsert(feed.where(F.abs(F.hash("payment_id", "received_at")) % 5 == i), store,
                                    load_id=f"b{i}")
     payments.compact_latest(store)
-    assert store.version_size(payments.LATEST_TABLE) == 1
+    assert len(store.load_ids(payments.LATEST_TABLE)) == 1
     want = ops.latest_masked(feed)
     got = payments.register_latest(store)
     assert got.count() == want.count() and got.exceptAll(want).count() == 0

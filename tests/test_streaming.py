@@ -128,6 +128,20 @@ def test_streams_read_tables_stored_as_folders(spark, sf0001, job, batch):
     _same(job(spark, folder), want)
 
 
+def test_stream_appends_each_removed_line_once(spark):
+    work = new_work_dir(spark, "test-rejects")
+    store, orders = TableStore(spark, f"{work}/tables"), spark.createDataFrame([(1,)], "order_id bigint")
+    seen = []
+    for n, lines in enumerate([[(1, 1, 1), (1, 1, 1), (2, 1, 1), (None, 1, 1)], [(1, 1, 1), (2, 1, 1), (1, 2, 0), (None, 1, 1)], [(1, 3, 1)]]):
+        spark.createDataFrame(lines, "order_id bigint, product_id bigint, quantity int").coalesce(1).write.parquet(f"{work}/in/{n}")
+        item_stream.stream_item_validation(spark, f"{work}/in/*", orders, store, f"{work}/checkpoint")
+        seen.append(sorted(((r.reject_reason, r.order_id) for r in item_stream.read_rejects(store).collect()), key=str))
+    first = [("duplicate", 1), ("null_value", None), ("unknown_order", 2)]
+    assert seen[0] == first
+    assert seen[1] == seen[2] == sorted([*first, ("duplicate", 1), ("duplicate", 2), ("invalid", 1), ("null_value", None)], key=str)
+    assert sorted(map(tuple, item_stream.read_loaded(store).collect())) == [(1, 1, 1), (1, 3, 1)]
+
+
 def test_second_stream_into_one_store_loses_nothing(spark, sf0001):
     feed = read_table(spark, sf0001, "card_payments")
     work = new_work_dir(spark, "test-two-streams")
