@@ -1,8 +1,8 @@
-"""Products bought together: pair support and confidence over order baskets."""
+"""Products bought together: pair support and confidence over order baskets, and offers made from them."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -53,3 +53,36 @@ def cross_sell_pairs(lines: DataFrame, min_orders: int = 20, chunk: int = PAIR_C
             .select("product_a", "product_b", "orders_together", "orders_a", "orders_b",
                     (F.col("orders_together") / F.col("orders_a")).alias("confidence_a_to_b"),
                     (F.col("orders_together") / F.col("orders_b")).alias("confidence_b_to_a")))
+
+
+def cross_sell_offers(orders: DataFrame, lines: DataFrame, pairs: DataFrame, k: int = 5) -> DataFrame:
+    """For each customer the ``k`` products that most often go with what they bought and that they did not buy.
+
+    ``pairs`` is the output of :func:`cross_sell_pairs`.  A product's confidence is
+    the greatest that any bought product gives it; equal ones rank by product id.
+    Confidences are compared as exact fractions: a pair's shared orders over the
+    orders of the bought product.
+
+    A product's partners are listed by falling confidence and looked at in
+    that order: since a customer can own only so many of them, each purchase
+    offers its first ``k`` plus as many as the customer has products, which
+    is enough to leave ``k`` that are new to them.
+    """
+    buyers = orders.where("customer_id is not null and order_id is not null").select("customer_id", "order_id").distinct()
+    bought = baskets(lines).join(buyers, "order_id").select("customer_id", "product_id").distinct()
+    both = pairs.select(F.explode(F.array(
+        F.struct(F.col("product_a").alias("product_id"), F.col("product_b").alias("offer"), "orders_together", F.col("orders_a").alias("orders")),
+        F.struct(F.col("product_b").alias("product_id"), F.col("product_a").alias("offer"), "orders_together", F.col("orders_b").alias("orders")))
+    ).alias("p")).select("p.*")
+    # Different fractions of numbers below 2**30 are at least 2**-60 apart, so multiplied by 2**60 they stay different.
+    exact = F.col("orders_together").cast("decimal(12,0)") * F.lit(2**60).cast("decimal(19,0)") / F.col("orders").cast("decimal(12,0)")
+    place = F.row_number().over(Window.partitionBy("product_id").orderBy(F.desc("exact"), "offer"))
+    ranked = both.withColumn("exact", exact).withColumn("place", place)
+    owned = bought.groupBy("customer_id").agg(F.count(F.lit(1)).alias("owned"))
+    offers = (bought.join(owned, "customer_id").join(ranked, "product_id").where(F.col("place") <= F.col("owned") + k)
+              .groupBy("customer_id", F.col("offer").alias("product_id"))
+              .agg(F.max(F.struct("exact", (F.col("orders_together") / F.col("orders")).alias("confidence"))).alias("best"))
+              .join(bought, ["customer_id", "product_id"], "left_anti"))
+    rank = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("best.exact"), "product_id"))
+    return (offers.withColumn("offer_rank", rank).where(F.col("offer_rank") <= k)
+            .select("customer_id", "offer_rank", "product_id", F.col("best.confidence").alias("confidence")))

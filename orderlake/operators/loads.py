@@ -117,6 +117,23 @@ def tag_reviews(reviews: DataFrame, orders: DataFrame, products: DataFrame) -> D
     return with_product.withColumn("reject_reason", first_failure(rules)).drop("_order_known", "_product_known")
 
 
+def tag_items(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Order items: no nulls; order and product must exist.  Repeated lines stay."""
+    with_order = flag_known(lines, "order_id", orders.select("order_id"), "_order_known")
+    with_product = flag_known(with_order, "product_id", products.select("product_id"), "_product_known")
+    rules = [*[_not_null(c) for c in ("order_id", "product_id", "quantity")],
+             ("foreign_key:order_id", ~F.col("_order_known")), ("foreign_key:product_id", ~F.col("_product_known"))]
+    return with_product.withColumn("reject_reason", first_failure(rules)).drop("_order_known", "_product_known")
+
+
+def tag_payments(masked: DataFrame, orders: DataFrame) -> DataFrame:
+    """Masked payments: the order must exist; card type and number at most 20 characters, status at most 10."""
+    known = flag_known(masked, "order_id", orders.select("order_id"), "_order_known")
+    rules = [_not_null("order_id"), ("foreign_key:order_id", ~F.col("_order_known")),
+             *[_length("card_payments", c) for c in ("card_type", "card_number", "status")]]
+    return known.withColumn("reject_reason", first_failure(rules)).drop("_order_known")
+
+
 def loaded(tagged: DataFrame, columns: list[str]) -> DataFrame:
     return tagged.where(F.col("reject_reason").isNull()).select(*columns)
 

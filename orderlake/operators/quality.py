@@ -115,25 +115,34 @@ def foreign_key_orphans(tables: Tables) -> DataFrame:
     return _union_all(frames)
 
 
-def table_quality_flags(tables: Tables) -> DataFrame:
-    """Per table: any null, any exactly repeated row, any negative quantity.
+def _digest(df: DataFrame) -> tuple[Column, Column]:
+    """128 bits of hash of a whole row.  Hashing skips nulls, so where they stand is hashed as well."""
+    nulls = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in df.columns])
+    return F.xxhash64(nulls, *df.columns).alias("_h1"), F.xxhash64(*df.columns[::-1], nulls).alias("_h2")
+
 
-    Grouping on every column answers the first two at once: a group's key
-    holds a null exactly when its rows do, and a group of two or more rows is
-    a repeated row (nulls group together).
+def repeated_rows(df: DataFrame) -> DataFrame:
+    """Each row of ``df`` that occurs twice or more, once (nulls are equal).
+
+    Only digests are shuffled for most rows; whole rows are compared where a digest repeats.
     """
+    digests = df.select(*_digest(df)).groupBy("_h1", "_h2").count().where(F.col("count") > 1).drop("count")
+    suspects = df.select("*", *_digest(df)).join(digests, ["_h1", "_h2"], "left_semi")
+    return suspects.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n")
+
+
+def table_quality_flags(tables: Tables) -> DataFrame:
+    """Per table: any null, any exactly repeated row, any negative quantity."""
     frames = []
     for table in RAW_TABLES:
         df = tables[table]
-        groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
-        negative = (F.coalesce(F.max(F.col("quantity") < 0), F.lit(False)) if table == "order_lines"
-                    else F.lit(None).cast("boolean"))
-        frames.append(groups.agg(
-            F.coalesce(F.max(_any_null(df)), F.lit(False)).alias("has_null"),
-            F.coalesce(F.max(F.col("n")) > 1, F.lit(False)).alias("has_repeated_row"),
-            negative.alias("has_negative_quantity"),
-        ).select(F.lit(table).alias("table_name"), "has_null", "has_repeated_row", "has_negative_quantity"))
-    return _union_all(frames)
+        negative = F.coalesce(F.max(F.col("quantity") < 0), F.lit(False)) if table == "order_lines" else F.lit(None).cast("boolean")
+        frames.append(df.agg(F.coalesce(F.max(_any_null(df)), F.lit(False)).alias("has_null"), F.lit(False).alias("has_repeated_row"),
+                             negative.alias("has_negative_quantity")).withColumn("table_name", F.lit(table)))
+        frames.append(repeated_rows(df).agg((F.count(F.lit(1)) > 0).alias("has_repeated_row"))
+                      .select(F.lit(False).alias("has_null"), "has_repeated_row", F.lit(None).cast("boolean").alias("has_negative_quantity"),
+                              F.lit(table).alias("table_name")))
+    return _union_all(frames).groupBy("table_name").agg(*[F.max(c).alias(c) for c in ("has_null", "has_repeated_row", "has_negative_quantity")])
 
 
 def duplicate_item_count(lines: DataFrame) -> DataFrame:

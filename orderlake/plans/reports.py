@@ -89,12 +89,10 @@ REVENUE_ROUTINE_DDL = """
 CREATE OR REPLACE TEMPORARY FUNCTION revenue_for_customer(cust_name STRING)
 RETURNS TABLE (customer_name STRING, total_revenue DECIMAL(20,2))
 RETURN
-  SELECT s.name AS customer_name, CAST(sum(o.spend) AS DECIMAL(20,2)) AS total_revenue
-  FROM (SELECT customer_id, sum(total_amount) AS spend FROM order_headers
-        WHERE customer_id IS NOT NULL GROUP BY customer_id) o
-  JOIN shoppers s ON o.customer_id = s.customer_id
-  WHERE s.name = revenue_for_customer.cust_name
-  GROUP BY s.name
+  SELECT max(revenue_for_customer.cust_name) AS customer_name, CAST(sum(o.total_amount) AS DECIMAL(20,2)) AS total_revenue
+  FROM order_headers o LEFT SEMI JOIN shoppers s
+    ON o.customer_id = s.customer_id AND s.name = revenue_for_customer.cust_name
+  HAVING count(*) > 0
 """
 
 # ``shoppers_folded`` holds each shopper's folded name.
@@ -102,11 +100,9 @@ REVENUE_CI_ROUTINE_DDL = """
 CREATE OR REPLACE TEMPORARY FUNCTION revenue_for_customer_ci(cust_name STRING)
 RETURNS TABLE (customer_name STRING, total_revenue DECIMAL(20,2))
 RETURN
-  SELECT max(revenue_for_customer_ci.cust_name) AS customer_name, CAST(sum(o.spend) AS DECIMAL(20,2)) AS total_revenue
-  FROM (SELECT customer_id, sum(total_amount) AS spend FROM order_headers
-        WHERE customer_id IS NOT NULL GROUP BY customer_id) o
-  JOIN shoppers_folded s ON o.customer_id = s.customer_id
-  WHERE s.folded_name = fold_name(revenue_for_customer_ci.cust_name)
+  SELECT max(revenue_for_customer_ci.cust_name) AS customer_name, CAST(sum(o.total_amount) AS DECIMAL(20,2)) AS total_revenue
+  FROM order_headers o LEFT SEMI JOIN shoppers_folded s
+    ON o.customer_id = s.customer_id AND s.folded_name = fold_name(revenue_for_customer_ci.cust_name)
   HAVING count(*) > 0
 """
 
@@ -151,7 +147,8 @@ def revenue_for_customer(spark: SparkSession, tables_dir: str, cust_name: str |
     """Total revenue of one customer name through the SQL routine.
 
     The name is bound as a query parameter, never spliced into the SQL text;
-    the equality filter on the name reaches the shoppers scan.
+    the equality filter on the name reaches the shoppers scan.  Orders are
+    matched with the few shoppers of that name first, so only theirs are summed.
     """
     register_routines(spark, tables_dir)
     return spark.sql("SELECT * FROM revenue_for_customer(:cust_name)", args={"cust_name": cust_name})
@@ -171,14 +168,9 @@ def revenue_for_customer_ci(spark: SparkSession, tables_dir: str, cust_name: str
     plain = shoppers.where(ascii_name & (F.lower(F.col("name")) == F.lit(target))).select("customer_id")
     other = (shoppers.where(~ascii_name).select("customer_id", "name")
              .where(fold_name_udf(F.col("name")) == F.lit(target)).select("customer_id"))
-    matching = plain.unionByName(other)
-    per_customer = (orders.where(F.col("customer_id").isNotNull())
-                    .groupBy("customer_id").agg(F.sum("total_amount").alias("spend")))
-    return (
-        per_customer.join(matching, "customer_id")
-        .groupBy(F.lit(cust_name).alias("customer_name"))
-        .agg(F.sum("spend").cast("decimal(20,2)").alias("total_revenue"))
-    )
+    return (orders.join(plain.unionByName(other), "customer_id", "left_semi")
+            .groupBy(F.lit(cust_name).alias("customer_name"))
+            .agg(F.sum("total_amount").cast("decimal(20,2)").alias("total_revenue")))
 
 
 def orders_by_demographics_routine(spark: SparkSession, tables_dir: str,

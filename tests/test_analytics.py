@@ -20,6 +20,12 @@ def test_cross_sell_matches_sql(spark, folder):
     assert_same_rows(analytics.cross_sell_product_pairs(spark, tables), tables, analytics.CROSS_SELL_PRODUCT_PAIRS_SQL)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_cross_sell_offers_match_sql(spark, folder):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    assert_same_rows(analytics.cross_sell_offers(spark, tables), tables, analytics.CROSS_SELL_OFFERS_SQL)
+
+
 def test_cross_sell_small_baskets(spark):
     # Order 3 repeats a line; order 4 has a non-positive quantity.
     lines = spark.createDataFrame([(1, 1, 1), (1, 2, 1), (2, 1, 1), (2, 2, 3), (3, 1, 1), (3, 1, 1), (3, 2, 1),

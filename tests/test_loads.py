@@ -115,6 +115,24 @@ def test_schema_create_is_idempotent(spark, sf0001):
     assert len({r.table_name for r in first}) == 9
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_schema_load_fills_tables_whose_references_hold(spark, folder):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    location = new_work_dir(spark, "test-schema-load")
+    assert_same_rows(schema.retail_schema_load(spark, tables, location), tables, schema.RETAIL_SCHEMA_LOAD_SQL)
+    names = ["order_data.order_items", "order_data.payment_details", "order_data.customer_reviews"]
+    before = [sorted(map(str, spark.table(n).collect())) for n in names]
+    schema.retail_schema_load(spark, tables, location)
+    assert [sorted(map(str, spark.table(n).collect())) for n in names] == before
+    for child, key, parent in [("orders", "customer_id", "customers"), *[(c, "order_id", "orders") for c in
+                               ("order_items", "customer_reviews", "payment_details")],
+                               *[(c, "product_id", "products") for c in ("order_items", "customer_reviews")]]:
+        orphans = spark.table(f"order_data.{child}").join(spark.table(f"order_data.{parent}"), key, "left_anti")
+        assert spark.table(f"order_data.{child}").count() > 0 and orphans.count() == 0
+    cards = TableStore(spark, f"{location}/rejects").read("payment_details_rejects").where("card_number is not null").select("card_number")
+    assert cards.count() > 0 and cards.where("card_number rlike '[0-9][^0-9]*[0-9][^0-9]*[0-9][^0-9]*[0-9][^0-9]*[0-9]'").count() == 0
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_csv_round_trip_is_exact(spark, folder):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], folder)

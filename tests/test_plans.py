@@ -78,3 +78,36 @@ def test_null_keys_are_salted_into_the_join_keys(spark, sf001):
     joins = [line for line in plan.splitlines() if "SortMergeJoin" in line]
     assert joins and all("_salt" in line for line in joins)
     assert plan.count("FileScan parquet [order_id") == 1
+
+
+def test_tables_in_buckets_join_by_order_without_a_shuffle(spark, sf0001):
+    from orderlake.operators.sales import avg_order_value_by_category
+    from orderlake.plans.schema import retail_schema_load
+    from orderlake.session import new_work_dir
+    retail_schema_load(spark, sf0001, new_work_dir(spark, "test-buckets"))
+    orders, lines, products = (spark.table(f"order_data.{t}") for t in ("orders", "order_items", "products"))
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    for df in (avg_order_value_by_category(orders, lines, products), validate_items(lines, orders).loaded()):
+        plan = _plan(df)
+        assert "Bucketed: true" in plan and "Exchange hashpartitioning(order_id" not in plan
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(validate_items(lines, orders).loaded())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
+
+
+def test_revenue_of_one_customer_sums_only_their_orders(spark, sf001):
+    name = reports.shopper_name(spark, sf001, 100017)
+    plan = _plan(reports.revenue_for_customer(spark, sf001, name))
+    assert "keys=[customer_id" not in plan and plan.index("partial_sum") < plan.index("Join")
+    assert f"EqualTo(name,{name})" in plan
+
+
+def test_texts_are_shuffled_only_for_repeated_rows(spark, sf001):
+    from orderlake.operators.quality import repeated_rows
+    plan = _plan(repeated_rows(read_table(spark, sf001, "product_reviews")))
+    texts = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "review_text" in line]
+    assert plan.count("LeftSemi") >= 1 and texts  # whole rows move only above the semi-join with repeated digests
+    assert plan.index("hashpartitioning(review_id") < plan.index("LeftSemi")

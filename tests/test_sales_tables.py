@@ -39,12 +39,23 @@ def test_equal_means_follow_the_category(spark):
     assert [r.product_category for r in got] == ["Aaa", "Bbb"]
 
 
-def test_clean_lines_give_no_rejects_and_a_rerun_loads_nothing(spark):
+def test_clean_lines_give_no_rejects_and_a_rerun_replaces_its_load(spark):
     lines = spark.createDataFrame([(1, 1, 1)], "order_id long, product_id long, quantity int")
     store = TableStore(spark, new_work_dir(spark, "test-clean"))
     assert items.run_item_validation(lines, lines, store, load_id="a").loaded_rows == 1
     assert store.read(items.REJECTS_TABLE, items.REJECTS).count() == 0
-    assert items.run_item_validation(lines, lines, store, load_id="a").loaded_rows == 0
+    assert items.run_item_validation(lines, lines, store, load_id="a").loaded_rows == 1
+    assert store.read(items.VALIDATED_TABLE).count() == 1
+
+
+def test_a_second_run_replaces_the_sales_table_and_the_reject_files(spark, sf0001, odd):
+    folder = new_work_dir(spark, "test-replace")
+    tables.sales_report_dataset(spark, odd, folder)
+    assert_same_rows(tables.sales_report_dataset(spark, sf0001, folder), sf0001, tables.SALES_REPORT_DATASET_SQL)
+    assert tables.order_items_reject_files(spark, odd, folder).count() > 0
+    clean = new_work_dir(spark, "test-clean-lines")
+    spark.createDataFrame([(1, 1, 1)], "order_id long, product_id long, quantity int").write.parquet(f"{clean}/order_lines.parquet")
+    assert tables.order_items_reject_files(spark, clean, folder).count() == 0
 
 
 def test_folded_name_routine_is_callable_from_sql(spark, sf0001):
