@@ -86,11 +86,7 @@ def csv_round_trip(spark: SparkSession, table: DataFrame, folder: str) -> tuple[
     """
     csv.write_csv(table, folder)
     rows, malformed = csv.read_csv(spark, folder, table.schema)
-    rows = rows.persist()
-    read = rows.count()
-    differing = rows.exceptAll(table).count() + table.exceptAll(rows).count()
-    rows.unpersist()
-    return read, differing, malformed
+    return rows.count(), rows.exceptAll(table).count() + table.exceptAll(rows).count(), malformed
 
 
 def csv_typed_read(spark: SparkSession, tables_dir: str) -> DataFrame:

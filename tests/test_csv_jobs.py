@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderlake.functions.casts import to_whole_number
 from orderlake.operators import summary as summary_ops
@@ -73,3 +74,22 @@ def test_malformed_payment_lines_keep_no_card_number(spark, tmp_path):
     assert csv_jobs.run_payments_from_csv(spark, str(path), store) == 1
     rows = store.read(csv_jobs.MALFORMED_PAYMENTS).collect()
     assert len(rows) == 1 and "40005678" not in str(rows)
+
+
+def test_large_file_with_quoted_line_breaks_is_read_by_many_tasks(spark):
+    # Made-up reviews whose texts hold line breaks, quotes and commas; one is longer than several file ranges.
+    texts = ["plain", 'say "hi",\nthen\r\n\n"bye"', "", None, "\n", "x" * 300 + "\n" + "y\n" * 3000, '"', "end\r"]
+    schema = T.StructType([T.StructField("n", T.IntegerType()), T.StructField("text", T.StringType())])
+    rows = spark.createDataFrame([(i, texts[i % len(texts)]) for i in range(200)], schema)
+    folder = new_work_dir(spark, "test-ranges")
+    csv.write_csv(rows.coalesce(1), folder)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4000")
+    try:
+        assert spark.read.text(folder).rdd.getNumPartitions() > 10
+        got, malformed = csv.read_csv(spark, folder, schema)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert sorted(got.collect()) == sorted(rows.collect()) and malformed.count() == 0
+    with pytest.raises(Exception, match="header should be n,texts"):
+        csv.read_csv(spark, folder, T.StructType([schema[0], T.StructField("texts", T.StringType())]))
