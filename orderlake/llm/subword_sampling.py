@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from orderlake.llm.batches import slices
 
 SPACE = "▁"  # how SentencePiece writes a space inside its pieces
-CACHED_CUTS = 400_000
+CACHED_CUTS = 800_000
 SHORT = 40  # characters up to which a list of all neighbours is faster than a heap
 LONG = 64  # candidate merges from which a word's cuts are too many to be met again
 NEVER = float("inf")
@@ -37,9 +37,10 @@ class PieceVocabulary:
     def __init__(self, model: bytes):
         from sentencepiece import SentencePieceProcessor
 
-        sp = SentencePieceProcessor(model_proto=model)
+        self.library = sp = SentencePieceProcessor(model_proto=model)
         ids = range(sp.get_piece_size())
         self.byte_ids = [sp.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
+        self.any_byte = set(self.byte_ids)
         special = {i for i in ids if sp.is_control(i) or sp.is_unknown(i) or sp.is_unused(i) or sp.is_byte(i)}
         self.ids = {sp.id_to_piece(i): i for i in ids if i not in special}
         self.ranks = {piece: -sp.get_score(i) for piece, i in self.ids.items()}
@@ -51,6 +52,17 @@ class PieceVocabulary:
         inner = any(SPACE in p.lstrip(SPACE) or "\n" in p for p in self.ids)
         self.chunks = re.compile(f"[^{SPACE}]+|{SPACE}" if inner else f"[\n{SPACE}]| *[^ \n{SPACE}]+| +")
 
+    def whole(self, chunks: list[str]) -> Iterator[tuple[str, list[int], int]]:
+        """Each chunk with what ``segment`` gives for it when nothing is dropped, from the library where it can tell.
+
+        Every candidate is then merged, so their number is that of the characters less that of the pieces.
+        """
+        plain = [c for c in chunks if len(c) > 1 and c[0] == " " != c[1]]  # the library puts a space before a text itself
+        for chunk, ids in zip(plain, self.library.encode(plain and [c[1:] for c in plain], num_threads=1)):
+            yield (chunk, ids, len(chunk) - len(ids)) if self.any_byte.isdisjoint(ids) else (chunk, *self.segment(chunk))
+        for chunk in set(chunks).difference(plain):
+            yield chunk, *self.segment(chunk)
+
     def segment(self, chunk: str, dropped: Iterable[int] = ()) -> tuple[list[int], int]:
         """Merge the best-ranked neighbours first; the ids, and how many candidate merges came up.
 
@@ -60,10 +72,11 @@ class PieceVocabulary:
             return [self.byte_ids[b] for b in chunk.encode()], 0
         pieces = list(chunk.replace(" ", SPACE))
         met = (self.merge_short if len(pieces) <= SHORT else self.merge_long)(pieces, iter(dropped))
-        found: list[int] = []
-        for piece in filter(None, pieces):
-            found += [self.ids[piece]] if piece in self.ids else [self.byte_ids[b] for b in piece.encode()]
-        return found, met
+        try:
+            return [self.ids[piece] for piece in pieces if piece], met
+        except KeyError:
+            return [i for piece in pieces if piece for i in ([self.ids[piece]] if piece in self.ids else
+                                                             [self.byte_ids[b] for b in piece.encode()])], met
 
     def merge_short(self, pieces: list[str], dropped: Iterator[int]) -> int:
         rank, met, skip = self.ranks.get, 0, next(dropped, -1)
@@ -142,7 +155,9 @@ class Cuts:
         self.pieces, self.starts, self.sizes, self.met = array("i"), array("q"), array("q"), array("q")
 
     def add(self, word: str, dropped: tuple[int, ...]) -> int:
-        ids, met = self.vocabulary.segment(word, dropped)
+        return self.keep(word, dropped, *self.vocabulary.segment(word, dropped))
+
+    def keep(self, word: str, dropped: tuple[int, ...], ids: list[int], met: int) -> int:
         self.starts.append(len(self.pieces))
         self.sizes.append(len(ids))
         self.met.append(met)
@@ -152,8 +167,8 @@ class Cuts:
 
     def draw(self, words: list[str], keys: np.ndarray, dropout: float) -> np.ndarray:
         """The number of a cut for each word, drawn by its key."""
-        for word in set(words).difference(self.whole):
-            self.whole[word] = self.add(word, ())
+        for word, ids, met in self.vocabulary.whole(list(set(words).difference(self.whole))):
+            self.whole[word] = self.keep(word, (), ids, met)
         cuts = np.fromiter(map(self.whole.__getitem__, words), np.int64, len(words))
         if dropout <= 0:
             return cuts

@@ -278,3 +278,11 @@ def test_quality_runs_in_a_session_that_has_observed_a_write(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
     labels = spark.read.parquet(f"{sf0001}/labels.parquet").select("doc_id", (F.col("quality") == 1).alias("good"))
     assert quality_classifier.classify_quality(docs, labels, "source", "lang").count() == docs.count()
+
+
+def test_undropped_cuts_come_from_the_library_unchanged():
+    with open(tokenizer("piece_bpe_32k.model"), "rb") as f:
+        vocabulary = subword_sampling.load_vocabulary(f.read())
+    chunks = {c for text in [*made_up_texts(), "<s> <0x41> ▁▁x  ", "\n\nend"] for c in vocabulary.chunks.findall(" " + (text or ""))}
+    found = {chunk: (ids, met) for chunk, ids, met in vocabulary.whole(list(chunks))}
+    assert found == {chunk: vocabulary.segment(chunk) for chunk in chunks}
