@@ -92,7 +92,9 @@ def test_latest_table_compacts_without_changing_rows(spark, sf0001):
     want = ops.latest_masked(feed)
     got = payments.register_latest(store)
     assert got.count() == want.count() and got.exceptAll(want).count() == 0
-    assert payments.run_latest_upsert(feed, store, load_id="b3") is None
+    payments.run_latest_upsert(feed, store, load_id="b3")  # a replay adds rows that reading folds away
+    got = payments.read_latest(store)
+    assert got.count() == want.count() and got.exceptAll(want).count() == 0
 
 
 def test_parsing_does_not_depend_on_the_session_zone(spark):
