@@ -34,9 +34,8 @@ def sampled_subwords(spark: SparkSession, tables_dir: str, dropout: float = 0.1,
     """SentencePiece ids of every document under merge-dropout, and whether they decode to the same text."""
     model = tokenizer_path("piece_bpe_32k.model")
     docs = read_table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    encoded = docs.withColumn("token_ids", subword_sampling.sampled_encoder(model, dropout, seed)("text", "doc_id"))
-    return encoded.select("doc_id", F.size("token_ids").alias("n_tokens"),
-                          (subword_sampling.decoder(model)("token_ids") == F.col("text")).alias("lossless"), "token_ids")
+    encoded = docs.select("doc_id", subword_sampling.sampled_encoder(model, dropout, seed, check=True)("text", "doc_id").alias("encoded"))
+    return encoded.select("doc_id", F.size("encoded.token_ids").alias("n_tokens"), "encoded.lossless", "encoded.token_ids")
 
 
 def document_token_counts(spark: SparkSession, tables_dir: str, limit: int = 2048) -> DataFrame:

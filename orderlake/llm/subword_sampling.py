@@ -18,6 +18,7 @@ from operator import add
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -212,39 +213,59 @@ def known_cuts(model: bytes) -> list[Cuts]:
     return [Cuts(load_vocabulary(model))]
 
 
-def sampled_encoder(model_file: str, dropout: float = 0.1, seed: int = 0) -> Callable[..., Column]:
+def draw_ids(model: bytes, texts: pa.Array, keys: pa.Array, dropout: float) -> Iterator[tuple[pa.Array, pa.ListArray]]:
+    """Some of the ``texts`` at a time with their ids, each cut as its key draws."""
+    vocabulary, known = load_vocabulary(model), known_cuts(model)
+    for batch in slices([pa.RecordBatch.from_arrays([texts, keys], names=["text", "key"])], 1 << 20):
+        if len(known[0].made) > CACHED_CUTS:
+            known[0] = Cuts(vocabulary)
+        words: list[str] = []
+        ends = [0]
+        for text in batch["text"].to_pylist():
+            if text:
+                words += vocabulary.chunks.findall(" " + text)
+            ends.append(len(words))
+        counts = np.diff(ends)
+        position = np.arange(len(words)) - np.repeat(ends[:-1], counts)
+        of_text = np.repeat(mixed(batch["key"].to_numpy().view(np.uint64)), counts)
+        cuts = known[0].draw(words, mixed(of_text + STEP * position.astype(np.uint64)), dropout)
+        ids, offsets = known[0].ids(cuts)
+        yield batch["text"], pa.ListArray.from_arrays(pa.array(offsets[ends], pa.int32()), pa.array(ids, pa.int32()))
+
+
+def restored(model: bytes, texts: pa.Array, ids: pa.ListArray) -> pa.Array:
+    """Whether the pieces of each row of ``ids``, put together, are the text after a space."""
+    pieces = pa.ListArray.from_arrays(ids.offsets, pa.array(load_vocabulary(model).bytes, pa.binary()).take(ids.values))
+    texts = pc.fill_null(texts, "").cast(pa.binary())
+    spaced = pc.if_else(pc.equal(pc.binary_length(texts), 0), texts, pc.binary_join_element_wise(b" ", texts, b""))
+    return pc.equal(pc.binary_join(pieces, b""), spaced)
+
+
+def sampled_encoder(model_file: str, dropout: float = 0.1, seed: int = 0, check: bool = False) -> Callable[..., Column]:
     """A column function from text to SentencePiece ids (``array<int>``).
 
     ``dropout`` 0 gives the model's own segmentation.  Further columns, such
     as the document's id, tell equal texts apart, which are cut alike without
     them.  Give each epoch a seed of its own.  Null and empty texts give no
-    ids.  Whatever the dropout, ``decoder`` restores the text.
+    ids.  Whatever the dropout, ``decoder`` restores the text.  With ``check`` the
+    result is ``struct<token_ids, lossless>``, the latter telling whether the
+    ids do hold the whole text.
     """
     with open(model_file, "rb") as f:
         model = f.read()
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array, keys: pa.Array) -> pa.Array:
-        vocabulary, known = load_vocabulary(model), known_cuts(model)
-        rows = []
-        for batch in slices([pa.RecordBatch.from_arrays([texts, keys], names=["text", "key"])], 1 << 20):
-            if len(known[0].made) > CACHED_CUTS:
-                known[0] = Cuts(vocabulary)
-            words: list[str] = []
-            ends = [0]
-            for text in batch["text"].to_pylist():
-                if text:
-                    words += vocabulary.chunks.findall(" " + text)
-                ends.append(len(words))
-            counts = np.diff(ends)
-            position = np.arange(len(words)) - np.repeat(ends[:-1], counts)
-            of_text = np.repeat(mixed(batch["key"].to_numpy().view(np.uint64)), counts)
-            cuts = known[0].draw(words, mixed(of_text + STEP * position.astype(np.uint64)), dropout)
-            ids, offsets = known[0].ids(cuts)
-            rows.append(pa.ListArray.from_arrays(pa.array(offsets[ends], pa.int32()), pa.array(ids, pa.int32())))
+        rows = [ids for _, ids in draw_ids(model, texts, keys, dropout)]
         return pa.concat_arrays(rows) if rows else pa.array([], pa.list_(pa.int32()))
 
-    once = encode.asNondeterministic()  # Spark would otherwise repeat it for each use of its result
+    @F.arrow_udf("token_ids array<int>, lossless boolean")
+    def checked(texts: pa.Array, keys: pa.Array) -> pa.Array:
+        rows = [pa.StructArray.from_arrays([ids, restored(model, part, ids)], ["token_ids", "lossless"])
+                for part, ids in draw_ids(model, texts, keys, dropout)]
+        return pa.concat_arrays(rows) if rows else pa.array([], pa.struct({"token_ids": pa.list_(pa.int32()), "lossless": pa.bool_()}))
+
+    once = (checked if check else encode).asNondeterministic()  # Spark would otherwise repeat it for each use of its result
     return lambda text, *others: once(text, F.xxhash64(F.lit(seed), text, *others))
 
 

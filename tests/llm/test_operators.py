@@ -286,3 +286,16 @@ def test_undropped_cuts_come_from_the_library_unchanged():
     chunks = {c for text in [*made_up_texts(), "<s> <0x41> ▁▁x  ", "\n\nend"] for c in vocabulary.chunks.findall(" " + (text or ""))}
     found = {chunk: (ids, met) for chunk, ids, met in vocabulary.whole(list(chunks))}
     assert found == {chunk: vocabulary.segment(chunk) for chunk in chunks}
+
+
+def test_checked_ids_are_the_same_and_losses_are_noticed(docs):
+    import pyarrow as pa
+
+    file = tokenizer("piece_bpe_32k.model")
+    plain, checked = (subword_sampling.sampled_encoder(file, 0.3, seed=4, check=c)("text", "doc_id") for c in (False, True))
+    got = docs.select(plain.alias("ids"), checked.alias("c"), subword_sampling.decoder(file)(plain).alias("back"), "text").collect()
+    assert all(r.ids == r.c.token_ids and r.c.lossless and r.back == (r.text or "") for r in got)
+    with open(file, "rb") as f:
+        model = f.read()
+    ids = pa.array(subword_sampling.load_vocabulary(model).library.encode(["some text", "some text"]), pa.list_(pa.int32()))
+    assert subword_sampling.restored(model, pa.array(["some text", "some texts"]), ids).to_pylist() == [True, False]
