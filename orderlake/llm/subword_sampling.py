@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from orderlake.llm.batches import slices
 
 SPACE = "▁"  # how SentencePiece writes a space inside its pieces
-CACHED_CUTS = 400_000
+CACHED_CUTS = 800_000
 SHORT = 40  # characters up to which a list of all neighbours is faster than a heap
 LONG = 64  # candidate merges from which a word's cuts are too many to be met again
 NEVER = float("inf")
@@ -89,12 +89,12 @@ class PieceVocabulary:
                 skip = next(dropped, -1)
                 pairs[i] = NEVER
                 continue
-            pieces[i] += pieces.pop(i + 1)
+            pieces[i] = piece = pieces[i] + pieces.pop(i + 1)
             del pairs[i]
             if i < len(pairs):
-                pairs[i] = rank(pieces[i] + pieces[i + 1], NEVER)
+                pairs[i] = rank(piece + pieces[i + 1], NEVER)
             if i:
-                pairs[i - 1] = rank(pieces[i - 1] + pieces[i], NEVER)
+                pairs[i - 1] = rank(pieces[i - 1] + piece, NEVER)
         return met
 
     def merge_long(self, pieces: list[str], dropped: Iterator[int]) -> int:
