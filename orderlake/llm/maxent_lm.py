@@ -4,15 +4,23 @@ The probability of a word is that of its class, given the two words before it,
 times that of the word within its class.  Frequent words are classes of their
 own; the others share classes by a hash of their ending.  The class softmax
 has features for the word before (n-gram), the one before that (skip) and a
-hash of both.  All that training needs from the corpus are counts of which
-class follows which context; they and the word counts cover every training
-text and are made by Spark.
+hash of both; its weights come from distributed gradient steps.
+
+On top of the classes stand hashed features of the words themselves: which word
+follows which one or two words.  Given the model below, the distribution that
+fits a context's counts and departs least from that model (in relative entropy)
+has a closed form, so these features need counts only.  Their table grows with
+the corpus and is never in one place: each block of texts asks for the counts of
+its own distinct features, and each share of the table answers all blocks.  A
+block asks once per feature, so that very common ones crowd no task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
+from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +30,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.batches import slices, sums, words_of
-from orderlake.llm.tables import stored
+from orderlake.llm.tables import scratch, stored
+from orderlake.llm.windows import ODD, word_hashes
 
 HEAD, TAIL = 191, 64
 CLASSES = HEAD + TAIL
@@ -30,22 +39,36 @@ BEGIN = CLASSES  # the class before a text's first word
 WIDTH = CLASSES + 1
 PAIRS = 4093  # hashed features for the two classes before a word; a prime, so that the remainder mixes both
 END = ""  # the token that ends each text; no word is empty
+ONE_BEFORE, TWO_BEFORE = 20.0, 4.0  # how many observations the model below a context's counts is worth
+MOST_BYTES = 32 << 20  # of text in a block
 
 
 @dataclass
 class MaxentModel:
-    """``frequent`` words, the class weights, and per class the log10 of its words' common denominator."""
+    """``frequent`` words, the class weights (float32), and per class its words' common denominator."""
 
     frequent: pa.Array
-    weights: np.ndarray
+    weights: bytes
     denominators: np.ndarray
 
-    def class_scores(self) -> np.ndarray:
-        """log10 of each class's probability in each context (``second * WIDTH + first`` before it)."""
-        table = np.empty((WIDTH * WIDTH, CLASSES), np.float32)
-        for i in range(0, len(table), 4096):
-            _, table[i:i + 4096] = class_probabilities(self.weights, np.arange(i, min(i + 4096, len(table))))
-        return np.log10(table, out=table)
+    def probabilities(self, tokens: pa.DictionaryArray, offsets: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Each token's probability; ``counts`` has those of its word, its pair and its triple (``feature_keys``)."""
+        word, pair, triple = counts
+        own = classes_of(tokens.dictionary, self.frequent)[tokens.indices.to_numpy()]
+        p = class_table(self.weights)[contexts_of(own, offsets), own] * (word + 1) / self.denominators[own]
+        texts = word[-1]  # a text's end is as frequent as its beginning
+        p = (pair + ONE_BEFORE * p) / (preceding(word, offsets, 1, texts) + ONE_BEFORE)
+        return (triple + TWO_BEFORE * p) / (preceding(pair, offsets, 1, texts) + TWO_BEFORE)
+
+
+@lru_cache(maxsize=1)
+def class_table(weights: bytes) -> np.ndarray:
+    """Each class's probability in each context (``second * WIDTH + first`` before it), made once per worker."""
+    rows = np.frombuffer(weights, np.float32).reshape(-1, CLASSES)
+    table = np.empty((WIDTH * WIDTH, CLASSES), np.float32)
+    for i in range(0, len(table), 4096):
+        _, table[i:i + 4096] = class_probabilities(rows, np.arange(i, min(i + 4096, len(table))))
+    return table
 
 
 def features(contexts: np.ndarray) -> np.ndarray:
@@ -81,13 +104,66 @@ def tokens_of(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
 
 def contexts_of(classes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """For each token, the classes of the two before it in its text, as one number."""
-    def before(n: int) -> np.ndarray:
-        shifted = np.concatenate([np.full(n, BEGIN), classes])[:len(classes)]
-        for k in range(n):
-            at = offsets[:-1] + k
-            shifted[at[at < offsets[1:]]] = BEGIN
-        return shifted
-    return before(2) * WIDTH + before(1)
+    return preceding(classes, offsets, 2, BEGIN) * WIDTH + preceding(classes, offsets, 1, BEGIN)
+
+
+def preceding(values: np.ndarray, offsets: np.ndarray, n: int, begin: float) -> np.ndarray:
+    """For each token, the value of the one ``n`` before it in its text, or ``begin``."""
+    shifted = np.concatenate([np.full(n, begin, values.dtype), values])[:len(values)]
+    for k in range(n):
+        at = offsets[:-1] + k
+        shifted[at[at < offsets[1:]]] = begin
+    return shifted
+
+
+def feature_keys(tokens: pa.DictionaryArray, offsets: np.ndarray, shares: int) -> np.ndarray:
+    """Three hashes per token: of its word, of it with the word before, and of it with the two before.
+
+    The upper half is the share of the table that counts the feature, the lower half its place there.
+    """
+    word = word_hashes(tokens.dictionary)[tokens.indices.to_numpy()]
+    pair = _mixed(preceding(word, offsets, 1, 1) * np.uint64(ODD) + word)
+    triple = _mixed(preceding(word, offsets, 2, 1) * np.uint64(ODD) + pair)
+    keys, half = np.stack([word, pair, triple]), np.uint64(32)
+    return ((keys >> half) % np.uint64(shares) << half) | (keys & np.uint64(0xFFFFFFFF))
+
+
+def _mixed(keys: np.ndarray) -> np.ndarray:
+    keys = (keys ^ (keys >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+    return keys ^ (keys >> np.uint64(32))
+
+
+def _packed(values: np.ndarray, edges: np.ndarray) -> pa.Array:
+    """One binary value for the 4-byte numbers between each two neighbouring ``edges``."""
+    return pa.Array.from_buffers(pa.binary(), len(edges) - 1,
+                                 [None, pa.py_buffer((4 * edges).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def _unpacked(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
+
+
+def feature_counts(blocks: DataFrame, shares: int) -> DataFrame:
+    """``block, share, totals``: how often training texts have each of a block's distinct features, in order of their keys."""
+    def ask(texts: pa.Table) -> pa.Table:
+        tokens, offsets = tokens_of(texts["text"].combine_chunks())
+        keys, at = np.unique(feature_keys(tokens, offsets, shares), return_inverse=True)
+        training = np.repeat(~texts["held_out"].to_numpy(), np.diff(offsets))
+        counts = np.bincount(at.ravel(), np.tile(training, 3), len(keys)).astype(np.float32)
+        edges = np.searchsorted(keys, np.arange(shares + 1, dtype=np.uint64) << np.uint64(32))
+        asked = np.flatnonzero(np.diff(edges))
+        edges = np.append(edges[asked], len(keys))
+        return pa.table({"block": pa.repeat(texts["block"][0], len(asked)), "share": pa.array(asked),
+                         "keys": _packed(keys.astype(np.uint32), edges), "counts": _packed(counts, edges)})
+
+    def answer(asked: pa.Table) -> pa.Table:
+        keys, at = np.unique(_unpacked(asked["keys"], np.uint32), return_inverse=True)
+        totals = np.bincount(at, _unpacked(asked["counts"], np.float32), len(keys)).astype(np.float32)[at]
+        edges = np.concatenate([[0], np.cumsum(pc.binary_length(asked["keys"]).to_numpy() // 4, dtype=np.int64)])
+        return pa.table({"block": asked["block"], "share": asked["share"], "totals": _packed(totals, edges)})
+
+    return (blocks.groupBy("block").applyInArrow(ask, "block long, share long, keys binary, counts binary")
+            .groupBy("share").applyInArrow(answer, "block long, share long, totals binary"))
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -171,9 +247,9 @@ def score_texts(docs: DataFrame, held_out: Column, head_words: int = 200_000, id
 
     The model learns from all texts where ``held_out`` is not true.  ``score``
     is the log10 probability it gives the text, its end included;
-    ``base_score`` that of single words with add-one smoothing.  Counts of the
-    ``head_words`` most frequent words travel to the tasks; other words meet
-    theirs in a join, so that no table grows with the vocabulary.
+    ``base_score`` that of single words with add-one smoothing.  For the latter,
+    counts of the ``head_words`` most frequent words travel to the tasks; other
+    words meet theirs in a join, so that no table grows with the vocabulary.
 
     Null and empty texts consist of their end alone.  Repeated rows count and
     score each; without training texts every word is unknown and classes are
@@ -204,33 +280,38 @@ def score_texts(docs: DataFrame, held_out: Column, head_words: int = 200_000, id
     tokens, size = np.zeros(CLASSES), np.ones(CLASSES)
     for row in (counts.mapInArrow(totals, "class long, n long").groupBy("class")
                 .agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).collect()):
-        tokens[row["class"]], size[row["class"]] = row["n"], row["n"] + row["words"] + 1
+        tokens[row["class"]], size[row["class"]] = row["n"], row["n"] + row["words"] + (row["class"] >= HEAD)  # room for an unknown word
     # Dealt by their hashed pair, so that each task has pairs of its own to report.
     contexts = stored(count_contexts(training, top).repartition(F.col("context") % PAIRS), "lm-contexts")
-    model = MaxentModel(top, fit_weights(contexts, tokens), np.log10(size))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = model.class_scores()
-        for batch in slices(batches, 4 << 20):
-            tokens, offsets = tokens_of(batch["text"])
-            ids, words = tokens.indices.to_numpy(), tokens.dictionary
-            own = classes_of(words, model.frequent)
-            place = pc.index_in(words, value_set=head_word)
-            in_head = place.is_valid().to_numpy(zero_copy_only=False)
-            logs = np.where(in_head, head_log[pc.fill_null(place, 0).to_numpy()] if len(head_log) else 0.0, 0.0)
-            by_class = table[contexts_of(own[ids], offsets), own[ids]].astype(np.float64) - model.denominators[own[ids]]
-            rare = np.flatnonzero(~in_head[ids]) if least > 1 else np.zeros(0, np.int64)
-            rare_offsets = np.searchsorted(rare, offsets)
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["held_out"], pa.array(np.diff(offsets)), pa.array(sums(in_head[ids].astype(np.int64), offsets)),
-                 pa.array(sums(logs[ids], offsets)), pa.array(sums(by_class, offsets)),
-                 pa.ListArray.from_arrays(pa.array(rare_offsets, pa.int32()), words.take(pa.array(ids[rare])))],
-                names=["doc_id", "held_out", "n_tokens", "n_known", "word_logs", "class_logs", "rare"])
-
-    scored = stored(rows.mapInArrow(
-        score, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, held_out boolean, n_tokens long, n_known long, "
-               "word_logs double, class_logs double, rare array<string>")
-        .withColumn("row", F.monotonically_increasing_id()), "lm-scores")  # ids may be missing or shared
+    model = MaxentModel(top, fit_weights(contexts, tokens).tobytes(), size)
+
+    # Blocks and shares both grow with the root of the corpus, so that the questions grow with the corpus itself.
+    n_bytes = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shares = ceil(max(1, sqrt(n_bytes) / 64, n_bytes / MOST_BYTES))
+    blocks = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(shares)))
+
+    def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        tokens, offsets = tokens_of(texts["text"].combine_chunks())
+        ids, words = tokens.indices.to_numpy(), tokens.dictionary
+        _, at = np.unique(feature_keys(tokens, offsets, shares), return_inverse=True)
+        counts = _unpacked(answers.sort_by("share")["totals"], np.float32).astype(np.float64)[at.reshape(3, -1)]
+        place = pc.index_in(words, value_set=head_word)
+        in_head = place.is_valid().to_numpy(zero_copy_only=False)
+        logs = np.where(in_head, head_log[pc.fill_null(place, 0).to_numpy()] if len(head_log) else 0.0, 0.0)
+        rare = np.flatnonzero(~in_head[ids]) if least > 1 else np.zeros(0, np.int64)
+        rare_offsets = np.searchsorted(rare, offsets)
+        return pa.table({
+            "doc_id": texts["doc_id"], "held_out": texts["held_out"], "n_tokens": np.diff(offsets),
+            "n_known": sums(in_head[ids].astype(np.int64), offsets), "word_logs": sums(logs[ids], offsets),
+            "score": sums(np.log10(model.probabilities(tokens, offsets, counts)), offsets),
+            "rare": pa.ListArray.from_arrays(pa.array(rare_offsets, pa.int32()), words.take(pa.array(ids[rare])))})
+
+    with scratch() as keep:
+        answers = keep(feature_counts(blocks, shares), "lm-features")
+        scored = stored(blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+            score, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, held_out boolean, n_tokens long, n_known long, "
+                   "word_logs double, score double, rare array<string>")
+            .withColumn("row", F.monotonically_increasing_id()), "lm-scores")  # ids may be missing or shared
     found = (scored.select(F.col("row").alias("rare_row"), F.explode("rare").alias("word"))
              .join(counts.where(F.col("n") < least), "word").groupBy("rare_row")
              .agg(F.count(F.lit(1)).alias("rare_known"), F.sum(F.log10(F.col("n") + 1)).alias("rare_logs")))
@@ -239,4 +320,4 @@ def score_texts(docs: DataFrame, held_out: Column, head_words: int = 200_000, id
         "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (word_logs - F.col("n_tokens") * float(np.log10(total + distinct + 1))).alias("base_score"),
-        (word_logs + F.col("class_logs")).alias("score"))
+        "score")

@@ -225,6 +225,50 @@ def test_language_model_beats_single_words_on_held_out_texts(spark):
     assert (got[900].n_tokens, got[900].n_known, got[900].train_tokens) == (1, 1, total)
 
 
+def ngrams(text: str) -> list[tuple]:
+    """Per token of a text, its word with none, one and two of the words before it."""
+    words = [None, None, *text.lower().split(), maxent_lm.END]
+    return [(tuple(words[i:i + 1]), tuple(words[i - 1:i + 1]), tuple(words[i - 2:i + 1])) for i in range(2, len(words))]
+
+
+def test_probabilities_of_all_next_words_sum_to_one():
+    import pyarrow as pa
+
+    rng = np.random.default_rng(3)
+    vocabulary = [f"w{i}" for i in range(30)]
+    texts = [" ".join(rng.choice(vocabulary, 6)) for _ in range(200)]
+    seen = Counter(g for text in texts for token in ngrams(text) for g in token)
+    frequent = pa.array([maxent_lm.END, *vocabulary[:10]])
+    words = [maxent_lm.END, *vocabulary]
+    classes = maxent_lm.classes_of(pa.array(words), frequent)
+    weights = rng.normal(0, 1, (1 + 2 * maxent_lm.WIDTH + maxent_lm.PAIRS, maxent_lm.CLASSES)).astype(np.float32)
+    weights[0, np.setdiff1d(np.arange(maxent_lm.CLASSES), classes)] = -100  # classes without words
+    sizes = np.bincount(classes, [seen[(w,)] + 1 for w in words], maxent_lm.CLASSES)
+    model = maxent_lm.MaxentModel(frequent, weights.tobytes(), np.maximum(sizes, 1))
+    for before in ("w3 w7", "w25 w1", "w29 w29"):
+        following = [f"{before} {w}" for w in words]
+        tokens, offsets = maxent_lm.tokens_of(pa.array(following))
+        counts = np.array([[seen[g] for g in token] for text in following for token in ngrams(text)], float).T
+        assert model.probabilities(tokens, offsets, counts)[offsets[:-1] + 2].sum() == pytest.approx(1, abs=1e-4)
+
+
+def test_feature_counts_cover_all_training_texts(spark):
+    import pyarrow as pa
+
+    texts = ["a b a b", "", "b a", "A  b c", "a b a b"] * 3
+    rows = [(i, text, i % 4 == 1, i % 3) for i, text in enumerate(texts)]
+    blocks = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean, block long")
+    want = Counter(g for _, text, held_out, _ in rows if not held_out for token in ngrams(text) for g in token)
+    answers = maxent_lm.feature_counts(blocks, 5).orderBy("block", "share").collect()
+    for block in range(3):
+        own = [text for _, text, _, b in rows if b == block]
+        keys = maxent_lm.feature_keys(*maxent_lm.tokens_of(pa.array(own)), 5).T
+        totals = np.frombuffer(b"".join(r.totals for r in answers if r.block == block), np.float32)
+        found = dict(zip(np.unique(keys).tolist(), totals.tolist(), strict=True))
+        grams = [token for text in own for token in ngrams(text)]
+        assert [[found[k] for k in token] for token in keys.tolist()] == [[want[g] for g in token] for token in grams]
+
+
 def test_rare_words_count_for_their_own_row(spark):
     rows = [(1, "a a a b"), (1, "a a c d e"), (None, "a a f g"), (None, "a h")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
