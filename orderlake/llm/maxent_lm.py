@@ -17,7 +17,7 @@ block asks once per feature, so that very common ones crowd no task.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from math import ceil, sqrt
@@ -133,37 +133,42 @@ def _mixed(keys: np.ndarray) -> np.ndarray:
     return keys ^ (keys >> np.uint64(32))
 
 
-def _packed(values: np.ndarray, edges: np.ndarray) -> pa.Array:
-    """One binary value for the 4-byte numbers between each two neighbouring ``edges``."""
-    return pa.Array.from_buffers(pa.binary(), len(edges) - 1,
-                                 [None, pa.py_buffer((4 * edges).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(values))])
+def _squeezed(rows: Iterable[np.ndarray]) -> pa.Array:
+    """Each row of numbers as one compressed value, all lowest bytes first, since most high ones are zero."""
+    return pa.array([pa.compress(np.ascontiguousarray(row.view(np.uint8).reshape(len(row), -1).T), "zstd", asbytes=True)
+                     for row in rows], pa.binary())
 
 
-def _unpacked(column: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), kind)
+def _restored(table: pa.Table, column: str, kind: type) -> list[np.ndarray]:
+    """The rows of numbers in a squeezed column; the column ``size`` has their lengths."""
+    width = np.dtype(kind).itemsize
+    return [np.frombuffer(pa.decompress(data, size * width, "zstd", asbytes=True), np.uint8).reshape(width, size).T.copy().view(kind)[:, 0]
+            for data, size in zip(table[column].to_pylist(), table["size"].to_pylist())]
 
 
 def feature_counts(blocks: DataFrame, shares: int) -> DataFrame:
-    """``block, share, totals``: how often training texts have each of a block's distinct features, in order of their keys."""
+    """``block, share, size, totals``: how often training texts have each of a block's distinct features, in order of their keys."""
     def ask(texts: pa.Table) -> pa.Table:
         tokens, offsets = tokens_of(texts["text"].combine_chunks())
         keys, at = np.unique(feature_keys(tokens, offsets, shares), return_inverse=True)
         training = np.repeat(~texts["held_out"].to_numpy(), np.diff(offsets))
-        counts = np.bincount(at.ravel(), np.tile(training, 3), len(keys)).astype(np.float32)
+        counts = np.bincount(at.ravel(), np.tile(training, 3), len(keys)).astype(np.int64)
         edges = np.searchsorted(keys, np.arange(shares + 1, dtype=np.uint64) << np.uint64(32))
         asked = np.flatnonzero(np.diff(edges))
-        edges = np.append(edges[asked], len(keys))
+        places, counts = (np.split(of_all, edges[asked[1:]]) for of_all in (keys.astype(np.uint32), counts))
         return pa.table({"block": pa.repeat(texts["block"][0], len(asked)), "share": pa.array(asked),
-                         "keys": _packed(keys.astype(np.uint32), edges), "counts": _packed(counts, edges)})
+                         "size": pa.array(np.diff(edges)[asked]), "counts": _squeezed(counts),
+                         "steps": _squeezed(np.diff(row, prepend=np.uint32(0)) for row in places)})
 
     def answer(asked: pa.Table) -> pa.Table:
-        keys, at = np.unique(_unpacked(asked["keys"], np.uint32), return_inverse=True)
-        totals = np.bincount(at, _unpacked(asked["counts"], np.float32), len(keys)).astype(np.float32)[at]
-        edges = np.concatenate([[0], np.cumsum(pc.binary_length(asked["keys"]).to_numpy() // 4, dtype=np.int64)])
-        return pa.table({"block": asked["block"], "share": asked["share"], "totals": _packed(totals, edges)})
+        places = np.concatenate([np.cumsum(row, dtype=np.uint32) for row in _restored(asked, "steps", np.uint32)])
+        distinct, at = np.unique(places, return_inverse=True)
+        totals = np.bincount(at, np.concatenate(_restored(asked, "counts", np.int64)), len(distinct)).astype(np.int64)[at]
+        ends = np.cumsum(asked["size"].to_numpy())
+        return asked.select(["block", "share", "size"]).append_column("totals", _squeezed(np.split(totals, ends[:-1])))
 
-    return (blocks.groupBy("block").applyInArrow(ask, "block long, share long, keys binary, counts binary")
-            .groupBy("share").applyInArrow(answer, "block long, share long, totals binary"))
+    return (blocks.groupBy("block").applyInArrow(ask, "block long, share long, size long, counts binary, steps binary")
+            .groupBy("share").applyInArrow(answer, "block long, share long, size long, totals binary"))
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -282,8 +287,9 @@ def score_texts(docs: DataFrame, held_out: Column, head_words: int = 200_000, id
                 .agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).collect()):
         tokens[row["class"]], size[row["class"]] = row["n"], row["n"] + row["words"] + (row["class"] >= HEAD)  # room for an unknown word
     # Dealt by their hashed pair, so that each task has pairs of its own to report.
-    contexts = stored(count_contexts(training, top).repartition(F.col("context") % PAIRS), "lm-contexts")
-    model = MaxentModel(top, fit_weights(contexts, tokens).tobytes(), size)
+    with scratch() as keep:
+        contexts = keep(count_contexts(training, top).repartition(F.col("context") % PAIRS), "lm-contexts")
+        model = MaxentModel(top, fit_weights(contexts, tokens).tobytes(), size)
 
     # Blocks and shares both grow with the root of the corpus, so that the questions grow with the corpus itself.
     n_bytes = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -294,7 +300,7 @@ def score_texts(docs: DataFrame, held_out: Column, head_words: int = 200_000, id
         tokens, offsets = tokens_of(texts["text"].combine_chunks())
         ids, words = tokens.indices.to_numpy(), tokens.dictionary
         _, at = np.unique(feature_keys(tokens, offsets, shares), return_inverse=True)
-        counts = _unpacked(answers.sort_by("share")["totals"], np.float32).astype(np.float64)[at.reshape(3, -1)]
+        counts = np.concatenate(_restored(answers.sort_by("share"), "totals", np.int64))[at.reshape(3, -1)]
         place = pc.index_in(words, value_set=head_word)
         in_head = place.is_valid().to_numpy(zero_copy_only=False)
         logs = np.where(in_head, head_log[pc.fill_null(place, 0).to_numpy()] if len(head_log) else 0.0, 0.0)

@@ -263,7 +263,8 @@ def test_feature_counts_cover_all_training_texts(spark):
     for block in range(3):
         own = [text for _, text, _, b in rows if b == block]
         keys = maxent_lm.feature_keys(*maxent_lm.tokens_of(pa.array(own)), 5).T
-        totals = np.frombuffer(b"".join(r.totals for r in answers if r.block == block), np.float32)
+        own_answers = pa.table({c: [r[c] for r in answers if r.block == block] for c in ("size", "totals")})
+        totals = np.concatenate(maxent_lm._restored(own_answers, "totals", np.int64))
         found = dict(zip(np.unique(keys).tolist(), totals.tolist(), strict=True))
         grams = [token for text in own for token in ngrams(text)]
         assert [[found[k] for k in token] for token in keys.tolist()] == [[want[g] for g in token] for token in grams]
