@@ -1,12 +1,11 @@
-"""Repeated byte strings across documents, found with a logarithmic family of suffix arrays.
-
-A suffix array lists the places of a text by what follows them, so equal
-strings are neighbours.  Here it holds, in order of a hash, strings of bounded length at
-the places that can begin or carry a repeat, with the smallest document that
-has them: all that matters for repeats of ``length`` bytes.  Documents come in batches
-by rising id.  Each batch's array is merge-joined with the arrays ("levels")
-of earlier ones, then added; levels of equal size merge, so there are never
-more than the logarithm of the number of batches.
+"""Repeated byte strings across documents, found with a logarithmic family of string indexes.
+
+An index does the work of a suffix array for strings of bounded length: it holds,
+in order of their hash, those at the places that can begin or carry a repeat,
+with the smallest document that has them.  Documents come in batches
+by rising id.  Each batch's index is merge-joined with those ("levels")
+of earlier ones, then added; from the third batch on levels of equal size merge,
+so there are never more than the logarithm of the number of batches.
 """
 
 from __future__ import annotations
