@@ -190,6 +190,27 @@ def test_repeated_passages_match_brute_force(docs, texts):
         assert (got[i].n_words, got[i].n_removed, got[i].kept_text) == (len(words), len(gone), kept)
 
 
+def test_repeats_are_stored_batch_by_batch(spark):
+    places = spark.createDataFrame([(i, i % 2) for i in range(1, 7)], "doc_id long, key long")
+    stored = []
+    found = suffix_dedup._first_holders(places, lambda rows, purpose: rows, lambda rows: stored.append(rows) or rows, bounds=[2, 4])
+    assert [sorted(r.doc_id for r in rows.collect()) for rows in stored] == [[1, 2], [3, 4], [5, 6]]
+    assert {r.doc_id: r["first"] for r in found.collect()} == {1: 1, 2: 2, 3: 1, 4: 2, 5: 1, 6: 2}
+
+
+def test_levels_of_the_index_merge(docs, monkeypatch):
+    made = []
+
+    class Watched(suffix_dedup.LevelledIndex):
+        def __init__(self, keep):
+            super().__init__(keep)
+            made.append(self)
+
+    monkeypatch.setattr(suffix_dedup, "LevelledIndex", Watched)
+    suffix_dedup.repeated_bytes(docs)
+    assert made and all([size for size, _ in index.levels] == [2, 1, 1] for index in made)
+
+
 @pytest.mark.parametrize("batches", [1, 5])
 def test_repeated_bytes_match_brute_force(docs, texts, batches):
     got, first = by_id(suffix_dedup.repeated_bytes(docs, batches=batches)), {}
