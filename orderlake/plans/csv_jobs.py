@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from orderlake.functions.casts import cast_failed, missing_to_null, to_whole_number
 from orderlake.operators.validation import LINE
 from orderlake.plans import items, payments, summary
-from orderlake.sources.csv import CORRUPT, READ_OPTIONS, _check_input, csv_records, parse_records
+from orderlake.sources.csv import CORRUPT, READ_OPTIONS, _check_input, parse_file
 from orderlake.sources.store import TableStore
 
 MALFORMED_ITEMS = "order_items_malformed"
@@ -39,7 +39,7 @@ def read_text_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFra
     if missing:
         raise ValueError(f"CSV input {path} lacks columns {missing}; its header has {header}")
     schema = T.StructType([T.StructField(c, T.StringType()) for c in header])
-    return parse_records(csv_records(spark, path, header), schema, options).select(*columns, CORRUPT)
+    return parse_file(spark, path, schema, options).select(*columns, CORRUPT)
 
 
 def _typed(raw: DataFrame, casts: dict[str, Column]) -> DataFrame:

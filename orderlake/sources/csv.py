@@ -8,8 +8,9 @@ header does not match the declared columns fails instead of loading values
 into the wrong columns; lines that do not parse into the declared types are
 kept apart with their raw text.
 
-A quoted text may hold line breaks, so a line break alone does not end a
-record: the number of quotes before it must be even.  Files are nevertheless
+Where every record is one line, Spark's own reader splits the files.  A quoted
+text may hold line breaks, though; then a line break alone does not end a
+record: the number of quotes before it must be even.  Such files are also
 read by many tasks.  Each counts the quotes in its own pieces of a file; the
 running total of these counts tells for every piece whether it starts inside
 a quoted text, and the pieces are then cut into records independently.
@@ -102,7 +103,8 @@ def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The records of each piece, given whether it starts ``inside`` a quoted text."""
     for batch in batches:
-        for file, start, number, inside, text in zip(*(batch[c].to_pylist() for c in ("file", "start", "piece", "inside", "text"))):
+        for row in range(batch.num_rows):  # one piece at a time, since a batch may hold a whole partition's text
+            file, start, number, inside, text = (batch[c][row].as_py() for c in ("file", "start", "piece", "inside", "text"))
             lines = text.split("\n")
             if inside or '"' in text:
                 records, kinds, begun = [], [], 0
@@ -160,18 +162,30 @@ def csv_records(spark: SparkSession, path: str, header: list[str]) -> DataFrame:
     return found.where(F.when(~F.col("is_header"), True).when(same, False).otherwise(wrong.cast("boolean"))).select("record")
 
 
-def parse_records(records: DataFrame, schema: T.StructType, options: dict[str, str]) -> DataFrame:
+def _records_are_lines(spark: SparkSession, path: str) -> bool:
+    """Whether no quoted text goes on in another line: each line then has an even number of quotes."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    inner_return = F.col("value").rlike("\r[\\s\\S]")  # Spark's reader takes this for the end of a line
+    return spark.read.option("lineSep", "\n").text(path).where((quotes % 2 == 1) | inner_return).limit(1).count() == 0
+
+
+def parse_file(spark: SparkSession, path: str, schema: T.StructType, options: dict[str, str]) -> DataFrame:
     """The columns of ``schema`` and ``_corrupt_record``, which holds the text of a record that does not fit.
 
+    Reading raises if a file's header does not name the columns of ``schema``.
     They are stored below the checkpoint folder, so a job may read them several times without parsing again.
     """
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    fields = F.from_csv("record", f"{columns}, {CORRUPT} string",
-                        {**options, "mode": "PERMISSIVE", "multiLine": "true", "columnNameOfCorruptRecord": CORRUPT})
-    copy = new_work_dir(records.sparkSession, "csv-rows")
-    rows = records.select(F.inline(F.array(fields)))  # a plain struct would be parsed anew for each of its columns
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields) + f", {CORRUPT} string"
+    options = {**options, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+    if _records_are_lines(spark, path):
+        rows = spark.read.schema(columns).options(**options, enforceSchema="false", columnPruning="false").csv(path)
+    else:
+        fields = F.from_csv("record", columns, {**options, "multiLine": "true"})
+        # A plain struct would be parsed anew for each of its columns.
+        rows = csv_records(spark, path, schema.fieldNames()).select(F.inline(F.array(fields)))
+    copy = new_work_dir(spark, "csv-rows")
     rows.write.parquet(copy)
-    return records.sparkSession.read.schema(rows.schema).parquet(copy)
+    return spark.read.schema(rows.schema).parquet(copy)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
@@ -183,7 +197,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> tuple[Data
     missing or empty, or has another header.
     """
     _check_input(spark, path)
-    raw = parse_records(csv_records(spark, path, schema.fieldNames()), schema, READ_OPTIONS)
+    raw = parse_file(spark, path, schema, READ_OPTIONS)
     rows = raw.where(F.col(CORRUPT).isNull()).select(*schema.fieldNames())
     malformed = raw.where(F.col(CORRUPT).isNotNull()).select(F.col(CORRUPT).alias("line"), *schema.fieldNames())
     return rows, malformed

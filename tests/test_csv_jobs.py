@@ -76,6 +76,18 @@ def test_malformed_payment_lines_keep_no_card_number(spark, tmp_path):
     assert len(rows) == 1 and "40005678" not in str(rows)
 
 
+def test_files_of_one_line_records_need_no_python(spark, monkeypatch):
+    # Made-up rows with quotes and commas, but no line breaks in them.
+    rows = spark.createDataFrame([(1, 'say "hi", then'), (2, ""), (3, None), (4, " x ")], "n int, text string")
+    folder = new_work_dir(spark, "test-lines")
+    csv.write_csv(rows, folder)
+    monkeypatch.setattr(csv, "csv_records", None)  # cuts texts into records in Python
+    got, malformed = csv.read_csv(spark, folder, rows.schema)
+    assert sorted(got.collect()) == sorted(rows.collect()) and malformed.count() == 0
+    with pytest.raises(Exception, match="(?i)header"):
+        csv.read_csv(spark, folder, T.StructType([rows.schema[0], T.StructField("texts", T.StringType())]))
+
+
 def test_large_file_with_quoted_line_breaks_is_read_by_many_tasks(spark):
     # Made-up reviews whose texts hold line breaks, quotes and commas; one is longer than several file ranges.
     texts = ["plain", 'say "hi",\nthen\r\n\n"bye"', "", None, "\n", "x" * 300 + "\n" + "y\n" * 3000, '"', "end\r"]
