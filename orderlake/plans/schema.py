@@ -86,7 +86,9 @@ def csv_round_trip(spark: SparkSession, table: DataFrame, folder: str) -> tuple[
     """
     csv.write_csv(table, folder)
     rows, malformed = csv.read_csv(spark, folder, table.schema)
-    return rows.count(), rows.exceptAll(table).count() + table.exceptAll(rows).count(), malformed
+    copies = rows.withColumn("_copies", F.lit(1)).unionByName(table.withColumn("_copies", F.lit(-1)))
+    left = copies.groupBy(*table.columns).agg(F.abs(F.sum("_copies")).alias("left")).agg(F.coalesce(F.sum("left"), F.lit(0)))
+    return rows.count(), left.first()[0], malformed
 
 
 def csv_typed_read(spark: SparkSession, tables_dir: str) -> DataFrame:
