@@ -19,10 +19,6 @@ def missing_to_null(text: Column) -> Column:
     return F.when(F.trim(text).isin(*MISSING_TOKENS), F.lit(None).cast("string")).otherwise(text)
 
 
-def _number(text: Column) -> Column:
-    return F.trim(missing_to_null(text)).try_cast("decimal(38,6)")
-
-
 def to_whole_number(text: Column, target: str = "bigint", truncate: bool = False) -> Column:
     """Parse a whole number from text, null if missing or not a whole number.
 
@@ -31,11 +27,11 @@ def to_whole_number(text: Column, target: str = "bigint", truncate: bool = False
     it a fractional value gives null.  Values out of the target's range give
     null.
     """
-    d = _number(text)
-    whole = d if truncate else F.when(d == F.floor(d), d)
-    return F.when(whole.isNotNull(), F.when(whole < 0, F.ceil(whole)).otherwise(F.floor(whole)).try_cast(target))
+    number = F.trim(text).try_cast("decimal(38,6)")  # null for the missing-value tokens too
+    whole = number.try_cast(target)  # cuts toward zero
+    return whole if truncate else F.when(number == F.floor(number), whole)
 
 
 def cast_failed(text: Column, parsed: Column) -> Column:
     """True when text that is not missing did not parse."""
-    return missing_to_null(text).isNotNull() & parsed.isNull()
+    return parsed.isNull() & missing_to_null(text).isNotNull()

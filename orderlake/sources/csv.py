@@ -18,7 +18,7 @@ a quoted text, and the pieces are then cut into records independently.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -164,16 +164,20 @@ def csv_records(spark: SparkSession, path: str, header: list[str]) -> DataFrame:
 
 def _records_are_lines(spark: SparkSession, path: str) -> bool:
     """Whether no quoted text goes on in another line: each line then has an even number of quotes."""
-    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
-    inner_return = F.col("value").rlike("\r[\\s\\S]")  # Spark's reader takes this for the end of a line
-    return spark.read.option("lineSep", "\n").text(path).where((quotes % 2 == 1) | inner_return).limit(1).count() == 0
+    value = F.col("value")
+    quotes = F.length(value) - F.length(F.replace(value, F.lit('"'), F.lit("")))
+    inner_return = value.contains("\r") & value.rlike("\r[\\s\\S]")  # Spark's reader takes this for the end of a line
+    odd = value.contains('"') & (quotes % 2 == 1)
+    return spark.read.option("lineSep", "\n").text(path).where(odd | inner_return).limit(1).count() == 0
 
 
-def parse_file(spark: SparkSession, path: str, schema: T.StructType, options: dict[str, str]) -> DataFrame:
+def parse_file(spark: SparkSession, path: str, schema: T.StructType, options: dict[str, str],
+               convert: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
     """The columns of ``schema`` and ``_corrupt_record``, which holds the text of a record that does not fit.
 
     Reading raises if a file's header does not name the columns of ``schema``.
-    They are stored below the checkpoint folder, so a job may read them several times without parsing again.
+    What ``convert`` makes of these rows is stored below the checkpoint folder, so a job may
+    read it several times without parsing or converting again.
     """
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields) + f", {CORRUPT} string"
     options = {**options, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
@@ -183,6 +187,7 @@ def parse_file(spark: SparkSession, path: str, schema: T.StructType, options: di
         fields = F.from_csv("record", columns, {**options, "multiLine": "true"})
         # A plain struct would be parsed anew for each of its columns.
         rows = csv_records(spark, path, schema.fieldNames()).select(F.inline(F.array(fields)))
+    rows = convert(rows)
     copy = new_work_dir(spark, "csv-rows")
     rows.write.parquet(copy)
     return spark.read.schema(rows.schema).parquet(copy)

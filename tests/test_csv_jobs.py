@@ -105,3 +105,15 @@ def test_large_file_with_quoted_line_breaks_is_read_by_many_tasks(spark):
     assert sorted(got.collect()) == sorted(rows.collect()) and malformed.count() == 0
     with pytest.raises(Exception, match="header should be n,texts"):
         csv.read_csv(spark, folder, T.StructType([schema[0], T.StructField("texts", T.StringType())]))
+
+
+def test_fields_are_cast_once_while_parsing(spark, tmp_path, monkeypatch):
+    items_csv, orders_csv = tmp_path / "items.csv", tmp_path / "orders.csv"
+    items_csv.write_text("order_id,product_id,quantity\n1.0,3,2\n1,x,2\n")
+    orders_csv.write_text("order_id,customer_id,order_date,total_amount,status\n1,5,2021-01-01,1.00,x\n")
+    given = []
+    monkeypatch.setattr(items, "run_item_validation", lambda lines, orders, *_, **__: given.extend([lines, orders]))
+    csv_jobs.run_order_items_from_csv(spark, str(items_csv), str(orders_csv), TableStore(spark, new_work_dir(spark, "test-casts")))
+    assert [df.collect() for df in given] == [[(1, 3, 2)], [(1,)]]
+    for df in given:  # the later steps read numbers, whatever number of times
+        assert "cast(" not in df._jdf.queryExecution().optimizedPlan().toString()
