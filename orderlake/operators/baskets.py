@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from math import ceil
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -55,7 +60,11 @@ def cross_sell_pairs(lines: DataFrame, min_orders: int = 20, chunk: int = PAIR_C
                     (F.col("orders_together") / F.col("orders_b")).alias("confidence_b_to_a")))
 
 
-def cross_sell_offers(orders: DataFrame, lines: DataFrame, pairs: DataFrame, k: int = 5) -> DataFrame:
+# Purchases whose customers are served together by one task.
+BLOCK = 2_000_000
+
+
+def cross_sell_offers(orders: DataFrame, lines: DataFrame, pairs: DataFrame, k: int = 5, block: int = BLOCK) -> DataFrame:
     """For each customer the ``k`` products that most often go with what they bought and that they did not buy.
 
     ``pairs`` is the output of :func:`cross_sell_pairs`.  A product's confidence is
@@ -63,26 +72,93 @@ def cross_sell_offers(orders: DataFrame, lines: DataFrame, pairs: DataFrame, k:
     Confidences are compared as exact fractions: a pair's shared orders over the
     orders of the bought product.
 
-    A product's partners are listed by falling confidence and looked at in
-    that order: since a customer can own only so many of them, each purchase
-    offers its first ``k`` plus as many as the customer has products, which
-    is enough to leave ``k`` that are new to them.
+    Customers are dealt into blocks of about ``block`` purchases.  A block gets one
+    list of partners for each product that its customers bought, so what is
+    shuffled are purchases and lists, never a row per purchase and partner.
     """
     buyers = orders.where("customer_id is not null and order_id is not null").select("customer_id", "order_id").distinct()
-    bought = baskets(lines).join(buyers, "order_id").select("customer_id", "product_id").distinct()
-    both = pairs.select(F.explode(F.array(
-        F.struct(F.col("product_a").alias("product_id"), F.col("product_b").alias("offer"), "orders_together", F.col("orders_a").alias("orders")),
-        F.struct(F.col("product_b").alias("product_id"), F.col("product_a").alias("offer"), "orders_together", F.col("orders_b").alias("orders")))
-    ).alias("p")).select("p.*")
-    # Different fractions of numbers below 2**30 are at least 2**-60 apart, so multiplied by 2**60 they stay different.
-    exact = F.col("orders_together").cast("decimal(12,0)") * F.lit(2**60).cast("decimal(19,0)") / F.col("orders").cast("decimal(12,0)")
-    place = F.row_number().over(Window.partitionBy("product_id").orderBy(F.desc("exact"), "offer"))
-    ranked = both.withColumn("exact", exact).withColumn("place", place)
-    owned = bought.groupBy("customer_id").agg(F.count(F.lit(1)).alias("owned"))
-    offers = (bought.join(owned, "customer_id").join(ranked, "product_id").where(F.col("place") <= F.col("owned") + k)
-              .groupBy("customer_id", F.col("offer").alias("product_id"))
-              .agg(F.max(F.struct("exact", (F.col("orders_together") / F.col("orders")).alias("confidence"))).alias("best"))
-              .join(bought, ["customer_id", "product_id"], "left_anti"))
-    rank = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("best.exact"), "product_id"))
-    return (offers.withColumn("offer_rank", rank).where(F.col("offer_rank") <= k)
-            .select("customer_id", "offer_rank", "product_id", F.col("best.confidence").alias("confidence")))
+    blocks = ceil(max(1, lines.count() / block))
+    bought = (baskets(lines).join(buyers, "order_id").select("customer_id", "product_id").distinct()
+              .withColumn("block", F.pmod(F.xxhash64("customer_id"), F.lit(blocks))))
+    one_way = lambda a, b: F.struct(F.col(f"product_{a}").alias("product_id"), F.col(f"product_{b}").alias("offer"),
+                                    "orders_together", F.col(f"orders_{a}").alias("orders"))
+    partners = (pairs.select(F.inline(F.array(one_way("a", "b"), one_way("b", "a")))).groupBy("product_id", "orders")
+                .agg(F.collect_list(F.struct("offer", "orders_together")).alias("partners"))
+                .select("product_id", "orders", F.col("partners.offer").alias("offers"), F.col("partners.orders_together").alias("together")))
+    lists = bought.select(F.col("block").alias("list_block"), F.col("product_id").alias("paired")).distinct().join(
+        partners, F.col("paired") == partners["product_id"]).drop("product_id")
+    # Purchases of products without partners matter too: they are not offered again.
+    return bought.groupBy("block").cogroup(lists.groupBy("list_block")).applyInArrow(
+        lambda purchases, lists: best_offers(purchases, lists, k),
+        "customer_id long, offer_rank int, product_id long, confidence double")
+
+
+def best_offers(purchases: pa.Table, lists: pa.Table, k: int) -> pa.Table:
+    """The offers to all customers of one block.
+
+    Every purchase offers the first ``k`` partners that are new to its customer; no
+    later one can be among the customer's best ``k``.
+    """
+    product, orders = lists["paired"].to_numpy(), lists["orders"].to_numpy()
+    sizes = pc.list_value_length(lists["offers"]).to_numpy().astype(np.int64)
+    of, offer, together = np.repeat(np.arange(len(product)), sizes), *(
+        pc.list_flatten(lists[c]).to_numpy().astype(np.int64) for c in ("offers", "together"))
+    # The fraction times 2**60, cut to a whole number: different ones of numbers below 2**30 stay different.
+    first, rest = np.divmod(together << 30, orders[of])
+    exact = (first << 30) + (rest << 30) // orders[of]
+    order = np.lexsort((offer, -exact, of))
+    offer, exact, confidence = offer[order], exact[order], (together / orders[of])[order]
+    starts = np.cumsum(sizes) - sizes
+
+    customer, item = purchases["customer_id"].to_numpy(), purchases["product_id"].to_numpy()
+    order = np.lexsort((item, customer))
+    customer, item = customer[order], item[order]
+    ids, place = np.unique(np.concatenate([item, offer]), return_inverse=True)
+    people, who = np.unique(customer, return_inverse=True)
+    owned = who * len(ids) + place[:len(item)]  # in order, since people and products are
+    offered = place[len(item):]
+
+    by_product = np.argsort(product)
+    at = np.searchsorted(product, item, sorter=by_product)
+    at = by_product[np.minimum(at, len(product) - 1)] if len(product) else at
+    paired = np.flatnonzero(product[at] == item) if len(product) else at[:0]
+    best = np.zeros((2, 0), np.int64)  # customers and places in the lists
+    for some in np.array_split(paired, len(paired) // 100_000 + 1):
+        best = np.concatenate([best, _first_new(who[some], starts[at[some]], sizes[at[some]], owned, offered, len(ids), k)], axis=1)
+        # The best confidence of each product, then the best products of each customer.
+        best = best[:, np.lexsort((-exact[best[1]], offered[best[1]], best[0]))]
+        best = best[:, _starts(best[0] * len(ids) + offered[best[1]])]
+        best = best[:, np.lexsort((offered[best[1]], -exact[best[1]], best[0]))]
+        best = best[:, _ranks(best[0]) < k]
+    return pa.table({"customer_id": people[best[0]], "offer_rank": pa.array(_ranks(best[0]) + 1, pa.int32()),
+                     "product_id": offer[best[1]], "confidence": confidence[best[1]]})
+
+
+def _first_new(who: np.ndarray, start: np.ndarray, size: np.ndarray, owned: np.ndarray, offered: np.ndarray, width: int,
+               k: int) -> np.ndarray:
+    """Customers and places in the lists of the first ``k`` or more partners of each purchase that are new to its customer."""
+    found, new, seen, step = [np.zeros((2, 0), np.int64)], np.zeros(len(who), np.int64), 0, k
+    active = np.arange(len(who))
+    while len(active):
+        n = np.minimum(size[active] - seen, step)
+        row = np.repeat(active, n)
+        at = np.repeat(start[active] + seen - (np.cumsum(n) - n), n) + np.arange(len(row))
+        key = who[row] * width + offered[at]
+        fresh = owned[np.minimum(np.searchsorted(owned, key), len(owned) - 1)] != key
+        found.append(np.stack([who[row[fresh]], at[fresh]]))
+        new += np.bincount(row[fresh], minlength=len(who))
+        seen += step
+        active = active[(new[active] < k) & (size[active] > seen)]
+        step = max(k, min(2 * step, 2_000_000 // max(1, len(active))))
+    return np.concatenate(found, axis=1)
+
+
+def _starts(keys: np.ndarray) -> np.ndarray:
+    """Where a new key begins in sorted ``keys``."""
+    return np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[:len(keys)])
+
+
+def _ranks(keys: np.ndarray) -> np.ndarray:
+    """The place of each row among those of its key in sorted ``keys``, from 0."""
+    starts = _starts(keys)
+    return np.arange(len(keys)) - np.repeat(starts, np.diff(np.append(starts, len(keys))))

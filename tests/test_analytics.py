@@ -116,3 +116,29 @@ def test_cross_sell_giant_basket_matches_brute_force(spark):
     want = sorted((a, b, n, support[a], support[b]) for (a, b), n in together.items() if n >= 5)
     got = sorted(tuple(r)[:5] for r in cross_sell_pairs(lines, min_orders=5, chunk=100).collect())
     assert got == want
+
+
+def test_offers_of_customers_dealt_into_blocks_match_brute_force(spark):
+    import random
+    from fractions import Fraction
+
+    from orderlake.operators.baskets import cross_sell_offers, cross_sell_pairs
+    rng = random.Random(3)
+    lines = [(o, min(int(rng.paretovariate(0.7)), 30), 1) for o in range(300) for _ in range(5)]
+    orders = [(o, rng.choice([1, 1, 2, *range(3, 60)])) for o in range(300)]
+    line_table = spark.createDataFrame(lines, "order_id long, product_id long, quantity int")
+    offers = cross_sell_offers(spark.createDataFrame(orders, "order_id long, customer_id long"), line_table,
+                               cross_sell_pairs(line_table, min_orders=3), k=5, block=200)
+    baskets, owned = {}, {}
+    for o, p, _ in lines:
+        baskets.setdefault(o, set()).add(p)
+    for o, c in orders:
+        owned.setdefault(c, set()).update(baskets[o])
+    n = {p: sum(p in b for b in baskets.values()) for p in range(1, 31)}
+    both = {(a, b): sum(a in x and b in x for x in baskets.values()) for a in n for b in n if a != b}
+    want = []
+    for c, mine in owned.items():
+        best = {b: max((Fraction(both[a, b], n[a]) for a in mine if both[a, b] >= 3), default=0) for b in n if b not in mine}
+        ranked = sorted((-f, b) for b, f in best.items() if f)[:5]
+        want += [(c, i + 1, b, float(-f)) for i, (f, b) in enumerate(ranked)]
+    assert sorted(tuple(r) for r in offers.collect()) == sorted(want)
