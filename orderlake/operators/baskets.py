@@ -22,6 +22,10 @@ def baskets(lines: DataFrame) -> DataFrame:
 # is split into chunks, each paired against the whole basket by its own task.
 PAIR_CHUNK = 1000
 
+# Order lines per pairing task.  Pairs are counted in memory, and they compress
+# so well that partitions sized by their bytes would hold far too many.
+PAIR_LINES = 500_000
+
 
 def cross_sell_pairs(lines: DataFrame, min_orders: int = 20, chunk: int = PAIR_CHUNK) -> DataFrame:
     """Pairs a < b bought together in at least ``min_orders`` orders.
@@ -36,12 +40,14 @@ def cross_sell_pairs(lines: DataFrame, min_orders: int = 20, chunk: int = PAIR_C
     with m frequent products are dealt into ceil(m / chunk) chunks on the
     left side, and the whole basket is repeated once per chunk on the right,
     so each pair is produced exactly once and no task pairs more than
-    ``chunk`` products against a basket, however large one order is.
+    ``chunk`` products against a basket, however large one order is.  The number
+    of tasks grows with the lines, so that the memory of one does not.
     """
+    tasks = ceil(max(1, lines.count() / PAIR_LINES))
     items = baskets(lines)
     per_product = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
     frequent = per_product.where(F.col("orders") >= min_orders)
-    kept = items.join(frequent.select("product_id"), "product_id")
+    kept = items.join(frequent.select("product_id"), "product_id").repartition(tasks, "order_id")
     sizes = kept.groupBy("order_id").agg(F.count(F.lit(1)).alias("_m")) \
         .select("order_id", F.ceil(F.col("_m") / F.lit(chunk)).cast("int").alias("_chunks"))
     sized = kept.join(sizes, "order_id")
@@ -49,6 +55,7 @@ def cross_sell_pairs(lines: DataFrame, min_orders: int = 20, chunk: int = PAIR_C
                      F.col("product_id").alias("product_a"))
     b = sized.select("order_id", F.explode(F.sequence(F.lit(0), F.col("_chunks") - 1)).alias("_chunk"),
                      F.col("product_id").alias("product_b"))
+    a, b = (side.repartition(tasks, "order_id", "_chunk") for side in (a, b))
     pairs = (a.join(b, ["order_id", "_chunk"]).where(F.col("product_a") < F.col("product_b"))
              .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together"))
              .where(F.col("orders_together") >= min_orders))

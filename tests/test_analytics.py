@@ -142,3 +142,13 @@ def test_offers_of_customers_dealt_into_blocks_match_brute_force(spark):
         ranked = sorted((-f, b) for b, f in best.items() if f)[:5]
         want += [(c, i + 1, b, float(-f)) for i, (f, b) in enumerate(ranked)]
     assert sorted(tuple(r) for r in offers.collect()) == sorted(want)
+
+
+def test_pairing_tasks_grow_with_the_lines(spark, monkeypatch):
+    from orderlake.operators import baskets
+    monkeypatch.setattr(baskets, "PAIR_LINES", 10)
+    lines = spark.createDataFrame([(i // 4, i % 4, 1) for i in range(130)], "order_id long, product_id long, quantity int")
+    pairs = baskets.cross_sell_pairs(lines, min_orders=5)
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert plan.count(", 13), REPARTITION_BY_NUM") >= 2
+    assert {(r.product_a, r.product_b): r.orders_together for r in pairs.collect()}[0, 1] == 33
