@@ -208,6 +208,8 @@ def add_rows(total: np.ndarray, at: np.ndarray, rows: np.ndarray) -> None:
 def fit_weights(contexts: DataFrame, class_counts: np.ndarray, rounds: int = 12, penalty: float = 4.0) -> np.ndarray:
     """Class weights by gradient steps with momentum, each gradient summed over all contexts by Spark.
 
+    What was observed is the same in every step, so tasks send it once; later on they send only what the weights expect.
+
     A step divides every weight's gradient by its expected count, which bounds
     the curvature, and by the four features that are active together.  The
     first weights are those of the classes' own frequencies.
@@ -216,9 +218,11 @@ def fit_weights(contexts: DataFrame, class_counts: np.ndarray, rounds: int = 12,
     prior = np.zeros(shape, np.float32)
     prior[0] = np.log((class_counts + 1) / (class_counts + 1).sum())
     weights, move = prior, np.zeros(shape, np.float32)
-    for _ in range(rounds):
-        def gradient(batches: Iterator[pa.RecordBatch], weights: np.ndarray = weights) -> Iterator[pa.RecordBatch]:
-            observed, expected = np.zeros(shape, np.float32), np.zeros(shape, np.float32)
+    all_observed = np.zeros(shape, np.float32)
+    for step_number in range(rounds):
+        def gradient(batches: Iterator[pa.RecordBatch], weights: np.ndarray = weights,
+                     first: bool = step_number == 0) -> Iterator[pa.RecordBatch]:
+            observed, expected = np.zeros(shape if first else 0, np.float32), np.zeros(shape, np.float32)
             for batch in batches:
                 if not batch.num_rows:
                     continue
@@ -229,18 +233,20 @@ def fit_weights(contexts: DataFrame, class_counts: np.ndarray, rounds: int = 12,
                 active, p = class_probabilities(weights, batch["context"].to_numpy())
                 p *= counts.sum(axis=1, keepdims=True)
                 for feature in active:
-                    add_rows(observed, feature, counts)
+                    if first:
+                        add_rows(observed, feature, counts)
                     add_rows(expected, feature, p)
             used = np.flatnonzero(expected.any(axis=1))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(used), pa.array([r.tobytes() for r in observed[used]], pa.binary()),
+                [pa.array(used), pa.array([r.tobytes() for r in observed[used]] if first else [None] * len(used), pa.binary()),
                  pa.array([r.tobytes() for r in expected[used]], pa.binary())], names=["feature", "observed", "expected"])
 
-        observed, expected = np.zeros(shape, np.float32), np.zeros(shape, np.float32)
+        expected = np.zeros(shape, np.float32)
         for row in contexts.mapInArrow(gradient, "feature long, observed binary, expected binary").collect():
-            observed[row["feature"]] += np.frombuffer(row["observed"], np.float32)
+            if row["observed"]:
+                all_observed[row["feature"]] += np.frombuffer(row["observed"], np.float32)
             expected[row["feature"]] += np.frombuffer(row["expected"], np.float32)
-        step = (observed - expected - penalty * (weights - prior)) / (expected + penalty)
+        step = (all_observed - expected - penalty * (weights - prior)) / (expected + penalty)
         move = 0.6 * move + np.clip(step, -2, 2) / 4
         weights = weights + move
     return weights
