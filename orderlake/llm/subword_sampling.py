@@ -25,10 +25,11 @@ from pyspark.sql import functions as F
 from orderlake.llm.batches import slices
 
 SPACE = "▁"  # how SentencePiece writes a space inside its pieces
-CACHED_CUTS = 800_000
+CACHED_WORDS = 800_000
 SHORT = 40  # characters up to which a list of all neighbours is faster than a heap
-LONG = 64  # candidate merges from which a word's cuts are too many to be met again
+WIDTHS = 8, 16, 32, 62  # characters of the words that are merged together; longer ones are merged one by one
 NEVER = float("inf")
+NO_PAIR = 1 << 62
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -141,66 +142,153 @@ def passed(keys: np.ndarray, dropout: float) -> np.ndarray:
     return np.minimum(np.log(even) / np.log1p(-dropout), 1 << 40).astype(np.int64)
 
 
-class Cuts:
-    """Segmentations of words, found by the word and the candidate merges dropped in it.
+class PairTable:
+    """The merges of a vocabulary, looked up for many pairs of neighbours at once.
 
-    They depend on nothing else, so occurrences that drop the same candidates
-    share one, while each occurrence draws its own.
+    A symbol is a piece's id or, for a character that is no piece, its code
+    point counted from the last id on.  A merge is one number: its rank, 6 bits
+    left for a place in the word, and 26 bits of the symbol that it makes.  The
+    least of a word's merges is thus the best one, the leftmost among equals.
     """
 
     def __init__(self, vocabulary: PieceVocabulary):
-        self.vocabulary = vocabulary
-        self.whole: dict[str, int] = {}  # a word's cut without dropout
-        self.after: dict[int, int] = {}  # the cut that follows from another when one more candidate is dropped
-        self.made: list[tuple[str, tuple[int, ...]]] = []
-        self.pieces, self.starts, self.sizes, self.met = array("i"), array("q"), array("q"), array("q")
+        ids, self.size = vocabulary.ids, len(vocabulary.bytes)
+        self.edge = self.size + 0x110000  # stands at both ends of a word
+        self.symbols = np.arange(self.size, self.edge)
+        single = [piece for piece in ids if len(piece) == 1]
+        self.symbols[[ord(piece) for piece in single]] = [ids[piece] for piece in single]
+        self.symbols[ord(" ")] = self.symbols[ord(SPACE)]
+        order = {rank: n for n, rank in enumerate(sorted(set(vocabulary.ranks.values())))}
+        parts = ids | {c: int(self.symbols[ord(c)]) for c in set("".join(ids))}
+        merges = np.array([(parts[piece[:k]] << 32 | parts[piece[k:]], order[vocabulary.ranks[piece]] << 32 | i)
+                           for piece, i in ids.items() for k in range(1, len(piece))
+                           if piece[:k] in parts and piece[k:] in parts], np.int64).reshape(-1, 2)
+        bits = max(8, len(merges).bit_length() + 2)
+        self.shift, self.last = np.uint64(64 - bits), (1 << bits) - 1
+        self.pairs, self.merges = np.full(1 << bits, -1), np.full(1 << bits, NO_PAIR)
+        slots = self.slots(merges[:, 0])
+        while len(merges):  # a taken slot sends a pair to the next one
+            free = self.pairs[slots] < 0
+            self.pairs[slots[free]] = merges[free, 0]
+            placed = self.pairs[slots] == merges[:, 0]
+            self.merges[slots[placed]] = merges[placed, 1]
+            merges, slots = merges[~placed], slots[~placed] + 1 & self.last
+
+    def slots(self, pairs: np.ndarray) -> np.ndarray:
+        return (pairs.astype(np.uint64) * STEP >> self.shift).astype(np.int64)
+
+    def find(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The merge of each pair of symbols, at place 0, or ``NO_PAIR``."""
+        pairs = left << 32 | right
+        slots = self.slots(pairs)
+        there = self.pairs[slots]
+        astray = np.flatnonzero((there != pairs) & (there >= 0))
+        while len(astray):
+            slots[astray] = slots[astray] + 1 & self.last
+            there = self.pairs[slots[astray]]
+            astray = astray[(there != pairs[astray]) & (there >= 0)]
+        return self.merges[slots]
+
+    def segment(self, words: list[str], keys: np.ndarray, dropout: float) -> tuple[np.ndarray, np.ndarray]:
+        """The symbols of all ``words`` in a row, and their number in each word.
+
+        Every step merges, or drops, the best candidate of each word.  ``keys`` draw which ones are dropped.
+        """
+        n, lengths = len(words), np.fromiter(map(len, words), np.int64, len(words))
+        text = self.symbols[np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)]
+        ends = np.cumsum(lengths)
+        word = np.repeat(np.arange(n), lengths)
+        cells = (np.arange(len(text)) - (ends - lengths)[word] + 1) * n + word  # a row for each place, a column for each word
+        height = int(lengths.max()) + 2
+        symbols, best = np.full(height * n, self.edge), np.full(height * n, NO_PAIR)
+        symbols[cells] = text
+        inner = np.flatnonzero(word[1:] == word[:-1])
+        best[cells[inner]] = self.find(text[inner], text[inner + 1]) + (cells[inner] // n << 26)
+        after, before = np.arange(n, (height + 1) * n), np.arange(-n, (height - 1) * n)
+        keys, wait = keys.copy(), passed(keys, dropout)
+        while True:
+            merge = best.reshape(height, n).min(axis=0)
+            word = np.flatnonzero(merge < NO_PAIR)
+            if not len(word):
+                break
+            merge = merge[word]
+            here = (merge >> 26 & 63) * n + word
+            drop = wait[word] == 0
+            wait[word] -= 1
+            dropped = word[drop]
+            best[here[drop]] = NO_PAIR
+            keys[dropped] += STEP
+            wait[dropped] = passed(keys[dropped], dropout)
+            here, made = here[~drop], merge[~drop] & (1 << 26) - 1
+            gone, previous = after[here], before[here]
+            following = after[gone]
+            symbols[here], symbols[gone], best[gone] = made, self.edge, NO_PAIR
+            after[here], before[following] = following, here
+            left = np.concatenate([previous, here])
+            best[left] = self.find(symbols[left], np.concatenate([made, symbols[following]])) + (left // n << 26)
+        symbols = symbols.reshape(height, n).T
+        kept = symbols != self.edge
+        return symbols[kept], kept.sum(axis=1)
 
-    def add(self, word: str, dropped: tuple[int, ...]) -> int:
-        return self.keep(word, dropped, *self.vocabulary.segment(word, dropped))
 
-    def keep(self, word: str, dropped: tuple[int, ...], ids: list[int], met: int) -> int:
-        self.starts.append(len(self.pieces))
-        self.sizes.append(len(ids))
-        self.met.append(met)
-        self.pieces.extend(ids)
-        self.made.append((word, dropped))
-        return len(self.made) - 1
+class Cuts:
+    """Segmentations of words: without dropout each is made once and kept, with it each occurrence draws its own."""
+
+    def __init__(self, vocabulary: PieceVocabulary, table: PairTable):
+        self.vocabulary, self.table = vocabulary, table
+        self.whole: dict[str, int] = {}  # the number of a word's cut without dropout
+        self.pieces, self.starts, self.sizes, self.met = array("i"), array("q"), array("q"), array("q")
 
-    def draw(self, words: list[str], keys: np.ndarray, dropout: float) -> np.ndarray:
-        """The number of a cut for each word, drawn by its key."""
+    def draw(self, words: list[str], keys: np.ndarray, dropout: float) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all ``words`` in a row, and the offsets at which each starts and ends, drawn by its key."""
         for word, ids, met in self.vocabulary.whole(list(set(words).difference(self.whole))):
-            self.whole[word] = self.keep(word, (), ids, met)
+            self.whole[word] = len(self.starts)
+            self.starts.append(len(self.pieces))
+            self.sizes.append(len(ids))
+            self.met.append(met)
+            self.pieces.extend(ids)
         cuts = np.fromiter(map(self.whole.__getitem__, words), np.int64, len(words))
-        if dropout <= 0:
-            return cuts
-        left, at = np.arange(len(words)), passed(keys, dropout)
-        while len(left):
-            met = np.frombuffer(self.met, np.int64)[cuts[left]]
-            hit = at < met
-            for i in np.flatnonzero(hit & (met > LONG)):
-                word, dropped = self.made[cuts[left[i]]]
-                most = 3 * len(word)  # each merge brings up two more candidates at most
-                more = passed(keys[i] + STEP * np.arange(1, most + 1, dtype=np.uint64), dropout)
-                numbers = at[i] + np.concatenate([[0], np.cumsum(np.minimum(more, most) + 1)])
-                cuts[left[i]] = self.add(word, (*dropped, *numbers[numbers < most].tolist()))
-                hit[i] = False
-            left, at, keys = left[hit], at[hit], keys[hit] + STEP
-            steps = (cuts[left] << 20 | at).tolist()
-            for step in set(steps).difference(self.after):
-                word, dropped = self.made[step >> 20]
-                self.after[step] = self.add(word, (*dropped, step & (1 << 20) - 1))
-            cuts[left] = np.fromiter(map(self.after.__getitem__, steps), np.int64, len(steps))
-            at = at + 1 + passed(keys, dropout)
-        return cuts
-
-    def ids(self, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all ``cuts`` in a row, and the offsets at which each starts and ends."""
-        if not len(cuts):
-            return np.zeros(0, np.int32), np.zeros(1, np.int64)
-        sizes = np.frombuffer(self.sizes, np.int64)[cuts]
+        starts, sizes = (np.array(column, np.int64)[cuts] for column in (self.starts, self.sizes))
+        pieces = [np.array(self.pieces, np.int32)]
+        if dropout > 0:
+            drops = np.flatnonzero(passed(keys, dropout) < np.array(self.met, np.int64)[cuts])
+            used = len(self.pieces)
+            for some, ids, each in self.dropped(words, drops, keys, dropout):
+                pieces.append(ids)
+                starts[some], sizes[some] = used + np.cumsum(each) - each, each
+                used += len(ids)
         offsets = np.concatenate([[0], np.cumsum(sizes)])
-        places = np.repeat(np.frombuffer(self.starts, np.int64)[cuts] - offsets[:-1], sizes) + np.arange(offsets[-1])
-        return np.frombuffer(self.pieces, np.int32)[places], offsets
+        places = np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])
+        return np.concatenate(pieces)[places], offsets
+
+    def dropped(self, words: list[str], places: np.ndarray, keys: np.ndarray,
+                dropout: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Some of the ``places`` at a time, the ids of the words there in a row, and their number in each word."""
+        lengths = np.fromiter((len(words[i]) for i in places.tolist()), np.int64, len(places))
+        group = np.searchsorted(WIDTHS, lengths)
+        for width in range(len(WIDTHS)):
+            some = places[group == width]
+            if len(some):
+                yield some, *self.spelled(*self.table.segment([words[i] for i in some.tolist()], keys[some], dropout))
+        for i in places[group == len(WIDTHS)].tolist():
+            most = 3 * len(words[i])  # each merge brings up two more candidates at most
+            passes = passed(keys[i] + STEP * np.arange(most, dtype=np.uint64), dropout)
+            numbers = np.cumsum(np.minimum(passes, most) + 1) - 1
+            ids, _ = self.vocabulary.segment(words[i], numbers[numbers < most].tolist())
+            yield np.array([i]), np.array(ids, np.int32), np.array([len(ids)])
+
+    def spelled(self, symbols: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The same with the ids of their bytes for characters that are no piece."""
+        rare = np.flatnonzero(symbols >= self.table.size)
+        if not len(rare):
+            return symbols.astype(np.int32), sizes
+        spelling = [chr(c).encode() for c in (symbols[rare] - self.table.size).tolist()]
+        widths = np.ones(len(symbols), np.int64)
+        widths[rare] = list(map(len, spelling))
+        ids = np.repeat(symbols, widths)
+        ids[ids >= self.table.size] = np.array(self.vocabulary.byte_ids)[np.frombuffer(b"".join(spelling), np.uint8)]
+        ends = np.concatenate([[0], np.cumsum(widths)])[np.cumsum(sizes)]
+        return ids.astype(np.int32), np.diff(ends, prepend=0)
 
 
 @lru_cache(maxsize=2)
@@ -210,15 +298,16 @@ def load_vocabulary(model: bytes) -> PieceVocabulary:
 
 @lru_cache(maxsize=1)
 def known_cuts(model: bytes) -> list[Cuts]:
-    return [Cuts(load_vocabulary(model))]
+    vocabulary = load_vocabulary(model)
+    return [Cuts(vocabulary, PairTable(vocabulary))]
 
 
 def draw_ids(model: bytes, texts: pa.Array, keys: pa.Array, dropout: float) -> Iterator[tuple[pa.Array, pa.ListArray]]:
     """Some of the ``texts`` at a time with their ids, each cut as its key draws."""
     vocabulary, known = load_vocabulary(model), known_cuts(model)
     for batch in slices([pa.RecordBatch.from_arrays([texts, keys], names=["text", "key"])], 1 << 20):
-        if len(known[0].made) > CACHED_CUTS:
-            known[0] = Cuts(vocabulary)
+        if len(known[0].whole) > CACHED_WORDS:
+            known[0] = Cuts(vocabulary, known[0].table)
         words: list[str] = []
         ends = [0]
         for text in batch["text"].to_pylist():
@@ -228,8 +317,7 @@ def draw_ids(model: bytes, texts: pa.Array, keys: pa.Array, dropout: float) -> I
         counts = np.diff(ends)
         position = np.arange(len(words)) - np.repeat(ends[:-1], counts)
         of_text = np.repeat(mixed(batch["key"].to_numpy().view(np.uint64)), counts)
-        cuts = known[0].draw(words, mixed(of_text + STEP * position.astype(np.uint64)), dropout)
-        ids, offsets = known[0].ids(cuts)
+        ids, offsets = known[0].draw(words, mixed(of_text + STEP * position.astype(np.uint64)), dropout)
         yield batch["text"], pa.ListArray.from_arrays(pa.array(offsets[ends], pa.int32()), pa.array(ids, pa.int32()))
 
 

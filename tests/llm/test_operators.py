@@ -153,6 +153,34 @@ def test_short_and_long_words_merge_alike():
             assert met[0] == met[1] and short == [p for p in long if p]
 
 
+@pytest.mark.parametrize("dropout", [0.1, 0.5, 1.0])
+def test_dropout_merges_many_words_at_once_as_it_would_one_by_one(monkeypatch, dropout):
+    import pyarrow as pa
+
+    with open(tokenizer("piece_bpe_32k.model"), "rb") as f:
+        model = f.read()
+    vocabulary, step = subword_sampling.load_vocabulary(model), subword_sampling.STEP
+    # made-up words: equal ranks, characters that are no piece, spaces, one too long to be merged with others
+    texts = ["the understanding of internationalisation " * 200, "aaaaaaa \U0001d11ex\u0f00y  ▁▁ \n\nend " * 20, "unbelievable" * 9, "", None]
+    keys = np.arange(5) * 77 - 100
+    want = []
+    for text, key in zip(texts, keys):
+        chunks = vocabulary.chunks.findall(" " + text) if text else []
+        start = subword_sampling.mixed(np.array([key]).view(np.uint64))
+        ids = []
+        for chunk, own in zip(chunks, subword_sampling.mixed(start + step * np.arange(len(chunks), dtype=np.uint64))):
+            waits = subword_sampling.passed(own + step * np.arange(3 * len(chunk), dtype=np.uint64), dropout)
+            ids += vocabulary.segment(chunk, (np.cumsum(np.minimum(waits, 1 << 20) + 1) - 1).tolist())[0]
+        want.append(ids)
+
+    single, segment = [], subword_sampling.PieceVocabulary.segment
+    monkeypatch.setattr(subword_sampling.PieceVocabulary, "segment", lambda *args: single.append(args[1]) or segment(*args))
+    subword_sampling.known_cuts.cache_clear()
+    parts = subword_sampling.draw_ids(model, pa.array(texts), pa.array(keys), dropout)
+    assert [row for _, ids in parts for row in ids.to_pylist()] == want
+    assert " internationalisation" not in single and len(single) < 12
+
+
 def test_simhash_groups_match_brute_force(docs, texts):
     got = by_id(simhash_dedup.near_duplicates(docs))
     lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
