@@ -241,19 +241,22 @@ class Cuts:
 
     def draw(self, words: list[str], keys: np.ndarray, dropout: float) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``words`` in a row, and the offsets at which each starts and ends, drawn by its key."""
-        for word, ids, met in self.vocabulary.whole(list(set(words).difference(self.whole))):
+        encoded = pa.array(words, pa.string()).dictionary_encode()
+        distinct, which = encoded.dictionary.to_numpy(zero_copy_only=False).tolist(), encoded.indices.to_numpy()
+        for word, ids, met in self.vocabulary.whole([word for word in distinct if word not in self.whole]):
             self.whole[word] = len(self.starts)
             self.starts.append(len(self.pieces))
             self.sizes.append(len(ids))
             self.met.append(met)
             self.pieces.extend(ids)
-        cuts = np.fromiter(map(self.whole.__getitem__, words), np.int64, len(words))
+        cuts = np.fromiter(map(self.whole.__getitem__, distinct), np.int64, len(distinct))[which]
         starts, sizes = (np.array(column, np.int64)[cuts] for column in (self.starts, self.sizes))
         pieces = [np.array(self.pieces, np.int32)]
         if dropout > 0:
             drops = np.flatnonzero(passed(keys, dropout) < np.array(self.met, np.int64)[cuts])
             used = len(self.pieces)
-            for some, ids, each in self.dropped(words, drops, keys, dropout):
+            lengths = np.fromiter(map(len, distinct), np.int64, len(distinct))[which[drops]]
+            for some, ids, each in self.dropped(words, drops, lengths, keys, dropout):
                 pieces.append(ids)
                 starts[some], sizes[some] = used + np.cumsum(each) - each, each
                 used += len(ids)
@@ -261,10 +264,9 @@ class Cuts:
         places = np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])
         return np.concatenate(pieces)[places], offsets
 
-    def dropped(self, words: list[str], places: np.ndarray, keys: np.ndarray,
+    def dropped(self, words: list[str], places: np.ndarray, lengths: np.ndarray, keys: np.ndarray,
                 dropout: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Some of the ``places`` at a time, the ids of the words there in a row, and their number in each word."""
-        lengths = np.fromiter((len(words[i]) for i in places.tolist()), np.int64, len(places))
         group = np.searchsorted(WIDTHS, lengths)
         for width in range(len(WIDTHS)):
             some = places[group == width]
