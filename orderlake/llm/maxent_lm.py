@@ -55,20 +55,32 @@ class MaxentModel:
         """Each token's probability; ``counts`` has those of its word, its pair and its triple (``feature_keys``)."""
         word, pair, triple = counts
         own = classes_of(tokens.dictionary, self.frequent)[tokens.indices.to_numpy()]
-        p = class_table(self.weights)[contexts_of(own, offsets), own] * (word + 1) / self.denominators[own]
+        p = self._of_classes(own, contexts_of(own, offsets)) * (word + 1) / self.denominators[own]
         texts = word[-1]  # a text's end is as frequent as its beginning
         p = (pair + ONE_BEFORE * p) / (preceding(word, offsets, 1, texts) + ONE_BEFORE)
         return (triple + TWO_BEFORE * p) / (preceding(pair, offsets, 1, texts) + TWO_BEFORE)
 
+    def _of_classes(self, classes: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+        """The probability of each class in its context."""
+        rows = np.frombuffer(self.weights, np.float32).reshape(-1, CLASSES)
+        largest, total = normalisers(self.weights)[:, contexts]
+        return np.exp(sum(rows[f, classes] for f in features(contexts)) - largest) / total
+
 
 @lru_cache(maxsize=1)
-def class_table(weights: bytes) -> np.ndarray:
-    """Each class's probability in each context (``second * WIDTH + first`` before it), made once per worker."""
+def normalisers(weights: bytes) -> np.ndarray:
+    """Each context's largest logit and what its classes' exponentials sum to beside it, made once per worker.
+
+    With these, a token's class needs its own logit only; the probabilities of
+    all classes in all contexts would take over a hundred times the memory.
+    """
     rows = np.frombuffer(weights, np.float32).reshape(-1, CLASSES)
-    table = np.empty((WIDTH * WIDTH, CLASSES), np.float32)
-    for i in range(0, len(table), 4096):
-        _, table[i:i + 4096] = class_probabilities(rows, np.arange(i, min(i + 4096, len(table))))
-    return table
+    found = np.empty((2, WIDTH * WIDTH), np.float32)
+    for i in range(0, WIDTH * WIDTH, 1024):
+        logits = sum(rows[f] for f in features(np.arange(i, min(i + 1024, WIDTH * WIDTH))))
+        found[0, i:i + 1024] = largest = logits.max(axis=1)
+        found[1, i:i + 1024] = np.exp(logits - largest[:, None]).sum(axis=1)
+    return found
 
 
 def features(contexts: np.ndarray) -> np.ndarray:
@@ -187,9 +199,9 @@ def count_contexts(texts: DataFrame, frequent: pa.Array) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 16 << 20):
             tokens, offsets = tokens_of(batch["text"])
-            classes = classes_of(tokens.dictionary, frequent)[tokens.indices.to_numpy()]
+            classes = classes_of(tokens.dictionary, frequent).astype(np.int32)[tokens.indices.to_numpy()]
             seen, n = np.unique(contexts_of(classes, offsets) * CLASSES + classes, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(n)], names=["event", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int64()), pa.array(n)], names=["event", "n"])
 
     events = texts.select("text").mapInArrow(count, "event long, n long").groupBy("event").agg(F.sum("n").alias("n"))
     return (events.groupBy(F.floor(F.col("event") / CLASSES).alias("context"))

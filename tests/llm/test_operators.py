@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -301,6 +302,24 @@ def test_probabilities_of_all_next_words_sum_to_one():
         assert model.probabilities(tokens, offsets, counts)[offsets[:-1] + 2].sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_scoring_holds_no_table_of_all_classes_in_all_contexts():
+    import pyarrow as pa
+
+    weights = np.random.default_rng(4).normal(0, 1, (1 + 2 * maxent_lm.WIDTH + maxent_lm.PAIRS, maxent_lm.CLASSES)).astype(np.float32)
+    model = maxent_lm.MaxentModel(pa.array([maxent_lm.END, "a", "b"]), weights.tobytes(), np.ones(maxent_lm.CLASSES))
+    tokens, offsets = maxent_lm.tokens_of(pa.array(["a b c a", "", "b"]))
+    tracemalloc.start()
+    try:
+        found = model.probabilities(tokens, offsets, np.zeros((3, len(tokens))))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < maxent_lm.WIDTH ** 2 * maxent_lm.CLASSES  # a quarter of that table's bytes
+    own = maxent_lm.classes_of(tokens.dictionary, model.frequent)[tokens.indices.to_numpy()]
+    _, p = maxent_lm.class_probabilities(weights, maxent_lm.contexts_of(own, offsets))
+    assert found == pytest.approx(p[np.arange(len(own)), own])  # without counts, only the classes speak
+
+
 def test_feature_counts_cover_all_training_texts(spark):
     import pyarrow as pa
 
